@@ -21,6 +21,15 @@ def round_half_away(value: Column, scale: int) -> Column:
     return F.round(value, scale)
 
 
+def price_from_state(ratio_sum: Column, ratio_n: Column) -> Column:
+    """Mean unit price from additive state (sum and count of ratios), rounded to cents.
+
+    ``try_divide`` of the decimal sum by the count gives the same quotient as
+    ``avg`` does; it is rounded to 18 places and then to 2 (see :func:`mean_price`).
+    """
+    return F.round(F.round(F.try_divide(ratio_sum, ratio_n), 18), 2).cast(MONEY)
+
+
 def mean_price(ratio: Column) -> Column:
     """Aggregate: the mean of per-row unit prices rounded half away from zero to cents.
 

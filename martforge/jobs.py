@@ -8,16 +8,34 @@ under the shared checkpoint folder, so repeated runs never see each other.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martforge.operators import calendar, dimensions, facts
-from martforge.sources.parquet import SourceTables
+from martforge import schemas
+from martforge.operators import (
+    analytics, approx, calendar, dimensions, facts, prices, quality, validation,
+)
+from martforge.operators.joins import materialize
+from martforge.plans import loading, refresh, replicate
+from martforge.plans.ids import assign_serial_ids, current_max_id
+from martforge.plans.warehouse import Warehouse
+from martforge.session import fresh_folder
+from martforge.sources import landing, report_files
+from martforge.sources.parquet import SourceTables, read_table
 
 
 def _tables(spark: SparkSession, source_dir: str) -> SourceTables:
     return SourceTables(spark, source_dir)
 
 
+def new_warehouse(spark: SparkSession, source_dir: str | None = None) -> Warehouse:
+    """An isolated warehouse under the shared checkpoint folder, its stage filled from ``source_dir``."""
+    wh = Warehouse(spark, fresh_folder(spark, "warehouse"), prefix=f"w{uuid.uuid4().hex[:10]}_")
+    return loading.setup_warehouse(wh, _tables(spark, source_dir) if source_dir else None)
+
+
 # --- calendar -------------------------------------------------------------
 
 def calendar_of_order_days(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,3 +151,267 @@ def mean_unit_price_per_item(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_line_unit_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.line_unit_price(_tables(spark, source_dir).order_log())
+
+
+def order_line_list_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return prices.list_price_asof(t.order_log(), t.price_log())
+
+
+def price_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prices.price_validity_intervals(_tables(spark, source_dir).price_log())
+
+
+def daily_sales_at_list_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    log = t.order_log()
+    return prices.f_daily_sales_list_price(log, t.price_log(), calendar.d_calendar_observed(log))
+
+
+def usable_price_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Usable price rows; rows missing a key field are written to quarantine.price_log."""
+    wh = new_warehouse(spark)
+    log = _tables(spark, source_dir).price_log()
+    wh.replace("quarantine", "price_log", prices.quarantined_price_rows(log))
+    return prices.usable_price_rows(log)
+
+
+# --- quality ----------------------------------------------------------------
+
+def order_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.primary_key_check(_tables(spark, source_dir).order_log())
+
+
+def order_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows breaking the stage rules; the listed rows are written to quarantine.user_order_log."""
+    wh = new_warehouse(spark)
+    log = _tables(spark, source_dir).order_log()
+    found = materialize(quality.stage_rule_violations(log))
+    wh.replace("quarantine", "user_order_log", found)
+    return wh.read("quarantine", "user_order_log")
+
+
+def repeated_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_order_lines(_tables(spark, source_dir).order_log())
+
+
+def late_arriving_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_order_lines(_tables(spark, source_dir).order_log())
+
+
+def customers_with_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.customer_name_variants(_tables(spark, source_dir).order_log())
+
+
+def sales_totals_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    log = _tables(spark, source_dir).order_log()
+    return quality.reconcile_sales_totals(log, facts.f_daily_sales(log))
+
+
+# --- reports ----------------------------------------------------------------
+
+def monthly_item_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.monthly_sales_by_item(_tables(spark, source_dir).order_log())
+
+
+def top_monthly_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.top_items_by_month(_tables(spark, source_dir).order_log())
+
+
+def monthly_city_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.sales_by_city_month(_tables(spark, source_dir).order_log())
+
+
+def daily_activity_and_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return analytics.activity_vs_sales_daily(t.order_log(), t.activity_log())
+
+
+def category_sales_vs_market(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return analytics.research_vs_sales_by_category(t.order_log(), t.price_log(), t.customer_research())
+
+
+def daily_distinct_customers_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_daily_distinct_customers(_tables(spark, source_dir).activity_log())
+
+
+def item_price_quantiles_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_item_price_quantiles(_tables(spark, source_dir).order_log())
+
+
+# --- delivered files ----------------------------------------------------------
+
+def delivered_csv_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    return report_files.csv_scan(_tables(spark, source_dir).report_lines())
+
+
+def delivered_csv_cells_without_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    return report_files.csv_scan(_tables(spark, source_dir).report_lines(), drop_first=True)
+
+
+def delivered_extract_layouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return report_files.report_scan(_tables(spark, source_dir).report_lines()).drop("path")
+
+
+def delivered_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.load_rejects(_tables(spark, source_dir).report_lines())
+
+
+CONFORMED_ORDER_COLUMNS = ["report_id", "line_no", "uniq_id", "date_time", "city_id", "city_name",
+                           "customer_id", "first_name", "last_name", "item_id", "item_name",
+                           "quantity", "payment_amount"]
+
+
+def conformed_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.conform_types(_tables(spark, source_dir).report_lines()).select(*CONFORMED_ORDER_COLUMNS)
+
+
+def landed_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land every report's extracts twice into a fresh landing folder; the second landing supersedes the first."""
+    folder = fresh_folder(spark, "landing")
+    lines = _tables(spark, source_dir).report_lines()
+    landing.land_extracts(lines, folder)
+    return landing.land_extracts(lines, folder)
+
+
+# --- stored tables --------------------------------------------------------------
+
+def scanned_order_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "user_order_log").select("customer_id", "item_id", "payment_amount")
+
+
+def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    rows = [(name, t.stage(name).count()) for name in loading.STAGE_NAMES]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def renamed_activity_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _tables(spark, source_dir).activity_log().select(
+        F.col("action_id").alias("activity_id"), "date_time", "customer_id")
+
+
+def _prod(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return replicate.prod_snapshot(new_warehouse(spark, source_dir), name)
+
+
+def prod_research_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _prod(spark, source_dir, "customer_research")
+
+
+def prod_activity_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _prod(spark, source_dir, "user_activity_log")
+
+
+def prod_order_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _prod(spark, source_dir, "user_order_log")
+
+
+def prod_replication(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replicate twice; the second run replaces the first and gives the same snapshots."""
+    wh = new_warehouse(spark, source_dir)
+    replicate.replicate_to_prod(wh)
+    return replicate.replicate_to_prod(wh)
+
+
+def replaced_city_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace stage.d_city with the order log's city pairs, twice; no rows double."""
+    wh = new_warehouse(spark, source_dir)
+    for _ in range(2):
+        wh.replace("stage", "d_city", dimensions.d_city(wh.stage("user_order_log")))
+    return wh.read("stage", "d_city")
+
+
+def research_snapshot_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create prod.customer_research from all stage rows, then ask again from a narrower query."""
+    wh = new_warehouse(spark, source_dir)
+    research = wh.stage("customer_research")
+    wh.create_if_absent("prod", "customer_research", research)
+    wh.create_if_absent("prod", "customer_research", research.where(F.col("geo_id").isNull()))
+    return wh.read("prod", "customer_research")
+
+
+def truncated_activity_copy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a copy of the stage activity log, truncate it, and describe what is left."""
+    wh = new_warehouse(spark, source_dir)
+    wh.replace("stage", "user_activity_log_copy", wh.stage("user_activity_log"))
+    wh.truncate("stage", "user_activity_log_copy")
+    table = wh.read("stage", "user_activity_log_copy")
+    rows = table.count()
+    described = [(i + 1, f.name, f.dataType.simpleString(), rows) for i, f in enumerate(table.schema.fields)]
+    return spark.createDataFrame(described, "position int, column_name string, data_type string, row_count bigint")
+
+
+def reappended_activity_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the stage activity log to itself with new ids above every stored id."""
+    wh = new_warehouse(spark, source_dir)
+    stored = wh.stage("user_activity_log")
+    batch = stored.select(F.col("id").alias("old_id"), *[c for c in stored.columns if c != "id"])
+    with_ids = materialize(assign_serial_ids(batch, current_max_id(stored), id_col="id"))
+    wh.append_stage("user_activity_log", with_ids.drop("old_id"), "reappend")
+    return with_ids.select("old_id", F.col("id").alias("new_id"))
+
+
+def appended_activity_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = new_warehouse(spark, source_dir)
+    loading.append_by_name(wh, _tables(spark, source_dir).report_lines(), "user_activity_log")
+    return wh.stage("user_activity_log")
+
+
+def appended_research_by_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = new_warehouse(spark, source_dir)
+    loading.append_by_position(wh, _tables(spark, source_dir).report_lines(), "customer_research")
+    return wh.stage("customer_research")
+
+
+def loaded_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = new_warehouse(spark, source_dir)
+    return loading.load_report(wh, _tables(spark, source_dir).report_lines())
+
+
+def reloaded_reports_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every report twice in replace mode; the second load replaces the first."""
+    wh = new_warehouse(spark, source_dir)
+    lines = _tables(spark, source_dir).report_lines()
+    materialize(loading.load_report(wh, lines, replace=True))
+    materialize(loading.load_report(wh, lines, replace=True))
+    rows = [(name, wh.stage(name).count()) for name in loading.STAGE_NAMES]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def dimension_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.refresh_dimensions(new_warehouse(spark, source_dir))
+
+
+def fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = new_warehouse(spark, source_dir)
+    refresh.refresh_dimensions(wh)
+    return refresh.refresh_facts(wh)
+
+
+def daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the delivered reports, rebuild the mart and return its daily sales fact."""
+    wh = new_warehouse(spark, source_dir)
+    refresh.report_to_mart(wh, _tables(spark, source_dir).report_lines())
+    return wh.read("mart", "f_daily_sales")
+
+
+def resumed_daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A daily run stopped twice (mid-load, then between the refreshes) and started again each time."""
+    wh = new_warehouse(spark, source_dir)
+    lines = _tables(spark, source_dir).report_lines()
+    for stop_at in ("append:user_order_log", "dimensions"):
+        def stop(step: str, stop_at=stop_at) -> None:
+            if step == stop_at:
+                raise refresh.RunInterrupted(step)
+        try:
+            refresh.report_to_mart(wh, lines, on_step=stop)
+        except refresh.RunInterrupted:
+            pass
+    refresh.report_to_mart(wh, lines)
+    return wh.read("mart", "f_daily_sales")
+
+
+def monthly_catch_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.catch_up_monthly_runs(new_warehouse(spark, source_dir), "2020-01-01", "2021-12-01")

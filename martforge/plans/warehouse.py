@@ -14,7 +14,9 @@ one writer at a time.
 
 Stage tables are appended to instead: they are physical tables partitioned by
 ``_load``, the id of the load that wrote the rows, so one load's rows can be
-replaced (dynamic partition overwrite) or recognised after a restart.
+replaced (dynamic partition overwrite) or recognised after a restart. A
+hidden ``_line`` column keeps the source line number of rows loaded from
+delivered files.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from pyspark.sql.types import StructType
 
 LAYERS = ("stage", "prod", "mart", "quarantine")
 LOAD_COLUMN = "_load"
+LINE_COLUMN = "_line"
 PHYSICAL_PROPERTY = "martforge.physical"
 
 
@@ -137,7 +140,9 @@ class Warehouse:
         self.create_layer("stage")
         if self.exists("stage", name):
             return
-        empty = self.spark.createDataFrame([], schema).withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
+        empty = (self.spark.createDataFrame([], schema)
+                 .withColumn(LINE_COLUMN, F.lit(None).cast("int"))
+                 .withColumn(LOAD_COLUMN, F.lit(None).cast("string")))
         (empty.write.format("parquet").partitionBy(LOAD_COLUMN)
          .saveAsTable(self.qualified("stage", name)))
 
@@ -151,7 +156,7 @@ class Warehouse:
         table = self.qualified("stage", name)
         data_cols = [c for c in self.spark.table(table).columns if c != LOAD_COLUMN]
         view = f"_martforge_load_{uuid.uuid4().hex}"
-        df.select(*data_cols).createOrReplaceTempView(view)
+        self._aligned(table, df, data_cols).createOrReplaceTempView(view)
         try:
             # A static partition spec: an overwrite can only ever replace this load's rows.
             verb = "INSERT OVERWRITE TABLE" if replace_load else "INSERT INTO"
@@ -162,9 +167,42 @@ class Warehouse:
         finally:
             self.spark.catalog.dropTempView(view)
 
+    def append_stage_loads(self, name: str, df: DataFrame, load_col: str, replace_loads: bool = False) -> None:
+        """Append rows of many loads at once; ``load_col`` of ``df`` names each row's load.
+
+        With ``replace_loads`` the loads present in ``df`` replace their earlier
+        rows (dynamic partition overwrite: loads absent from ``df`` are kept).
+        """
+        table = self.qualified("stage", name)
+        data_cols = [c for c in self.spark.table(table).columns if c != LOAD_COLUMN]
+        view = f"_martforge_loads_{uuid.uuid4().hex}"
+        self._aligned(table, df, data_cols, load_col).createOrReplaceTempView(view)
+        cols = ", ".join(f"`{c}`" for c in data_cols + [LOAD_COLUMN])
+        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        try:
+            if replace_loads:
+                # Dynamic mode: only the partitions written by this statement are replaced.
+                self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+                verb = "INSERT OVERWRITE TABLE"
+            else:
+                verb = "INSERT INTO"
+            self.spark.sql(f"{verb} {table} PARTITION ({LOAD_COLUMN}) SELECT {cols} FROM `{view}`")
+        finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+            self.spark.catalog.dropTempView(view)
+
+    def _aligned(self, table: str, df: DataFrame, data_cols: list[str], load_col: str | None = None) -> DataFrame:
+        """``df`` in the table's column order; columns it lacks (e.g. ``_line``) are typed NULLs."""
+        types = {f.name: f.dataType for f in self.spark.table(table).schema.fields}
+        cols = [F.col(c) if c in df.columns else F.lit(None).cast(types[c]).alias(c) for c in data_cols]
+        if load_col is not None:
+            cols.append(F.col(load_col).alias(LOAD_COLUMN))
+        return df.select(*cols)
+
     def stage(self, name: str, with_load: bool = False) -> DataFrame:
+        """A stage table; ``with_load`` keeps the hidden load id and source line columns."""
         df = self.spark.table(self.qualified("stage", name))
-        return df if with_load else df.drop(LOAD_COLUMN)
+        return df if with_load else df.drop(LOAD_COLUMN, LINE_COLUMN)
 
     def stage_loads(self, name: str) -> set[str]:
         """Load ids present in a stage table (read from partition metadata)."""
