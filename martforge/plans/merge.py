@@ -72,9 +72,12 @@ class DailySalesStore:
             f"quantity, payment_amount FROM {self.state_table})")
 
     def state(self) -> DataFrame:
+        # Partitions may have been rewritten from another session (a micro-batch).
+        self.warehouse.spark.catalog.refreshTable(self.state_table)
         return self.warehouse.spark.table(self.state_table)
 
     def fact(self) -> DataFrame:
+        self.warehouse.spark.catalog.refreshTable(self.state_table)
         return self.warehouse.read("mart", self.name)
 
     def upsert(self, updates: DataFrame, accumulate: bool) -> None:
@@ -108,6 +111,8 @@ class DailySalesStore:
                                            *[values[c].alias(c) for c in STATE]))
         view = f"_martforge_upsert_{uuid.uuid4().hex}"
         merged.select(*KEYS[1:], *STATE, "date_id").createOrReplaceTempView(view)
+        # The view lives in the session of ``updates`` (a micro-batch has its own).
+        spark = merged.sparkSession
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         try:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

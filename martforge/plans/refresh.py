@@ -33,6 +33,11 @@ def _counts(warehouse: Warehouse, layer: str, names) -> DataFrame:
     return warehouse.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def full_refresh(warehouse: Warehouse, layer: str, name: str, rows: DataFrame) -> None:
+    """Replace all rows of one table in one step; readers see the old or the new rows."""
+    warehouse.replace(layer, name, rows)
+
+
 def refresh_dimensions(warehouse: Warehouse) -> DataFrame:
     """Rebuild mart.d_calendar, mart.d_customer and mart.d_item from the stage order log.
 

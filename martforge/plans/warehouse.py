@@ -157,15 +157,16 @@ class Warehouse:
         data_cols = [c for c in self.spark.table(table).columns if c != LOAD_COLUMN]
         view = f"_martforge_load_{uuid.uuid4().hex}"
         self._aligned(table, df, data_cols).createOrReplaceTempView(view)
+        session = df.sparkSession
         try:
             # A static partition spec: an overwrite can only ever replace this load's rows.
             verb = "INSERT OVERWRITE TABLE" if replace_load else "INSERT INTO"
             quoted_id = load_id.replace("'", "\\'")
             cols = ", ".join(f"`{c}`" for c in data_cols)
-            self.spark.sql(f"{verb} {table} PARTITION ({LOAD_COLUMN} = '{quoted_id}') "
-                           f"SELECT {cols} FROM `{view}`")
+            session.sql(f"{verb} {table} PARTITION ({LOAD_COLUMN} = '{quoted_id}') "
+                        f"SELECT {cols} FROM `{view}`")
         finally:
-            self.spark.catalog.dropTempView(view)
+            session.catalog.dropTempView(view)
 
     def append_stage_loads(self, name: str, df: DataFrame, load_col: str, replace_loads: bool = False) -> None:
         """Append rows of many loads at once; ``load_col`` of ``df`` names each row's load.
@@ -178,18 +179,19 @@ class Warehouse:
         view = f"_martforge_loads_{uuid.uuid4().hex}"
         self._aligned(table, df, data_cols, load_col).createOrReplaceTempView(view)
         cols = ", ".join(f"`{c}`" for c in data_cols + [LOAD_COLUMN])
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        session = df.sparkSession
+        previous = session.conf.get("spark.sql.sources.partitionOverwriteMode")
         try:
             if replace_loads:
                 # Dynamic mode: only the partitions written by this statement are replaced.
-                self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+                session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
                 verb = "INSERT OVERWRITE TABLE"
             else:
                 verb = "INSERT INTO"
-            self.spark.sql(f"{verb} {table} PARTITION ({LOAD_COLUMN}) SELECT {cols} FROM `{view}`")
+            session.sql(f"{verb} {table} PARTITION ({LOAD_COLUMN}) SELECT {cols} FROM `{view}`")
         finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-            self.spark.catalog.dropTempView(view)
+            session.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+            session.catalog.dropTempView(view)
 
     def _aligned(self, table: str, df: DataFrame, data_cols: list[str], load_col: str | None = None) -> DataFrame:
         """``df`` in the table's column order; columns it lacks (e.g. ``_line``) are typed NULLs."""
@@ -201,6 +203,8 @@ class Warehouse:
 
     def stage(self, name: str, with_load: bool = False) -> DataFrame:
         """A stage table; ``with_load`` keeps the hidden load id and source line columns."""
+        # Loads may have added partitions from another session (a micro-batch).
+        self.spark.catalog.refreshTable(self.qualified("stage", name))
         df = self.spark.table(self.qualified("stage", name))
         return df if with_load else df.drop(LOAD_COLUMN, LINE_COLUMN)
 
