@@ -36,6 +36,34 @@ ORACLE_FILES = {
     "group_sum": ("martforge.operators.sql", "sales_per_item_customer_city.sql"),
     "group_avg_ratio": ("martforge.operators.sql", "mean_unit_price_per_item.sql"),
     "line_unit_price": ("martforge.operators.sql", "order_line_unit_prices.sql"),
+    "price_validity_intervals": ("martforge.operators.sql", "price_intervals.sql"),
+    "list_price_asof": ("martforge.operators.sql", "order_line_list_prices.sql"),
+    "f_daily_sales_list_price": ("martforge.operators.sql", "daily_sales_at_list_price.sql"),
+    "price_log_scan": ("martforge.operators.sql", "usable_price_log.sql"),
+    "primary_key_check": ("martforge.operators.sql", "order_key_violations.sql"),
+    "stage_rule_violations": ("martforge.operators.sql", "order_rule_violations.sql"),
+    "duplicate_order_lines": ("martforge.operators.sql", "repeated_order_lines.sql"),
+    "late_order_lines": ("martforge.operators.sql", "late_arriving_order_lines.sql"),
+    "customer_name_variants": ("martforge.operators.sql", "customers_with_name_variants.sql"),
+    "reconcile_sales_totals": ("martforge.operators.sql", "sales_totals_reconciliation.sql"),
+    "monthly_sales_by_item": ("martforge.operators.sql", "monthly_item_sales.sql"),
+    "top_items_by_month": ("martforge.operators.sql", "top_monthly_items.sql"),
+    "sales_by_city_month": ("martforge.operators.sql", "monthly_city_sales.sql"),
+    "activity_vs_sales_daily": ("martforge.operators.sql", "daily_activity_and_sales.sql"),
+    "research_vs_sales_by_category": ("martforge.operators.sql", "category_sales_vs_market.sql"),
+    "table_scan": ("martforge.operators.sql", "scanned_order_columns.sql"),
+    "row_count": ("martforge.operators.sql", "stage_row_counts.sql"),
+    "project_rename": ("martforge.operators.sql", "renamed_activity_columns.sql"),
+    "prod_customer_research": ("martforge.plans.sql", "prod_research_snapshot.sql"),
+    "prod_user_activity_log": ("martforge.plans.sql", "prod_activity_snapshot.sql"),
+    "prod_user_order_log": ("martforge.plans.sql", "prod_order_snapshot.sql"),
+    "replicate_to_prod": ("martforge.plans.sql", "prod_replication.sql"),
+    "ctas_replace": ("martforge.plans.sql", "replaced_city_table.sql"),
+    "ctas_if_absent": ("martforge.plans.sql", "research_snapshot_if_absent.sql"),
+    "truncate_table": ("martforge.plans.sql", "truncated_activity_copy.sql"),
+    "refresh_dimensions": ("martforge.plans.sql", "dimension_refresh.sql"),
+    "refresh_facts": ("martforge.plans.sql", "fact_refresh.sql"),
+    "catch_up_monthly_runs": ("martforge.plans.sql", "monthly_catch_up.sql"),
 }
 
 
