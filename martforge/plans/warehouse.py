@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martforge.operators.joins import materialize
+
 LAYERS = ("stage", "prod", "mart", "quarantine")
 LOAD_COLUMN = "_load"
 LINE_COLUMN = "_line"
@@ -155,6 +157,9 @@ class Warehouse:
         """
         table = self.qualified("stage", name)
         data_cols = [c for c in self.spark.table(table).columns if c != LOAD_COLUMN]
+        if replace_load:
+            # The rows may be read from the table they replace; cut that lineage first.
+            df = materialize(df)
         view = f"_martforge_load_{uuid.uuid4().hex}"
         self._aligned(table, df, data_cols).createOrReplaceTempView(view)
         session = df.sparkSession
@@ -176,6 +181,9 @@ class Warehouse:
         """
         table = self.qualified("stage", name)
         data_cols = [c for c in self.spark.table(table).columns if c != LOAD_COLUMN]
+        if replace_loads:
+            # The rows may be read from the table they replace; cut that lineage first.
+            df = materialize(df)
         view = f"_martforge_loads_{uuid.uuid4().hex}"
         self._aligned(table, df, data_cols, load_col).createOrReplaceTempView(view)
         cols = ", ".join(f"`{c}`" for c in data_cols + [LOAD_COLUMN])
