@@ -415,3 +415,30 @@ def resumed_daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_catch_up(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.catch_up_monthly_runs(new_warehouse(spark, source_dir), "2020-01-01", "2021-12-01")
+
+
+def items_with_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.item_name_variants(_tables(spark, source_dir).order_log())
+
+
+def appended_city_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the order log's city pairs to a stored city table twice; appends keep duplicates."""
+    wh = new_warehouse(spark, source_dir)
+    pairs = dimensions.d_city(wh.stage("user_order_log"))
+    wh.recreate_empty("stage", "d_city", schemas.D_CITY)
+    wh.insert("stage", "d_city", pairs)
+    wh.insert("stage", "d_city", pairs)
+    return wh.read("stage", "d_city")
+
+
+def warehouse_setup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the layers and typed stage tables, fill them, and list every stored column."""
+    wh = new_warehouse(spark, source_dir)
+    rows = []
+    for name in loading.STAGE_NAMES:
+        table = wh.stage(name)
+        count = table.count()
+        rows += [(name, i + 1, f.name, f.dataType.simpleString(), count)
+                 for i, f in enumerate(table.schema.fields)]
+    return spark.createDataFrame(
+        rows, "table_name string, position int, column_name string, data_type string, row_count bigint")
