@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge import schemas
 from martforge.functions.csvtext import (
     is_uuid_text, to_integer, to_money, to_timestamp,
 )
-from martforge.sources.report_files import data_lines, extract_lines, field_of
+from martforge.operators.joins import lookup_join, materialize
+from martforge.sources.report_files import data_lines, extract_lines, field_of, file_headers
 
 # Kind of every stage column, per stage table, in stage column order.
 COLUMN_KINDS = {
@@ -72,70 +73,94 @@ def breaks_rule(raw: Column, kind: str, dtype) -> Column:
     return raw.isNotNull() & typed_value(raw, kind, dtype).isNull()
 
 
-def parsed_table_lines(report_lines: DataFrame, table: str) -> DataFrame:
-    """Data lines of every ``{table}.csv`` file, each column's raw text bound by header name.
+class ParsedReports:
+    """Delivered lines parsed once: each line taken once, each file's header materialised once.
 
-    Columns: report_id, file_name, line_no, header, field_count, and one
-    ``raw_<column>`` per stage column (NULL when the file lacks the column).
+    The rejects, typed rows and conformed rows of every stage table are all
+    derived from the same deduplicated lines.
     """
-    lines = extract_lines(report_lines.where(F.col("file_name") == f"{table}.csv"))
-    parsed = data_lines(lines)
-    kinds = COLUMN_KINDS[table]
-    return parsed.select("report_id", "file_name", "line_no", "header", "field_count",
-                         *[field_of(c).alias(f"raw_{c}") for c in kinds])
-
-
-def _table_rejects(report_lines: DataFrame, table: str) -> DataFrame:
-    kinds = COLUMN_KINDS[table]
-    dtypes = {f.name: f.dataType for f in schemas.STAGE_TABLES[table].fields}
-    lines = parsed_table_lines(report_lines, table)
-    bad_count = F.col("field_count") != F.size("header")
-    checks: dict[str, list[Column]] = {}
-    for col, kind in kinds.items():
-        if kind == "id":
-            continue
-        checks.setdefault(KIND_REASON[kind], []).append(breaks_rule(F.col(f"raw_{col}"), kind, dtypes[col]))
-    flagged = lines.select(
-        "report_id", "file_name", "line_no", bad_count.alias("_bad_count"),
-        *([F.col("raw_id")] if "id" in kinds else []),
-        *[reduce(lambda a, b: a | b, conds).alias(f"_{reason}") for reason, conds in checks.items()])
-    reasons = [F.when(F.col("_bad_count"), F.lit("field_count"))]
-    if "id" in kinds:
-        # An id shared by several well-formed lines of one file rejects all of them.
-        per_id = Window.partitionBy("report_id", "file_name", "raw_id")
-        shared = F.when(~F.col("_bad_count") & F.col("raw_id").isNotNull(),
-                        F.count(F.lit(1)).over(per_id) > 1)
-        flagged = flagged.withColumn("_shared", F.coalesce(shared, F.lit(False)))
-        invalid_id = F.col("raw_id").isNull() | to_integer(F.col("raw_id"), "bigint").isNull()
-        reasons.append(F.when(~F.col("_bad_count") & (invalid_id | F.col("_shared")), F.lit("bad_id")))
-    for reason in checks:
-        reasons.append(F.when(~F.col("_bad_count") & F.col(f"_{reason}"), F.lit(reason)))
-    return (flagged.select("report_id", "file_name", "line_no",
-                           F.explode(F.filter(F.array(*reasons), lambda r: r.isNotNull())).alias("reason")))
+
+    def __init__(self, report_lines: DataFrame, unique: bool = False):
+        lines = report_lines if unique else extract_lines(report_lines)
+        self.lines = materialize(lines)
+        self.headers = materialize(file_headers(self.lines))
+
+    def table_lines(self, table: str) -> DataFrame:
+        """Data lines of every ``{table}.csv`` file with each stage column's raw text bound by name.
+
+        Columns: report_id, file_name, line_no, header, field_count, and one
+        ``raw_<column>`` per stage column (NULL when the file lacks the column).
+        """
+        name = f"{table}.csv"
+        lines = self.lines.where(F.col("file_name") == name)
+        headers = self.headers.where(F.col("file_name") == name)
+        parsed = data_lines(lines, headers, materialized=True)
+        return parsed.select("report_id", "file_name", "line_no", "header", "field_count",
+                             *[field_of(c).alias(f"raw_{c}") for c in COLUMN_KINDS[table]])
+
+    def table_rejects(self, table: str) -> DataFrame:
+        kinds = COLUMN_KINDS[table]
+        dtypes = {f.name: f.dataType for f in schemas.STAGE_TABLES[table].fields}
+        lines = self.table_lines(table)
+        bad_count = F.col("field_count") != F.size("header")
+        checks: dict[str, list[Column]] = {}
+        for col, kind in kinds.items():
+            if kind != "id":
+                checks.setdefault(KIND_REASON[kind], []).append(
+                    breaks_rule(F.col(f"raw_{col}"), kind, dtypes[col]))
+        flagged = lines.select(
+            "report_id", "file_name", "line_no", bad_count.alias("_bad_count"),
+            *([F.col("raw_id")] if "id" in kinds else []),
+            *[reduce(lambda a, b: a | b, conds).alias(f"_{reason}") for reason, conds in checks.items()])
+        reasons = [F.when(F.col("_bad_count"), F.lit("field_count"))]
+        if "id" in kinds:
+            # An id shared by several well-formed lines of one file rejects all of them. The
+            # shared ids are found by an aggregate (partial counts before the shuffle), so
+            # many lines without an id never meet in one task.
+            shared = (flagged.where(~F.col("_bad_count") & F.col("raw_id").isNotNull())
+                      .groupBy("report_id", "file_name", "raw_id").agg(F.count(F.lit(1)).alias("_n"))
+                      .where(F.col("_n") > 1).select("report_id", "file_name", "raw_id",
+                                                     F.lit(True).alias("_shared")))
+            flagged = lookup_join(flagged, materialize(shared), ["report_id", "file_name", "raw_id"], "left")
+            invalid_id = F.col("raw_id").isNull() | to_integer(F.col("raw_id"), "bigint").isNull()
+            reasons.append(F.when(~F.col("_bad_count") & (invalid_id | F.col("_shared").isNotNull()),
+                                  F.lit("bad_id")))
+        for reason in checks:
+            reasons.append(F.when(~F.col("_bad_count") & F.col(f"_{reason}"), F.lit(reason)))
+        return (flagged.select("report_id", "file_name", "line_no",
+                               F.explode(F.filter(F.array(*reasons), lambda r: r.isNotNull())).alias("reason")))
+
+    def rejects(self) -> DataFrame:
+        """Every data line that breaks a stage rule, once per broken rule."""
+        return reduce(DataFrame.unionByName, [self.table_rejects(t) for t in COLUMN_KINDS])
+
+    def typed(self, table: str) -> DataFrame:
+        """Data lines of ``{table}.csv`` converted to the stage types (invalid values NULL).
+
+        Columns: report_id, line_no and the stage columns other than ``id``
+        (the file's own id is dropped; the table assigns new ones).
+        """
+        kinds = COLUMN_KINDS[table]
+        cols = [typed_value(F.col(f"raw_{f.name}"), kinds[f.name], f.dataType).cast(f.dataType).alias(f.name)
+                for f in schemas.STAGE_TABLES[table].fields if f.name != "id"]
+        return self.table_lines(table).select("report_id", "line_no", *cols)
+
+    def conformed(self, table: str) -> DataFrame:
+        """Typed lines that pass every rule (lines with any reject drop)."""
+        rejected = materialize(self.table_rejects(table).select("report_id", "line_no").distinct())
+        return lookup_join(self.typed(table), rejected, ["report_id", "line_no"], "left_anti")
 
 
 def load_rejects(report_lines: DataFrame) -> DataFrame:
     """Every delivered data line that breaks a stage rule, once per broken rule."""
-    parts = [_table_rejects(report_lines, table) for table in COLUMN_KINDS]
-    return reduce(DataFrame.unionByName, parts)
-
+    return ParsedReports(report_lines).rejects()
 
-def typed_lines(report_lines: DataFrame, table: str, keep_raw_id: bool = False) -> DataFrame:
-    """Data lines of ``{table}.csv`` files converted to the stage types (invalid values NULL).
 
-    Columns: report_id, line_no and the stage columns other than ``id``
-    (the file's own id is dropped; the table assigns new ones).
-    """
-    kinds = COLUMN_KINDS[table]
-    lines = parsed_table_lines(report_lines, table)
-    cols = [typed_value(F.col(f"raw_{f.name}"), kinds[f.name], f.dataType).cast(f.dataType).alias(f.name)
-            for f in schemas.STAGE_TABLES[table].fields if f.name != "id"]
-    extra = [F.col("raw_id")] if keep_raw_id and "id" in kinds else []
-    return lines.select("report_id", "line_no", *extra, *cols)
+def typed_lines(report_lines: DataFrame, table: str) -> DataFrame:
+    """Delivered lines of a table's files converted to the stage types (see :meth:`ParsedReports.typed`)."""
+    return ParsedReports(report_lines).typed(table)
 
 
 def conform_types(report_lines: DataFrame, table: str = "user_order_log") -> DataFrame:
     """Typed lines of a table's files that pass every rule (lines listed by the rejects drop)."""
-    rejected = (_table_rejects(report_lines, table).select("report_id", "line_no").distinct())
-    typed = typed_lines(report_lines, table)
-    return typed.join(rejected, ["report_id", "line_no"], "left_anti")
+    return ParsedReports(report_lines).conformed(table)

@@ -23,11 +23,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from martforge import schemas
 from martforge.functions.csvtext import csv_fields, split_fields
 from martforge.operators.joins import lookup_join, materialize
-from martforge.operators.validation import COLUMN_KINDS, load_rejects, typed_lines, typed_value
+from martforge.operators.validation import COLUMN_KINDS, ParsedReports, typed_value
 from martforge.plans.ids import assign_serial_ids, current_max_id
 from martforge.plans.warehouse import LINE_COLUMN, Warehouse
 from martforge.sources.parquet import SourceTables
-from martforge.sources.report_files import extract_lines, file_headers
+from martforge.sources.report_files import extract_lines
 
 STAGE_NAMES = ["user_order_log", "user_activity_log", "customer_research"]
 MANIFEST = "load_manifest"
@@ -81,16 +81,16 @@ def load_report(warehouse: Warehouse, report_lines: DataFrame, replace: bool = F
     alone (a resumed run). ``after_append(table)`` is called after each
     table's append, which lets a caller stop a run part way.
     """
-    lines = materialize(extract_lines(report_lines))
-    reports = materialize(lines.select("report_id").distinct())
-    rejected = materialize(load_rejects(lines).select("report_id").distinct())
+    parsed = ParsedReports(report_lines)
+    reports = materialize(parsed.lines.select("report_id").distinct())
+    rejected = materialize(parsed.rejects().select("report_id").distinct())
     todo = lookup_join(reports, rejected, "report_id", "left_anti")
     if skip_loaded:
         todo = lookup_join(todo, materialize(loaded_reports(warehouse)), "report_id", "left_anti")
     todo = materialize(todo)
     counts = []
     for table in STAGE_NAMES:
-        rows = (lookup_join(typed_lines(lines, table), todo, "report_id", "left_semi")
+        rows = (lookup_join(parsed.typed(table), todo, "report_id", "left_semi")
                 .withColumnRenamed("line_no", LINE_COLUMN))
         rows = materialize(rows)
         _append_with_ids(warehouse, table, rows, replace or skip_loaded)
@@ -124,14 +124,14 @@ def append_by_name(warehouse: Warehouse, report_lines: DataFrame, table: str) ->
     A column the file lacks is NULL; the file's id is replaced by a new one. A
     header naming a column the table lacks fails the load before anything is written.
     """
-    lines = materialize(extract_lines(report_lines.where(F.col("file_name") == f"{table}.csv")))
+    parsed = ParsedReports(report_lines.where(F.col("file_name") == f"{table}.csv"))
     known = list(COLUMN_KINDS[table])
-    unknown = (file_headers(lines)
+    unknown = (parsed.headers
                .select("report_id", F.explode("header").alias("column_name"))
                .where(~F.col("column_name").isin(known)).limit(1).collect())
     if unknown:
         raise LoadError(f"{table}.csv of report {unknown[0][0]} names unknown column {unknown[0][1]!r}")
-    rows = typed_lines(lines, table).withColumnRenamed("line_no", LINE_COLUMN)
+    rows = parsed.typed(table).withColumnRenamed("line_no", LINE_COLUMN)
     _append_with_ids(warehouse, table, materialize(rows), replace=False)
 
 

@@ -34,7 +34,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
             .select(*FILE_KEY, header_names("line").alias("header")))
 
 
-def data_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def data_lines(lines: DataFrame, headers: DataFrame | None = None, materialized: bool = False) -> DataFrame:
     """Data lines with their file's header, split fields (``fields``, empty -> NULL) and field count.
 
     The header table has one row per file; it is materialised, counted and
@@ -42,7 +42,8 @@ def data_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """
     if headers is None:
         headers = file_headers(lines)
-    headers = materialize(headers)
+    if not materialized:
+        headers = materialize(headers)
     body = (lines.where(F.col("line_no") > 0)
             .select(*FILE_KEY, "line_no",
                     csv_fields("line").alias("fields"),
