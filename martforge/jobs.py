@@ -31,9 +31,13 @@ def _tables(spark: SparkSession, source_dir: str) -> SourceTables:
 
 
 def new_warehouse(spark: SparkSession, source_dir: str | None = None) -> Warehouse:
-    """An isolated warehouse under the shared checkpoint folder, its stage filled from ``source_dir``."""
+    """An isolated warehouse under the shared checkpoint folder.
+
+    With ``source_dir`` the stage tables are created and filled from it;
+    without, layers are created as tables are first written.
+    """
     wh = Warehouse(spark, fresh_folder(spark, "warehouse"), prefix=f"w{uuid.uuid4().hex[:10]}_")
-    return loading.setup_warehouse(wh, _tables(spark, source_dir) if source_dir else None)
+    return loading.setup_warehouse(wh, _tables(spark, source_dir)) if source_dir else wh
 
 
 # --- calendar -------------------------------------------------------------
@@ -179,16 +183,18 @@ def usable_price_log(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- quality ----------------------------------------------------------------
 
 def order_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.primary_key_check(_tables(spark, source_dir).order_log())
+    """Check the order log's ids before a write into an empty table; the write is refused on any violation."""
+    wh = new_warehouse(spark)
+    return quality.write_if_keys_unique(_tables(spark, source_dir).order_log(),
+                                        lambda batch: wh.replace("stage", "user_order_log_batch", batch))
 
 
 def order_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows breaking the stage rules; the listed rows are written to quarantine.user_order_log."""
     wh = new_warehouse(spark)
     log = _tables(spark, source_dir).order_log()
-    found = materialize(quality.stage_rule_violations(log))
-    wh.replace("quarantine", "user_order_log", found)
-    return wh.read("quarantine", "user_order_log")
+    wh.replace("quarantine", "user_order_log", quality.stage_rule_violations(log, keep=log.columns))
+    return wh.read("quarantine", "user_order_log").select("id", "reason")
 
 
 def repeated_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
