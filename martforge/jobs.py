@@ -46,6 +46,10 @@ def calendar_of_order_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return calendar.d_calendar_observed(_tables(spark, source_dir).order_log())
 
 
+def order_span_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.order_span_calendar(_tables(spark, source_dir).order_log())
+
+
 def order_day_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return calendar.date_series(_tables(spark, source_dir).order_log())
 

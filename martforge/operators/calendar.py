@@ -47,26 +47,36 @@ def d_calendar_observed(order_log: DataFrame) -> DataFrame:
     )
 
 
-def d_calendar_range(start: str, stop: str) -> DataFrame:
-    """Gap-free calendar from ``start`` to ``stop`` (ISO dates, both included).
+def calendar_from_bounds(bounds: DataFrame) -> DataFrame:
+    """Gap-free calendar for each (lo, hi) row of ``bounds``, both ends included.
 
-    ``date_id`` counts days from ``start`` (1 for the first day) and month names
+    ``date_id`` counts days from ``lo`` (1 for the first day) and month names
     are the three-letter short form. Reversed bounds give no rows.
     """
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.active()
-    start_d, stop_d = F.to_date(F.lit(start)), F.to_date(F.lit(stop))
-    days = (spark.range(1)
-            .select(F.explode(F.when(start_d <= stop_d,
-                                     F.sequence(start_d, stop_d, F.expr("INTERVAL 1 DAY")))
-                              .otherwise(F.array().cast("array<date>"))).alias("fact_date")))
+    one_day = F.expr("INTERVAL 1 DAY")
+    days = bounds.select(
+        "lo", F.explode(F.when(F.col("lo") <= F.col("hi"), F.sequence("lo", "hi", one_day))
+                        .otherwise(F.array().cast("array<date>"))).alias("fact_date"))
     d = F.col("fact_date")
     return days.select(
-        (F.datediff(d, start_d) + 1).cast("int").alias("date_id"), "fact_date",
+        (F.datediff(d, F.col("lo")) + 1).cast("int").alias("date_id"), "fact_date",
         dates.day_num(d).alias("day_num"), dates.month_num(d).alias("month_num"),
-        dates.month_name_short(d).alias("month_name"), dates.year_num(d).alias("year_num"),
-    )
+        dates.month_name_short(d).alias("month_name"), dates.year_num(d).alias("year_num"))
+
+
+def d_calendar_range(start: str, stop: str) -> DataFrame:
+    """Gap-free calendar from ``start`` to ``stop`` (ISO dates, both included)."""
+    from pyspark.sql import SparkSession
+
+    bounds = SparkSession.active().range(1).select(F.to_date(F.lit(start)).alias("lo"),
+                                                   F.to_date(F.lit(stop)).alias("hi"))
+    return calendar_from_bounds(bounds)
+
+
+def order_span_calendar(order_log: DataFrame) -> DataFrame:
+    """Gap-free calendar from the first to the last order day of the log."""
+    days = observed_days(order_log, keep_null=False)
+    return calendar_from_bounds(days.agg(F.min("fact_date").alias("lo"), F.max("fact_date").alias("hi")))
 
 
 def date_series(order_log: DataFrame) -> DataFrame:

@@ -67,6 +67,7 @@ ORACLE_FILES = {
     "item_name_variants": ("martforge.operators.sql", "items_with_name_variants.sql"),
     "insert_select": ("martforge.plans.sql", "appended_city_pairs.sql"),
     "setup_warehouse": ("martforge.plans.sql", "warehouse_setup.sql"),
+    "d_calendar_range": ("martforge.operators.sql", "order_span_calendar.sql"),
 }
 
 

@@ -65,6 +65,7 @@ JOBS = {
     "item_name_variants": jobs.items_with_name_variants,
     "insert_select": jobs.appended_city_pairs,
     "setup_warehouse": jobs.warehouse_setup,
+    "d_calendar_range": jobs.order_span_calendar,
 }
 
 
