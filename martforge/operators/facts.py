@@ -17,20 +17,25 @@ from martforge.operators.joins import lookup_join, materialize
 from martforge.schemas import MONEY_SUM
 
 
-def stored_calendar(calendar: DataFrame) -> tuple[DataFrame, int]:
-    """Non-NULL calendar days with their keys, materialised once, and their count."""
-    cal = materialize(calendar.where(F.col("fact_date").isNotNull())
-                      .select(F.col("fact_date").alias("_day"), "date_id"))
+def stored_calendar(calendar: DataFrame, stored: bool = False) -> tuple[DataFrame, int]:
+    """Non-NULL calendar days with their keys and their count.
+
+    A calendar computed from a log is materialised once; one read from a
+    stored table (``stored``) is already on disk and is only counted.
+    """
+    cal = calendar.where(F.col("fact_date").isNotNull()).select(F.col("fact_date").alias("_day"), "date_id")
+    if not stored:
+        cal = materialize(cal)
     return cal, cal.count()
 
 
-def key_by_calendar(daily: DataFrame, calendar: DataFrame) -> DataFrame:
+def key_by_calendar(daily: DataFrame, calendar: DataFrame, stored: bool = False) -> DataFrame:
     """Replace the ``_day`` column of a daily aggregate by the calendar's ``date_id``.
 
     Days off the calendar drop (inner join). The calendar is one row per day,
     so after the size check it is broadcast and ``daily`` is not shuffled.
     """
-    cal, rows = stored_calendar(calendar)
+    cal, rows = stored_calendar(calendar, stored)
     return lookup_join(daily, cal, "_day", "inner", small_rows=rows).drop("_day")
 
 
@@ -77,15 +82,15 @@ def daily_sales_by_day(order_log: DataFrame) -> DataFrame:
 FACT_SALES_COLUMNS = ["date_id", "item_id", "customer_id", "price", "quantity", "payment_amount"]
 
 
-def f_daily_sales(order_log: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+def f_daily_sales(order_log: DataFrame, calendar: DataFrame | None = None, stored: bool = False) -> DataFrame:
     """Mean unit price, total quantity and payment per (date_id, item, customer).
 
     ``calendar`` defaults to the observed calendar of the same log; pass the
-    stored calendar to build the fact against it.
+    stored calendar (with ``stored``) to build the fact against it.
     """
     if calendar is None:
         calendar = d_calendar_observed(order_log)
-    return key_by_calendar(daily_sales_by_day(order_log), calendar).select(*FACT_SALES_COLUMNS)
+    return key_by_calendar(daily_sales_by_day(order_log), calendar, stored).select(*FACT_SALES_COLUMNS)
 
 
 def f_daily_sales_datekey(order_log: DataFrame) -> DataFrame:
@@ -101,12 +106,13 @@ def activity_by_day(activity_log: DataFrame, clicks: bool) -> DataFrame:
             .groupBy("_day", F.col("action_id").alias("activity_id")).agg(measure))
 
 
-def f_activity(activity_log: DataFrame, calendar: DataFrame, clicks: bool = False) -> DataFrame:
+def f_activity(activity_log: DataFrame, calendar: DataFrame, clicks: bool = False,
+               stored: bool = False) -> DataFrame:
     """Actions per (action kind, calendar day); days without orders drop.
 
     With ``clicks`` the logged click quantity is summed instead of counting rows.
     """
-    return (key_by_calendar(activity_by_day(activity_log, clicks), calendar)
+    return (key_by_calendar(activity_by_day(activity_log, clicks), calendar, stored)
             .select("activity_id", "date_id", "click_number"))
 
 

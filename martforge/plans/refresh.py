@@ -56,8 +56,8 @@ def refresh_facts(warehouse: Warehouse) -> DataFrame:
     """Rebuild mart.f_activity and mart.f_daily_sales against the stored calendar."""
     cal = warehouse.read("mart", "d_calendar")
     warehouse.publish({
-        ("mart", "f_activity"): facts.f_activity(warehouse.stage("user_activity_log"), cal),
-        ("mart", "f_daily_sales"): facts.f_daily_sales(warehouse.stage("user_order_log"), cal),
+        ("mart", "f_activity"): facts.f_activity(warehouse.stage("user_activity_log"), cal, stored=True),
+        ("mart", "f_daily_sales"): facts.f_daily_sales(warehouse.stage("user_order_log"), cal, stored=True),
     })
     return _counts(warehouse, "mart", FACTS)
 

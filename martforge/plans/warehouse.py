@@ -138,15 +138,12 @@ class Warehouse:
     # --- stage tables (partitioned by load) ---------------------------------
 
     def create_stage_table(self, name: str, schema: StructType) -> None:
-        """Create an empty stage table partitioned by load id, if it is absent."""
+        """Create an empty stage table partitioned by load id, if it is absent (catalog DDL only)."""
         self.create_layer("stage")
-        if self.exists("stage", name):
-            return
-        empty = (self.spark.createDataFrame([], schema)
-                 .withColumn(LINE_COLUMN, F.lit(None).cast("int"))
-                 .withColumn(LOAD_COLUMN, F.lit(None).cast("string")))
-        (empty.write.format("parquet").partitionBy(LOAD_COLUMN)
-         .saveAsTable(self.qualified("stage", name)))
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified('stage', name)} "
+                       f"({cols}, `{LINE_COLUMN}` int, `{LOAD_COLUMN}` string) "
+                       f"USING parquet PARTITIONED BY (`{LOAD_COLUMN}`)")
 
     def append_stage(self, name: str, df: DataFrame, load_id: str, replace_load: bool = False) -> None:
         """Append ``df`` to a stage table as the rows of ``load_id``.
