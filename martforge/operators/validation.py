@@ -84,6 +84,7 @@ class ParsedReports:
         lines = report_lines if unique else extract_lines(report_lines)
         self.lines = materialize(lines)
         self.headers = materialize(file_headers(self.lines))
+        self.header_rows = self.headers.count()
 
     def table_lines(self, table: str) -> DataFrame:
         """Data lines of every ``{table}.csv`` file with each stage column's raw text bound by name.
@@ -94,7 +95,7 @@ class ParsedReports:
         name = f"{table}.csv"
         lines = self.lines.where(F.col("file_name") == name)
         headers = self.headers.where(F.col("file_name") == name)
-        parsed = data_lines(lines, headers, materialized=True)
+        parsed = data_lines(lines, headers, materialized=True, header_rows=self.header_rows)
         return parsed.select("report_id", "file_name", "line_no", "header", "field_count",
                              *[field_of(c).alias(f"raw_{c}") for c in COLUMN_KINDS[table]])
 
@@ -121,7 +122,8 @@ class ParsedReports:
                       .groupBy("report_id", "file_name", "raw_id").agg(F.count(F.lit(1)).alias("_n"))
                       .where(F.col("_n") > 1).select("report_id", "file_name", "raw_id",
                                                      F.lit(True).alias("_shared")))
-            flagged = lookup_join(flagged, materialize(shared), ["report_id", "file_name", "raw_id"], "left")
+            # At most one row per shared id; adaptive execution picks the join from its runtime size.
+            flagged = flagged.join(shared, ["report_id", "file_name", "raw_id"], "left")
             invalid_id = F.col("raw_id").isNull() | to_integer(F.col("raw_id"), "bigint").isNull()
             reasons.append(F.when(~F.col("_bad_count") & (invalid_id | F.col("_shared").isNotNull()),
                                   F.lit("bad_id")))

@@ -34,7 +34,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
             .select(*FILE_KEY, header_names("line").alias("header")))
 
 
-def data_lines(lines: DataFrame, headers: DataFrame | None = None, materialized: bool = False) -> DataFrame:
+def data_lines(lines: DataFrame, headers: DataFrame | None = None, materialized: bool = False,
+               header_rows: int | None = None) -> DataFrame:
     """Data lines with their file's header, split fields (``fields``, empty -> NULL) and field count.
 
     The header table has one row per file; it is materialised, counted and
@@ -48,7 +49,7 @@ def data_lines(lines: DataFrame, headers: DataFrame | None = None, materialized:
             .select(*FILE_KEY, "line_no",
                     csv_fields("line").alias("fields"),
                     F.size(split_fields("line")).alias("field_count")))
-    return lookup_join(body, headers, FILE_KEY, "inner")
+    return lookup_join(body, headers, FILE_KEY, "inner", small_rows=header_rows)
 
 
 def field_of(name: str) -> F.Column:
