@@ -9,11 +9,12 @@ or sorted for the lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions import dates
 from martforge.operators.joins import lookup_join, materialize
+from martforge.operators.ordered import next_in_order
 from martforge.schemas import MONEY, MONEY_SUM
 
 REQUIRED = ["datetime", "item_id", "price"]
@@ -38,9 +39,9 @@ def price_validity_intervals(price_log: DataFrame) -> DataFrame:
     """
     changes = (usable_price_rows(price_log).groupBy("item_id", "datetime")
                .agg(F.max("price").alias("price")))
-    by_item = Window.partitionBy("item_id").orderBy("datetime")
-    return changes.select("item_id", F.col("datetime").alias("valid_from"),
-                          F.lead("datetime").over(by_item).alias("valid_to"), "price")
+    # An item repriced in a third of all rows still spans many tasks.
+    return (next_in_order(changes, "item_id", "datetime", "valid_to")
+            .select("item_id", F.col("datetime").alias("valid_from"), "valid_to", "price"))
 
 
 def list_price_asof(order_log: DataFrame, price_log: DataFrame, keep: list[str] | None = None) -> DataFrame:
