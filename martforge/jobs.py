@@ -19,7 +19,7 @@ from martforge.operators import (
 )
 from martforge.operators.joins import materialize
 from martforge.plans import loading, refresh, replicate
-from martforge.plans.ids import assign_serial_ids, current_max_id
+from martforge.plans.ids import assign_serial_ids
 from martforge.plans.warehouse import Warehouse
 from martforge.session import fresh_folder
 from martforge.sources import landing, report_files
@@ -358,7 +358,7 @@ def reappended_activity_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = new_warehouse(spark, source_dir)
     stored = wh.stage("user_activity_log")
     batch = stored.select(F.col("id").alias("old_id"), *[c for c in stored.columns if c != "id"])
-    with_ids = materialize(assign_serial_ids(batch, current_max_id(stored), id_col="id"))
+    with_ids = materialize(assign_serial_ids(batch, wh.max_stored_id("user_activity_log"), id_col="id"))
     wh.append_stage("user_activity_log", with_ids.drop("old_id"), "reappend")
     return with_ids.select("old_id", F.col("id").alias("new_id"))
 

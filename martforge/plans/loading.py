@@ -24,7 +24,7 @@ from martforge import schemas
 from martforge.functions.csvtext import csv_fields, split_fields
 from martforge.operators.joins import lookup_join, materialize
 from martforge.operators.validation import COLUMN_KINDS, ParsedReports, typed_value
-from martforge.plans.ids import assign_serial_ids, current_max_id
+from martforge.plans.ids import assign_serial_ids
 from martforge.plans.warehouse import LINE_COLUMN, Warehouse
 from martforge.sources.parquet import SourceTables
 from martforge.sources.report_files import extract_lines
@@ -68,7 +68,7 @@ def _append_with_ids(warehouse: Warehouse, table: str, rows: DataFrame, replace:
     """Append typed rows (with ``report_id``) to a stage table, assigning new ids when it has them."""
     target = warehouse.stage(table)
     if "id" in target.columns:
-        rows = assign_serial_ids(rows, current_max_id(target))
+        rows = assign_serial_ids(rows, warehouse.max_stored_id(table))
     warehouse.append_stage_loads(table, rows, "report_id", replace_loads=replace)
 
 

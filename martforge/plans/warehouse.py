@@ -17,12 +17,20 @@ Stage tables are appended to instead: they are physical tables partitioned by
 replaced (dynamic partition overwrite) or recognised after a restart. A
 hidden ``_line`` column keeps the source line number of rows loaded from
 delivered files.
+
+The highest id of each load of a stage table is kept in ``stage.id_marks``,
+so finding the largest stored id reads one small row per load instead of
+scanning the table's id column. A write drops the marks of the loads it
+touches first and stores them again once the rows are written; a load
+without a mark (an interrupted write) is scanned, partition-pruned, and
+marked then.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +42,8 @@ LAYERS = ("stage", "prod", "mart", "quarantine")
 LOAD_COLUMN = "_load"
 LINE_COLUMN = "_line"
 PHYSICAL_PROPERTY = "martforge.physical"
+ID_MARKS = "id_marks"
+ID_COLUMN = "id"
 
 
 class Warehouse:
@@ -157,6 +167,7 @@ class Warehouse:
         if replace_load:
             # The rows may be read from the table they replace; cut that lineage first.
             df = materialize(df)
+        self._drop_marks(name, [load_id])
         view = f"_martforge_load_{uuid.uuid4().hex}"
         self._aligned(table, df, data_cols).createOrReplaceTempView(view)
         session = df.sparkSession
@@ -169,6 +180,7 @@ class Warehouse:
                         f"SELECT {cols} FROM `{view}`")
         finally:
             session.catalog.dropTempView(view)
+        self._mark_loads(name, [load_id])
 
     def append_stage_loads(self, name: str, df: DataFrame, load_col: str, replace_loads: bool = False) -> None:
         """Append rows of many loads at once; ``load_col`` of ``df`` names each row's load.
@@ -181,6 +193,8 @@ class Warehouse:
         if replace_loads:
             # The rows may be read from the table they replace; cut that lineage first.
             df = materialize(df)
+        loads = self._loads_in(name, df, load_col)
+        self._drop_marks(name, loads)
         view = f"_martforge_loads_{uuid.uuid4().hex}"
         self._aligned(table, df, data_cols, load_col).createOrReplaceTempView(view)
         cols = ", ".join(f"`{c}`" for c in data_cols + [LOAD_COLUMN])
@@ -197,6 +211,7 @@ class Warehouse:
         finally:
             session.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
             session.catalog.dropTempView(view)
+        self._mark_loads(name, loads)
 
     def _aligned(self, table: str, df: DataFrame, data_cols: list[str], load_col: str | None = None) -> DataFrame:
         """``df`` in the table's column order; columns it lacks (e.g. ``_line``) are typed NULLs."""
@@ -216,4 +231,76 @@ class Warehouse:
     def stage_loads(self, name: str) -> set[str]:
         """Load ids present in a stage table (read from partition metadata)."""
         rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified('stage', name)}").collect()
-        return {r[0].split("=", 1)[1] for r in rows}
+        # Partition values are listed in their escaped path form.
+        return {unquote(r[0].split("=", 1)[1]) for r in rows}
+
+    # --- id marks -------------------------------------------------------------
+
+    def _has_ids(self, name: str) -> bool:
+        return ID_COLUMN in self.spark.table(self.qualified("stage", name)).columns
+
+    def _create_id_marks(self) -> str:
+        table = self.qualified("stage", ID_MARKS)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (max_id bigint, table_name string, "
+                       f"`{LOAD_COLUMN}` string) USING parquet PARTITIONED BY (table_name, `{LOAD_COLUMN}`)")
+        return table
+
+    def _loads_in(self, name: str, df: DataFrame, load_col: str) -> list[str]:
+        """Load ids present in a batch, for a table that keeps id marks (one value per load)."""
+        if not self._has_ids(name):
+            return []
+        return [r[0] for r in df.select(load_col).distinct().collect()]
+
+    def _marked_loads(self, name: str) -> set[str]:
+        table = self._create_id_marks()
+        quoted = name.replace("'", "\\'")
+        rows = self.spark.sql(f"SHOW PARTITIONS {table} PARTITION (table_name = '{quoted}')").collect()
+        return {unquote(r[0].split(f"{LOAD_COLUMN}=", 1)[1]) for r in rows}
+
+    def _drop_marks(self, name: str, loads: list[str]) -> None:
+        """Forget the marks of loads about to be written, so a write that stops midway leaves them unmarked."""
+        if not loads or not self._has_ids(name):
+            return
+        table = self._create_id_marks()
+        marked = self._marked_loads(name)
+        specs = [self._mark_spec(name, load) for load in loads if load in marked]
+        if specs:
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)}")
+
+    @staticmethod
+    def _mark_spec(name: str, load: str) -> str:
+        def q(v: str) -> str:
+            return v.replace("'", "\\'")
+        return f"PARTITION (table_name = '{q(name)}', `{LOAD_COLUMN}` = '{q(load)}')"
+
+    def _mark_loads(self, name: str, loads) -> None:
+        """Store the highest id of each listed load, read from those load partitions only."""
+        loads = list(loads)
+        if not loads or not self._has_ids(name):
+            return
+        table = self._create_id_marks()
+        self.spark.catalog.refreshTable(self.qualified("stage", name))
+        stored = self.spark.table(self.qualified("stage", name))
+        highest = (stored.where(F.col(LOAD_COLUMN).isin(loads)).groupBy(LOAD_COLUMN)
+                   .agg(F.max(ID_COLUMN).alias("max_id")))
+        view = f"_martforge_marks_{uuid.uuid4().hex}"
+        highest.createOrReplaceTempView(view)
+        quoted = name.replace("'", "\\'")
+        try:
+            self.spark.sql(f"INSERT INTO {table} PARTITION (table_name = '{quoted}', `{LOAD_COLUMN}`) "
+                           f"SELECT max_id, `{LOAD_COLUMN}` FROM `{view}`")
+        finally:
+            self.spark.catalog.dropTempView(view)
+
+    def max_stored_id(self, name: str) -> int:
+        """Largest id stored in a stage table (0 when empty).
+
+        Read from the marks; loads without a mark are scanned (only their
+        partitions) and marked first.
+        """
+        unmarked = self.stage_loads(name) - self._marked_loads(name)
+        if unmarked:
+            self._mark_loads(name, sorted(unmarked))
+        value = (self.spark.table(self._create_id_marks()).where(F.col("table_name") == name)
+                 .agg(F.max("max_id")).first()[0])
+        return int(value) if value is not None else 0

@@ -174,3 +174,22 @@ def test_refresh_dimensions_leaves_city_alone(spark, sf001):
     assert set(counts) == {"d_calendar", "d_customer", "d_item"}
     assert wh.physical_of("mart", "d_city") == city
     assert os.path.isdir(wh.root)
+
+
+def test_largest_stored_id_comes_from_marks_and_heals_unmarked_loads(spark, sf001):
+    wh = _warehouse(spark, sf001)
+    stored = wh.stage("user_activity_log")
+    actual = stored.agg(F.max("id")).first()[0]
+    assert wh.max_stored_id("user_activity_log") == actual
+    assert wh._marked_loads("user_activity_log") == {"initial"}
+    # A load written with ids above the rest moves the largest id.
+    more = stored.limit(3).withColumn("id", F.col("id") + F.lit(actual))
+    wh.append_stage("user_activity_log", more, "extra")
+    assert wh.max_stored_id("user_activity_log") == more.agg(F.max("id")).first()[0]
+    # A load whose mark is missing (a write that stopped before marking) is scanned and marked again.
+    wh._drop_marks("user_activity_log", ["extra"])
+    assert "extra" not in wh._marked_loads("user_activity_log")
+    assert wh.max_stored_id("user_activity_log") == wh.stage("user_activity_log").agg(F.max("id")).first()[0]
+    assert wh._marked_loads("user_activity_log") == {"initial", "extra"}
+    # A table without ids keeps no marks.
+    assert wh._marked_loads("customer_research") == set()
