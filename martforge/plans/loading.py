@@ -64,12 +64,17 @@ def loaded_reports(warehouse: Warehouse) -> DataFrame:
             .select("report_id").distinct())
 
 
-def _append_with_ids(warehouse: Warehouse, table: str, rows: DataFrame, replace: bool) -> None:
-    """Append typed rows (with ``report_id``) to a stage table, assigning new ids when it has them."""
+def _append_with_ids(warehouse: Warehouse, table: str, rows: DataFrame, replace: bool) -> DataFrame:
+    """Append typed rows (with ``report_id``) to a stage table, assigning new ids when it has them.
+
+    Returns the rows as written (ids are fixed by a checkpoint, so reading
+    the result again gives the same ids).
+    """
     target = warehouse.stage(table)
     if "id" in target.columns:
         rows = assign_serial_ids(rows, warehouse.max_stored_id(table))
     warehouse.append_stage_loads(table, rows, "report_id", replace_loads=replace)
+    return rows
 
 
 def load_report(warehouse: Warehouse, report_lines: DataFrame, replace: bool = False,
@@ -92,9 +97,8 @@ def load_report(warehouse: Warehouse, report_lines: DataFrame, replace: bool = F
     for table in STAGE_NAMES:
         rows = (lookup_join(parsed.typed(table), todo, "report_id", "left_semi")
                 .withColumnRenamed("line_no", LINE_COLUMN))
-        rows = materialize(rows)
-        _append_with_ids(warehouse, table, rows, replace or skip_loaded)
-        counts.append(rows.groupBy("report_id").agg(F.count(F.lit(1)).alias("rows_appended"))
+        written = _append_with_ids(warehouse, table, rows, replace or skip_loaded)
+        counts.append(written.groupBy("report_id").agg(F.count(F.lit(1)).alias("rows_appended"))
                       .withColumn("table_name", F.lit(table)))
         if after_append is not None:
             after_append(table)
