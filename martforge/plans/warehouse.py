@@ -21,9 +21,9 @@ delivered files.
 The highest id of each load of a stage table is kept in ``stage.id_marks``,
 so finding the largest stored id reads one small row per load instead of
 scanning the table's id column. A write drops the marks of the loads it
-touches first and stores them again once the rows are written; a load
-without a mark (an interrupted write) is scanned, partition-pruned, and
-marked then.
+touches before it starts; the next time the largest id is needed, loads
+without a mark (new or rewritten ones, or one left by an interrupted write)
+are scanned, partition-pruned, and marked.
 """
 
 from __future__ import annotations
@@ -180,7 +180,6 @@ class Warehouse:
                         f"SELECT {cols} FROM `{view}`")
         finally:
             session.catalog.dropTempView(view)
-        self._mark_loads(name, [load_id])
 
     def append_stage_loads(self, name: str, df: DataFrame, load_col: str, replace_loads: bool = False) -> None:
         """Append rows of many loads at once; ``load_col`` of ``df`` names each row's load.
@@ -211,7 +210,6 @@ class Warehouse:
         finally:
             session.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
             session.catalog.dropTempView(view)
-        self._mark_loads(name, loads)
 
     def _aligned(self, table: str, df: DataFrame, data_cols: list[str], load_col: str | None = None) -> DataFrame:
         """``df`` in the table's column order; columns it lacks (e.g. ``_line``) are typed NULLs."""
