@@ -242,6 +242,10 @@ def category_sales_vs_market(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.research_vs_sales_by_category(t.order_log(), t.price_log(), t.customer_research())
 
 
+def customers_moving_between_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_city_moves(_tables(spark, source_dir).order_log())
+
+
 def daily_distinct_customers_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_daily_distinct_customers(_tables(spark, source_dir).activity_log())
 

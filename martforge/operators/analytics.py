@@ -14,6 +14,7 @@ from martforge.functions import dates
 from martforge.operators.calendar import d_calendar_observed
 from martforge.operators.dimensions import latest_category
 from martforge.operators.joins import lookup_join, materialize
+from martforge.operators.ordered import previous_in_order
 from martforge.schemas import MONEY_SUM
 
 
@@ -108,3 +109,24 @@ def research_vs_sales_by_category(order_log: DataFrame, price_log: DataFrame, re
         .alias("category_id"),
         F.col("o.own_amount").alias("own_amount"), F.col("m.market_amount").alias("market_amount"),
         share.alias("share"))
+
+
+def customer_city_moves(order_log: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Order lines on which a customer appears in another city than on their previous line.
+
+    A customer's lines are taken in time order (then id, then city, so equal
+    times still have one order); lines without a customer, time or city are
+    left out and repeated lines count once. Each move gives the customer, the
+    time and day of the first line in the new city, and the cities left and
+    entered. The previous city comes from an ordered scan over segments, so a
+    customer holding a third of all orders is still spread over many tasks.
+    """
+    lines = (order_log.where(F.col("customer_id").isNotNull() & F.col("date_time").isNotNull()
+                             & F.col("city_id").isNotNull())
+             .select("customer_id", "date_time", "id", "city_id").distinct())
+    scanned = previous_in_order(lines, "customer_id", ["date_time", "id", "city_id"], "city_id",
+                                "from_city_id", buckets)
+    return (scanned.where(F.col("from_city_id") != F.col("city_id"))
+            .select("customer_id", F.col("date_time").alias("moved_at"),
+                    dates.day_of("date_time").alias("move_day"), "from_city_id",
+                    F.col("city_id").alias("to_city_id")))

@@ -60,3 +60,27 @@ def max_before(df: DataFrame, order: str, value: str, out: str, buckets: int | N
     joined = lookup_join(scanned, prior, F.col("_seg") == F.col("_pseg"), "inner")
     # greatest() skips NULLs, so an empty side does not hide the other.
     return joined.withColumn(out, F.greatest("_inside", "_before")).drop("_seg", "_pseg", "_inside", "_before")
+
+
+def previous_in_order(df: DataFrame, key: str, order: list[str], value: str, out: str,
+                      buckets: int | None = None) -> DataFrame:
+    """Add ``out``: ``value`` of the preceding row of the same ``key`` in ``order`` order.
+
+    ``(key, *order)`` must be unique. The first row of a key gets NULL. Rows
+    are range-partitioned on ``(key, *order)``; the first row of a key in a
+    segment takes the value of the key's last row in its preceding segment.
+    """
+    n = _segments(df, buckets)
+    ranged = materialize(df.repartitionByRange(n, key, *order).withColumn("_seg", F.spark_partition_id()))
+    lasts = ranged.groupBy(key, "_seg").agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    # One row per key and segment: a key spans at most every segment once.
+    preceding = materialize(lasts.select(
+        F.col(key).alias("_key"), F.col("_seg").alias("_kseg"),
+        F.lag("_last").over(Window.partitionBy(key).orderBy("_seg")).alias("_prev_seg")))
+    within = Window.partitionBy("_seg", key).orderBy(*order)
+    inside = (ranged.withColumn("_pos", F.row_number().over(within))
+              .withColumn("_prev", F.lag(value).over(within)))
+    cond = (F.col(key) == F.col("_key")) & (F.col("_seg") == F.col("_kseg"))
+    joined = lookup_join(inside, preceding, cond, "inner")
+    return (joined.withColumn(out, F.when(F.col("_pos") == 1, F.col("_prev_seg")).otherwise(F.col("_prev")))
+            .drop("_seg", "_pos", "_prev", "_key", "_kseg", "_prev_seg"))

@@ -68,6 +68,7 @@ ORACLE_FILES = {
     "insert_select": ("martforge.plans.sql", "appended_city_pairs.sql"),
     "setup_warehouse": ("martforge.plans.sql", "warehouse_setup.sql"),
     "d_calendar_range": ("martforge.operators.sql", "order_span_calendar.sql"),
+    "customer_city_moves": ("martforge.operators.sql", "customer_city_moves.sql"),
 }
 
 

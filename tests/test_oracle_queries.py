@@ -66,6 +66,7 @@ JOBS = {
     "insert_select": jobs.appended_city_pairs,
     "setup_warehouse": jobs.warehouse_setup,
     "d_calendar_range": jobs.order_span_calendar,
+    "customer_city_moves": jobs.customers_moving_between_cities,
 }
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from martforge.operators.ordered import max_before, next_in_order
+from martforge.operators.analytics import customer_city_moves
+from martforge.operators.ordered import max_before, next_in_order, previous_in_order
 from martforge.operators.prices import price_validity_intervals
 from martforge.operators.quality import late_order_lines
 
@@ -80,3 +81,41 @@ def test_price_intervals_of_a_hot_item(spark):
             nxt = times[n + 1] if n + 1 < len(times) else None
             expected.append((item, t, nxt, best[(item, t)]))
     assert [(a, b, c, float(d)) for a, b, c, d in got] == sorted(expected)
+
+
+def test_previous_in_order_with_hot_key(spark):
+    rng = random.Random(13)
+    rows = {(1, m, rng.choice([None, 10, 20])) for m in rng.sample(range(4000), 300)}
+    rows |= {(k, rng.randrange(100), rng.randrange(3)) for k in range(2, 30) for _ in range(4)}
+    rows = {(k, t): v for k, t, v in sorted(rows)}
+    df = spark.createDataFrame([(k, t, v) for (k, t), v in rows.items()], "k int, t int, v int")
+    got = {(r.k, r.t): r.prev for r in previous_in_order(df, "k", ["t"], "v", "prev", buckets=4).collect()}
+    expected = {}
+    for k in {k for k, _ in rows}:
+        times = sorted(t for kk, t in rows if kk == k)
+        expected.update({(k, t): (rows[(k, times[i - 1])] if i else None) for i, t in enumerate(times)})
+    assert got == expected
+
+
+def test_city_moves_of_a_hot_customer(spark):
+    rng = random.Random(17)
+    rows = []
+    for n in range(1, 400):
+        # Customer 5 holds most lines; some lines miss a city or time, and some are repeated.
+        customer = 5 if n % 3 else rng.choice([6, 7, None])
+        line = (n, customer, _ts(rng.randrange(20), rng.randrange(3)) if n % 29 else None,
+                rng.choice([1, 1, 2, 3, None]))
+        rows += [line] * (2 if n % 11 == 0 else 1)
+    df = spark.createDataFrame(rows, "id long, customer_id long, date_time timestamp_ntz, city_id int")
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    try:
+        got = sorted(tuple(r) for r in customer_city_moves(df).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    lines = sorted({(c, t, i, city) for i, c, t, city in rows if None not in (c, t, city)})
+    expected, last = [], {}
+    for c, t, _, city in lines:
+        if c in last and last[c] != city:
+            expected.append((c, t, t.date(), last[c], city))
+        last[c] = city
+    assert got == sorted(expected) and expected
