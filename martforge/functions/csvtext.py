@@ -32,8 +32,15 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column | str) -> Column:
-    """Array of the raw (still quoted) fields of a CSV line."""
-    return F.split(col_of(line), SEPARATOR_OUTSIDE_QUOTES, -1)
+    """Array of the raw (still quoted) fields of a CSV line.
+
+    The quote-aware pattern looks ahead to the end of the line at every
+    comma; a line without any quote is split at plain commas instead, which
+    gives the same fields in one pass.
+    """
+    text = col_of(line)
+    return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(
+        F.split(text, SEPARATOR_OUTSIDE_QUOTES, -1))
 
 
 def csv_fields(line: Column | str) -> Column:
