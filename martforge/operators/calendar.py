@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import dates
+from martforge.operators.joins import lookup_join, materialize
 
 
 def observed_days(log: DataFrame, ts_col: str = "date_time", keep_null: bool = True) -> DataFrame:
@@ -102,13 +103,14 @@ def row_number_key(activity_log: DataFrame) -> DataFrame:
 def calendar_join(log: DataFrame, calendar: DataFrame, ts_col: str = "date_time") -> DataFrame:
     """Attach ``date_id`` of the calendar day of each row; rows off the calendar drop.
 
-    The calendar holds one row per day, so it is broadcast and the log is never
-    shuffled for this join.
+    The calendar holds one row per day; it is materialised, counted and
+    broadcast under the row limit, so the log is not shuffled for this join.
     """
-    cal = calendar.where(F.col("fact_date").isNotNull()).select("fact_date", "date_id")
-    return (log.withColumn("_day", dates.day_of(ts_col))
-            .join(F.broadcast(cal), F.col("_day") == cal["fact_date"], "inner")
-            .drop("_day", "fact_date"))
+    cal = materialize(calendar.where(F.col("fact_date").isNotNull())
+                      .select(F.col("fact_date").alias("_cal_day"), "date_id"))
+    return (lookup_join(log.withColumn("_day", dates.day_of(ts_col)), cal,
+                        F.col("_day") == F.col("_cal_day"), "inner")
+            .drop("_day", "_cal_day"))
 
 
 def date_keys(order_log: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from martforge.functions import dates
 from martforge.functions.money import safe_ratio
 from martforge.operators.facts import stored_calendar
+from martforge.operators.joins import lookup_join
 from martforge.plans.merge import DailySalesStore, daily_sales_state
 from martforge.plans.warehouse import Warehouse
 from martforge.schemas import MONEY_SUM
@@ -33,14 +34,14 @@ def activity_fact_stream(warehouse: Warehouse, activity_stream: DataFrame, calen
                          checkpoint: str, table: str = "f_activity") -> StreamingQuery:
     """Keep ``mart.<table>`` equal to the activity fact over every activity row seen.
 
-    Rows are keyed by the fixed calendar (a broadcast stream-static join) and
-    counted per (action, date_id); each micro-batch publishes the complete
-    fact, which holds one row per action kind and calendar day.
+    Rows are keyed by the fixed calendar (a stream-static join, broadcast
+    after the calendar's size check) and counted per (action, date_id); each
+    micro-batch publishes the complete fact, which holds one row per action
+    kind and calendar day.
     """
-    cal, _ = stored_calendar(calendar)
-    counted = (activity_stream.where(F.col("date_time").isNotNull())
-               .withColumn("_day", dates.day_of("date_time"))
-               .join(F.broadcast(cal), "_day", "inner")
+    cal, rows = stored_calendar(calendar)
+    dated = activity_stream.where(F.col("date_time").isNotNull()).withColumn("_day", dates.day_of("date_time"))
+    counted = (lookup_join(dated, cal, "_day", "inner", small_rows=rows)
                .groupBy(F.col("action_id").alias("activity_id"), "date_id")
                .agg(F.count(F.lit(1)).alias("click_number")))
 

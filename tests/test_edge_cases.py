@@ -114,3 +114,11 @@ def test_date_series_exposes_days_without_orders(orders):
 def test_line_unit_price_never_fails_on_zero(orders):
     got = dict((r.id, r.unit_price) for r in facts.line_unit_price(orders).collect())
     assert got[3] is None and got[1] == Decimal("5.000000") and got[8] == Decimal("4.000000")
+
+
+def test_calendar_join_keys_dated_rows_and_drops_missing_times(orders):
+    cal = calendar.d_calendar_observed(orders)
+    keys = {r.fact_date: r.date_id for r in cal.collect() if r.fact_date is not None}
+    got = sorted((r.id, r.date_id) for r in calendar.calendar_join(orders.select("id", "date_time"), cal).collect())
+    expected = sorted((r.id, keys[r.date_time.date()]) for r in orders.collect() if r.date_time is not None)
+    assert got == expected
