@@ -246,6 +246,10 @@ def customers_moving_between_cities(spark: SparkSession, source_dir: str) -> Dat
     return analytics.customer_city_moves(_tables(spark, source_dir).order_log())
 
 
+def monthly_repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.repeat_buyers_by_month(_tables(spark, source_dir).order_log())
+
+
 def daily_distinct_customers_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_daily_distinct_customers(_tables(spark, source_dir).activity_log())
 

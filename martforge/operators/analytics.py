@@ -14,7 +14,7 @@ from martforge.functions import dates
 from martforge.operators.calendar import d_calendar_observed
 from martforge.operators.dimensions import latest_category
 from martforge.operators.joins import lookup_join, materialize
-from martforge.operators.ordered import previous_in_order
+from martforge.operators.ordered import next_in_order, previous_in_order
 from martforge.schemas import MONEY_SUM
 
 
@@ -130,3 +130,23 @@ def customer_city_moves(order_log: DataFrame, buckets: int | None = None) -> Dat
             .select("customer_id", F.col("date_time").alias("moved_at"),
                     dates.day_of("date_time").alias("move_day"), "from_city_id",
                     F.col("city_id").alias("to_city_id")))
+
+
+def repeat_buyers_by_month(order_log: DataFrame, within_days: int = 30, buckets: int | None = None) -> DataFrame:
+    """Per month, the customers who ordered and how many of them ordered again within ``within_days``.
+
+    A buyer of a month repeats when, after one of their order days in that
+    month, their next order day follows within ``within_days`` days (the next
+    day may fall in a later month). Each customer's next order day comes from
+    an ordered scan over segments of (customer, day), so a customer holding a
+    third of all orders is still spread over many tasks.
+    """
+    days = (order_log.where(F.col("customer_id").isNotNull() & F.col("date_time").isNotNull())
+            .select("customer_id", dates.day_of("date_time").alias("day")).distinct())
+    scanned = next_in_order(days, "customer_id", "day", "next_day", buckets)
+    again = (F.col("next_day").isNotNull() & (F.datediff("next_day", "day") <= within_days)).cast("int")
+    per_buyer = (scanned.groupBy(dates.year_num("day").alias("year_num"), dates.month_num("day").alias("month_num"),
+                                 "customer_id")
+                 .agg(F.max(again).alias("_again")))
+    return (per_buyer.groupBy("year_num", "month_num")
+            .agg(F.count(F.lit(1)).alias("buyers"), F.sum("_again").cast("bigint").alias("repeat_buyers")))

@@ -69,6 +69,7 @@ ORACLE_FILES = {
     "setup_warehouse": ("martforge.plans.sql", "warehouse_setup.sql"),
     "d_calendar_range": ("martforge.operators.sql", "order_span_calendar.sql"),
     "customer_city_moves": ("martforge.operators.sql", "customer_city_moves.sql"),
+    "repeat_buyers_by_month": ("martforge.operators.sql", "repeat_buyers_by_month.sql"),
 }
 
 

@@ -67,6 +67,7 @@ JOBS = {
     "setup_warehouse": jobs.warehouse_setup,
     "d_calendar_range": jobs.order_span_calendar,
     "customer_city_moves": jobs.customers_moving_between_cities,
+    "repeat_buyers_by_month": jobs.monthly_repeat_buyers,
 }
 
 

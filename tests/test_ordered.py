@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from martforge.operators.analytics import customer_city_moves
+from martforge.operators.analytics import customer_city_moves, repeat_buyers_by_month
 from martforge.operators.ordered import max_before, next_in_order, previous_in_order
 from martforge.operators.prices import price_validity_intervals
 from martforge.operators.quality import late_order_lines
@@ -119,3 +119,33 @@ def test_city_moves_of_a_hot_customer(spark):
             expected.append((c, t, t.date(), last[c], city))
         last[c] = city
     assert got == sorted(expected) and expected
+
+
+def test_repeat_buyers_with_a_hot_customer(spark):
+    rng = random.Random(23)
+    rows = []
+    for n in range(1, 500):
+        # Customer 9 holds most lines; some lines miss a customer or time, and some are repeated.
+        customer = 9 if n % 3 else rng.choice([1, 2, 3, None])
+        line = (n, customer, _ts(rng.randrange(120), rng.randrange(1440)) if n % 31 else None)
+        rows += [line] * (2 if n % 13 == 0 else 1)
+    df = spark.createDataFrame(rows, "id long, customer_id long, date_time timestamp_ntz")
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    try:
+        got = sorted(tuple(r) for r in repeat_buyers_by_month(df).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    days = {}
+    for _, c, t in rows:
+        if c is not None and t is not None:
+            days.setdefault(c, set()).add(t.date())
+    months = {}
+    for c, ds in days.items():
+        ordered = sorted(ds)
+        for i, d in enumerate(ordered):
+            again = i + 1 < len(ordered) and (ordered[i + 1] - d).days <= 30
+            key = (d.year, d.month)
+            months.setdefault(key, {})
+            months[key][c] = months[key].get(c, False) or again
+    expected = sorted((y, m, len(b), sum(b.values())) for (y, m), b in months.items())
+    assert got == expected and any(r[3] for r in expected)
