@@ -149,3 +149,20 @@ def test_repeat_buyers_with_a_hot_customer(spark):
             months[key][c] = months[key].get(c, False) or again
     expected = sorted((y, m, len(b), sum(b.values())) for (y, m), b in months.items())
     assert got == expected and any(r[3] for r in expected)
+
+
+def test_highest_city_per_line_with_a_hot_customer(spark):
+    from martforge.operators.dimensions import correlated_max
+
+    rng = random.Random(29)
+    # Customer 4 holds most lines; cities and customers are sometimes missing.
+    rows = [(n, 4 if n % 4 else rng.choice([5, 6, None]), rng.choice([1, 2, 7, None])) for n in range(1, 300)]
+    df = spark.createDataFrame(rows, "id long, customer_id long, city_id int")
+    got = sorted(tuple(r) for r in correlated_max(df, "customer_id", "city_id", "max_city_id",
+                                                  ["id", "customer_id", "city_id"]).collect())
+    best = {}
+    for _, c, city in rows:
+        if c is not None and city is not None:
+            best[c] = max(best.get(c, city), city)
+    expected = sorted((i, c, city, best.get(c) if c is not None else None) for i, c, city in rows)
+    assert got == expected
