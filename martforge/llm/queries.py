@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import jaccard_join, phrase_index
+from martforge.llm import jaccard_join, packing, phrase_index, token_files
+from martforge.session import fresh_folder
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -22,3 +23,15 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents joined by shared five-word runs."""
     return jaccard_join.similar_documents(_table(spark, source_dir, "documents"))
+
+
+def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token ids of every document, written as Huffman-coded files and read back."""
+    path = fresh_folder(spark, "token-files")
+    token_files.write_token_files(_table(spark, source_dir, "documents"), path)
+    return token_files.token_digests(token_files.read_token_files(spark, path))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 2,048 tokens."""
+    return packing.pack_sequences(packing.cut_documents(_table(spark, source_dir, "documents")))

@@ -18,16 +18,19 @@ PIECE_BYTES = 8 << 20
 
 
 def pieces(batch: pa.RecordBatch, column: str = "text", limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with at most ``limit`` bytes of text each, or a single row."""
+    """Parts of a batch with at most ``limit`` bytes of text each, or a single row.
+
+    They are copies: some string functions of Arrow misread a slice that starts inside a buffer.
+    """
     start, size = 0, 0
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
     for row, length in enumerate(lengths):
         if size and size + length > limit:
-            yield batch.slice(start, row - start)
+            yield batch.take(pa.array(range(start, row), pa.int64()))
             start, size = row, 0
         size += length
     if start < batch.num_rows:
-        yield batch.slice(start)
+        yield batch.take(pa.array(range(start, batch.num_rows), pa.int64()))
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
