@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import jaccard_join, packing, phrase_index, token_files
+from martforge.llm import jaccard_join, packing, phrase_index, token_counts, token_files
 from martforge.session import fresh_folder
 
 
@@ -35,3 +35,8 @@ def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 tokens."""
     return packing.pack_sequences(packing.cut_documents(_table(spark, source_dir, "documents")))
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size and number of tokens of every document."""
+    return token_counts.count_tokens(_table(spark, source_dir, "documents"))
