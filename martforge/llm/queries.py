@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import jaccard_join, packing, phrase_index, token_counts, token_files
+from martforge.llm import jaccard_join, packing, phrase_index, token_counts, token_files, toxicity
 from martforge.session import fresh_folder
 
 
@@ -40,3 +40,17 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Size and number of tokens of every document."""
     return token_counts.count_tokens(_table(spark, source_dir, "documents"))
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """Documents that no classifier learns from: a fifth, chosen by a checksum of the id."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learnt from the labels that aren't held out."""
+    docs = _table(spark, source_dir, "documents")
+    labels = _table(spark, source_dir, "labels").where(~is_held_out(F.col("doc_id")))
+    model = toxicity.train(toxicity.labelled_texts(docs, labels))
+    return toxicity.score(docs, model).select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
+                                              (F.col("score") >= 0.5).cast("int").alias("predicted"))

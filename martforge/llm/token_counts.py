@@ -71,7 +71,7 @@ class PairMerger:
                         heappush(heap, (r, previous, end))
         if not part.isascii() or not part.isprintable():
             # A character outside the vocabulary becomes one token for each of its bytes.
-            tokens += sum(len(x.encode()) - 1 for x in part if x not in rank)
+            tokens += sum(len(x.encode()) - 1 for x in part if x not in self.rank)
         return tokens
 
     def count_texts(self, texts: pa.Array) -> np.ndarray:
