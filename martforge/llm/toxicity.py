@@ -24,6 +24,8 @@ from martforge.operators.joins import lookup_join, materialize
 #: Words, most telling first, that each class gives to the training.
 TRAINING_WORDS = 1_500
 LANDMARKS = 200
+#: Share of the toxic texts that a telling word stands in at least; rarer ones mostly come from one text's copies.
+LEAST_SHARE = 0.05
 #: Labelled texts whose word scores set the final probability.
 CALIBRATION_TEXTS = 20_000
 
@@ -143,7 +145,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
     rate, base = F.col("toxic") / n_toxic, F.col("clean") / n_clean
     both = (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
     telling = counts.withColumn("z", (rate - base) / F.sqrt(F.greatest(both * (1 - both), F.lit(1e-9)) * (1 / n_toxic + 1 / n_clean)))
-    best = telling.where((F.col("z") > 5) & (rate > 10 * base)).orderBy(F.desc("z"), "word").limit(TRAINING_WORDS).collect()
+    best = telling.where((F.col("z") > 5) & (rate > 10 * base) & (rate >= LEAST_SHARE)).orderBy(F.desc("z"), "word").limit(TRAINING_WORDS).collect()
     usual = telling.where("z < 2").orderBy(F.desc("clean"), "word").limit(TRAINING_WORDS).collect()
     rare = telling.where("z < 2 and toxic = 0").orderBy(F.xxhash64("word"), "word").limit(TRAINING_WORDS).collect()
     if not best:
