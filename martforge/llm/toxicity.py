@@ -10,6 +10,7 @@ scored in time proportional to its length.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,14 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.tables import map_texts
+from martforge.llm.tables import map_batches, map_texts
 from martforge.operators.joins import lookup_join, materialize
 
 #: Words, most telling first, that each class gives to the training.
 TRAINING_WORDS = 1_500
 LANDMARKS = 200
-#: Share of the toxic texts that a telling word stands in at least; rarer ones mostly come from one text's copies.
-LEAST_SHARE = 0.05
 #: Labelled texts whose word scores set the final probability.
 CALIBRATION_TEXTS = 20_000
 
@@ -112,6 +111,32 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _word_machine(toxic: list[str], weights: list[float], clean: list[str]) -> ToxicityModel:
+    """Train the machine on words and fold it into weights of letter triples."""
+    features = _features([*toxic, *clean])
+    labels = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
+    chosen = np.unique(np.concatenate([np.arange(min(len(toxic), LANDMARKS // 2)),
+                                       np.linspace(len(toxic), len(labels) - 1, LANDMARKS // 2).astype(int)]))
+    landmarks = features[chosen]
+    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
+    keep = values > 1e-4
+    root = vectors[:, keep] / np.sqrt(values[keep])
+    mapped = np.column_stack([(features @ landmarks.T) @ root, np.ones(len(labels))])
+    machine = _train_machine(mapped, labels, np.concatenate([weights, np.ones(len(clean))]))
+    return ToxicityModel((root @ machine[:-1]) @ landmarks, float(machine[-1]), np.zeros(3))
+
+
+def _scored_words(words: DataFrame, model: ToxicityModel) -> DataFrame:
+    shared = words.sparkSession.sparkContext.broadcast(model)
+
+    def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.take(pa.array(range(batch.num_rows), pa.int64()))
+            yield pa.record_batch([batch.column("word"), pa.array(shared.value.word_scores(batch.column("word")))], ["word", "score"])
+
+    return map_batches(words, score_words, "word string, score double")
+
+
 def train(labelled: DataFrame) -> ToxicityModel:
     """Learn from rows (``text``, ``toxic``); 0 and 1 are labels, rows with null in either column are left out.
 
@@ -145,25 +170,19 @@ def train(labelled: DataFrame) -> ToxicityModel:
     rate, base = F.col("toxic") / n_toxic, F.col("clean") / n_clean
     both = (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
     telling = counts.withColumn("z", (rate - base) / F.sqrt(F.greatest(both * (1 - both), F.lit(1e-9)) * (1 / n_toxic + 1 / n_clean)))
-    best = telling.where((F.col("z") > 5) & (rate > 10 * base) & (rate >= LEAST_SHARE)).orderBy(F.desc("z"), "word").limit(TRAINING_WORDS).collect()
+    best = telling.where((F.col("z") > 5) & (rate > 10 * base)).orderBy(F.desc("z"), "word").limit(TRAINING_WORDS).collect()
     usual = telling.where("z < 2").orderBy(F.desc("clean"), "word").limit(TRAINING_WORDS).collect()
     rare = telling.where("z < 2 and toxic = 0").orderBy(F.xxhash64("word"), "word").limit(TRAINING_WORDS).collect()
     if not best:
         return flat
-    words = [row["word"] for row in [*best, *usual, *rare]]
-    y = np.repeat([1.0, -1.0], [len(best), len(usual) + len(rare)])
     # A word counts as much as the toxic texts that it explains.
-    cost = np.concatenate([[10 * row["toxic"] / best[0]["toxic"] for row in best], np.ones(len(usual) + len(rare))])
-    features = _features(words)
-    chosen = np.unique(np.concatenate([np.arange(min(len(best), LANDMARKS // 2)),
-                                       np.linspace(len(best), len(words) - 1, LANDMARKS // 2).astype(int)]))
-    landmarks = features[chosen]
-    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
-    keep = values > 1e-4
-    root = vectors[:, keep] / np.sqrt(values[keep])
-    mapped = np.column_stack([(features @ landmarks.T) @ root, np.ones(len(words))])
-    machine = _train_machine(mapped, y, cost)
-    model = ToxicityModel((root @ machine[:-1]) @ landmarks, float(machine[-1]), np.zeros(3))
+    weights = [10 * row["toxic"] / best[0]["toxic"] for row in best]
+    telling_words, other_words = [row["word"] for row in best], [row["word"] for row in [*usual, *rare]]
+    model = _word_machine(telling_words, weights, other_words)
+    # Words of clean texts that look most like toxic ones show the machine where to draw the line.
+    mistaken = (_scored_words(telling.where("z < 2").select("word"), model).where("score > -0.5")
+                .orderBy(F.desc("score"), "word").limit(TRAINING_WORDS).collect())
+    model = _word_machine(telling_words, weights, [*other_words, *(row["word"] for row in mistaken)])
 
     sample = labelled.orderBy(F.xxhash64("text")).limit(CALIBRATION_TEXTS) if n_toxic + n_clean > CALIBRATION_TEXTS else labelled
     signals = _signals(sample, model).collect()
