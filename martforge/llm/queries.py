@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import jaccard_join, packing, phrase_index, token_counts, token_files, toxicity
+from martforge.llm import jaccard_join, line_templates, packing, phrase_index, pseudonyms, secret_scan, token_counts, token_files, toxicity
 from martforge.session import fresh_folder
 
 
@@ -54,3 +54,29 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     model = toxicity.train(toxicity.labelled_texts(docs, labels))
     return toxicity.score(docs, model).select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
                                               (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets of every document: how many of each kind, and all their places."""
+    found = secret_scan.scan_secrets(_table(spark, source_dir, "documents"))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return found.select("doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+                        F.sha2(places(of("assign", "access", "hex")), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"),
+                        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def documents_without_recurring_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document, without the lines that recur across documents."""
+    return line_templates.drop_recurring_lines(_table(spark, source_dir, "documents"))
+
+
+def pseudonymous_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its personal values replaced by pseudonyms of the same format."""
+    key = spark.conf.get("martforge.pseudonym.key", "martforge")
+    return pseudonyms.pseudonymize(_table(spark, source_dir, "documents"), key)
