@@ -53,7 +53,7 @@ def _triples(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
 
 def _features(words: list[str]) -> np.ndarray:
-    """Each word's triples as a dense, normed row; for the bounded training words only."""
+    """Each word's triples as a dense, normed row."""
     rows, codes, weights, norms = _triples(pa.array(words, pa.large_string()))
     out = np.zeros((len(words), 27 ** 3), np.float32)
     np.add.at(out, (rows, codes), weights)
@@ -113,15 +113,17 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def _word_machine(toxic: list[str], weights: list[float], clean: list[str]) -> ToxicityModel:
     """Train the machine on words and fold it into weights of letter triples."""
-    features = _features([*toxic, *clean])
+    words = [*toxic, *clean]
     labels = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
     chosen = np.unique(np.concatenate([np.arange(min(len(toxic), LANDMARKS // 2)),
                                        np.linspace(len(toxic), len(labels) - 1, LANDMARKS // 2).astype(int)]))
-    landmarks = features[chosen]
+    landmarks = _features([words[i] for i in chosen])
+    # A few hundred words at a time, as their rows are wide.
+    kernel = np.concatenate([_features(words[i:i + 256]) @ landmarks.T for i in range(0, len(words), 256)])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     keep = values > 1e-4
     root = vectors[:, keep] / np.sqrt(values[keep])
-    mapped = np.column_stack([(features @ landmarks.T) @ root, np.ones(len(labels))])
+    mapped = np.column_stack([kernel @ root, np.ones(len(labels))])
     machine = _train_machine(mapped, labels, np.concatenate([weights, np.ones(len(clean))]))
     return ToxicityModel((root @ machine[:-1]) @ landmarks, float(machine[-1]), np.zeros(3))
 
