@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martforge.operators.joins import lookup_join, materialize
 
 #: Bytes of text that a Python task works on at once; a longer text is a piece of its own.
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 4 << 20
 
 
 def pieces(batch: pa.RecordBatch, column: str = "text", limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -40,7 +40,12 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     paths = environment.get("PYTHONPATH", "").split(os.pathsep)
     if root not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*filter(None, paths), root])
-    return df.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()  # a worker stays for the next task
+
+    return df.mapInArrow(run, schema)
 
 
 def map_texts(docs: DataFrame, columns: list[str], function: Callable[[pa.RecordBatch], pa.RecordBatch],
