@@ -140,7 +140,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     profiles = materialize(_profiles(docs, width, percent))
     classes = profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    members = materialize(lookup_join(profiles, materialize(classes.select("doc_id").distinct()), "doc_id"))
+    # Not stored a second time: reading the profiles again costs less than a copy of all prefixes.
+    members = lookup_join(profiles, materialize(classes.select("doc_id").distinct()), "doc_id")
 
     minima = members.select("doc_id", "common", F.posexplode("minima").alias("slot", "minimum"))
     hubs = (minima.groupBy("slot", "minimum").agg(F.max_by("doc_id", F.struct("common", "doc_id")).alias("b"),
@@ -150,7 +151,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     near = materialize(_linked(stars, members, docs, width, percent))
     groups = linked_groups(near)
 
-    entries = (members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    entries = (lookup_join(members, groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                .select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"), F.col("n_shingles").alias("n"),
                        F.explode(F.arrays_zip("prefix", "places")).alias("entry"))
                .select(F.col("entry.prefix").alias("ngram"), "doc_id", "group_id", "n",
