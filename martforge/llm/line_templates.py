@@ -64,7 +64,9 @@ def recurring_lines(docs: DataFrame, least_documents: int = 3, least_words: int
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     words = F.split(F.trim(F.regexp_replace("line", r"\s+", " ")), " ")
     masked = F.transform(words, lambda w: F.when(w.rlike("[0-9]"), VARIABLE).otherwise(w))
-    lines = (lines.select("doc_id", "line_no", masked.alias("words")).where(F.size("words") >= least_words)
+    # A line of little but numbers has no template; it keeps its words, so that only exact repeats meet.
+    constant = F.size(F.filter(words, lambda w: ~w.rlike("[0-9]")))
+    lines = (lines.select("doc_id", "line_no", F.when(2 * constant >= F.size(words), masked).otherwise(words).alias("words")).where(F.size("words") >= least_words)
              .select("doc_id", "line_no", F.array_join("words", " ").alias("shape"),
                      F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH)).alias("leaf")))
     shared = materialize(lines.groupBy("leaf").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
