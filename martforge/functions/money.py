@@ -30,11 +30,16 @@ def price_from_state(ratio_sum: Column, ratio_n: Column) -> Column:
     return F.round(F.round(F.try_divide(ratio_sum, ratio_n), 18), 2).cast(MONEY)
 
 
+def price_ratio(payment: Column | str, quantity: Column | str) -> Column:
+    """Unit price of a line with 20 decimal places, which leaves a sum of them room for 18 whole digits."""
+    return F.round(safe_ratio(payment, quantity), 20).cast("decimal(38,20)")
+
+
 def mean_price(ratio: Column) -> Column:
     """Aggregate: the mean of per-row unit prices rounded half away from zero to cents.
 
-    The mean is first rounded to 18 places and then to 2. The ratios carry 23
-    decimal places, so their mean can sit a hair below an exact half cent; the
-    first rounding restores the exact tie before the cent rounding.
+    Sum and count are kept apart, as ``avg`` would leave only 11 whole digits for the mean. The mean is
+    first rounded to 18 places and then to 2: it can sit a hair below an exact half cent, and the first
+    rounding restores the tie before the cent rounding.
     """
-    return F.round(F.round(F.avg(ratio), 18), 2).cast(MONEY)
+    return price_from_state(F.sum(ratio), F.count(ratio))

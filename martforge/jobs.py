@@ -419,7 +419,7 @@ def resumed_daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """A daily run stopped twice (mid-load, then between the refreshes) and started again each time."""
     wh = new_warehouse(spark, source_dir)
     lines = _tables(spark, source_dir).report_lines()
-    for stop_at in ("append:user_order_log", "dimensions"):
+    for stop_at in ("append:user_order_log", "written"):
         def stop(step: str, stop_at=stop_at) -> None:
             if step == stop_at:
                 raise refresh.RunInterrupted(step)

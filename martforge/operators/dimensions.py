@@ -7,7 +7,7 @@ rows. Dimension ids are therefore not unique.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.operators.joins import lookup_join, materialize
@@ -44,17 +44,14 @@ def correlated_max(df: DataFrame, key: str, value: str, out: str, keep: list[str
 def d_customer(order_log: DataFrame) -> DataFrame:
     """Distinct (customer_id, first_name, last_name) with the customer's highest city id.
 
-    One aggregate per name spelling keeps the highest city of that spelling;
-    a window over the customer then takes the highest of its spellings. The
-    window sees one row per spelling, never the log, so a customer holding a
-    third of all orders is still a handful of rows. A NULL customer gets no city.
+    One aggregate per name spelling keeps the highest city of that spelling, and a
+    second one takes the highest of a customer's spellings, which is joined back. Rows
+    without a customer get no city and take no part in it, so however many names they
+    carry, they never meet in one task.
     """
-    spellings = (order_log.groupBy("customer_id", "first_name", "last_name")
-                 .agg(F.max("city_id").alias("_city")))
-    per_customer = Window.partitionBy("customer_id")
-    return spellings.select(
-        "customer_id", "first_name", "last_name",
-        F.when(F.col("customer_id").isNotNull(), F.max("_city").over(per_customer)).alias("city_id"))
+    spellings = materialize(order_log.groupBy("customer_id", "first_name", "last_name")
+                            .agg(F.max("city_id").alias("_city")))
+    return correlated_max(spellings, "customer_id", "_city", "city_id", ["customer_id", "first_name", "last_name"])
 
 
 def d_item(order_log: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions import dates
-from martforge.functions.money import mean_price, safe_ratio
+from martforge.functions.money import mean_price, price_ratio, safe_ratio
 from martforge.operators.calendar import d_calendar_observed
 from martforge.operators.joins import lookup_join, materialize
 from martforge.schemas import MONEY_SUM
@@ -52,7 +52,7 @@ def group_sum(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def unit_price(df: DataFrame) -> DataFrame:
     """Adds ``_ratio`` = payment_amount / quantity, NULL for a NULL side or a zero quantity."""
-    return df.withColumn("_ratio", safe_ratio("payment_amount", "quantity"))
+    return df.withColumn("_ratio", price_ratio("payment_amount", "quantity"))
 
 
 def group_avg_ratio(order_log: DataFrame, key: str = "item_id") -> DataFrame:

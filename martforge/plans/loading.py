@@ -125,14 +125,15 @@ def _per_table(reports: DataFrame) -> DataFrame:
 def append_by_name(warehouse: Warehouse, report_lines: DataFrame, table: str) -> None:
     """Append every ``{table}.csv`` file's lines to the stage table, binding columns by header name.
 
-    A column the file lacks is NULL; the file's id is replaced by a new one. A
+    A column the file lacks is NULL; the file's id is replaced by a new one, and a column without a
+    name is a row index that is left out. A
     header naming a column the table lacks fails the load before anything is written.
     """
     parsed = ParsedReports(report_lines.where(F.col("file_name") == f"{table}.csv"))
     known = list(COLUMN_KINDS[table])
     unknown = (parsed.headers
                .select("report_id", F.explode("header").alias("column_name"))
-               .where(~F.col("column_name").isin(known)).limit(1).collect())
+               .where((F.col("column_name") != "") & ~F.col("column_name").isin(known)).limit(1).collect())
     if unknown:
         raise LoadError(f"{table}.csv of report {unknown[0][0]} names unknown column {unknown[0][1]!r}")
     rows = parsed.typed(table).withColumnRenamed("line_no", LINE_COLUMN)

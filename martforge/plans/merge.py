@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions import dates
-from martforge.functions.money import price_from_state, safe_ratio
+from martforge.functions.money import price_from_state, price_ratio
 from martforge.operators.joins import materialize
 from martforge.plans.warehouse import Warehouse
 from martforge.schemas import MONEY_SUM
@@ -30,7 +30,7 @@ FACT_COLUMNS = ["date_id", "item_id", "customer_id", "price", "quantity", "payme
 def daily_sales_state(order_lines: DataFrame) -> DataFrame:
     """Additive per-group state of dated order lines, keyed by YYYYMMDD day."""
     lines = order_lines.where(F.col("date_time").isNotNull())
-    return (lines.withColumn("_ratio", safe_ratio("payment_amount", "quantity"))
+    return (lines.withColumn("_ratio", price_ratio("payment_amount", "quantity"))
             .groupBy(dates.date_key(dates.day_of("date_time")).alias("date_id"), "item_id", "customer_id")
             .agg(F.sum("_ratio").alias("_ratio_sum"), F.count("_ratio").alias("_ratio_n"),
                  F.sum("quantity").alias("quantity"),

@@ -64,7 +64,7 @@ def refresh_facts(warehouse: Warehouse) -> DataFrame:
 
 def report_to_mart(warehouse: Warehouse, report_lines: DataFrame,
                    on_step: Callable[[str], None] | None = None) -> DataFrame:
-    """The daily run: load the delivered reports, then rebuild dimensions, then facts.
+    """The daily run: load the delivered reports, then rebuild and publish the mart's five tables together.
 
     Rejected reports are skipped (their status says so) and the run goes on.
     The run can be started again after any failure: reports the manifest
@@ -76,10 +76,17 @@ def report_to_mart(warehouse: Warehouse, report_lines: DataFrame,
     status = materialize(load_report(warehouse, report_lines, skip_loaded=True,
                                      after_append=lambda table: step(f"append:{table}")))
     step("load")
-    refresh_dimensions(warehouse)
-    step("dimensions")
-    refresh_facts(warehouse)
-    step("facts")
+    log = warehouse.stage("user_order_log")
+    cal = materialize(calendar.d_calendar_observed(log))
+    # A new calendar may renumber days, so facts and dimensions become visible together.
+    warehouse.publish({
+        ("mart", "f_activity"): facts.f_activity(warehouse.stage("user_activity_log"), cal, stored=True),
+        ("mart", "f_daily_sales"): facts.f_daily_sales(log, cal, stored=True),
+        ("mart", "d_calendar"): cal,
+        ("mart", "d_customer"): dimensions.d_customer(log),
+        ("mart", "d_item"): dimensions.d_item(log),
+    }, before_publishing=lambda: step("written"))
+    step("published")
     return status
 
 

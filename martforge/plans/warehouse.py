@@ -30,6 +30,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,12 +108,14 @@ class Warehouse:
             f"TBLPROPERTIES ('{PHYSICAL_PROPERTY}' = '{physical}') "
             f"AS SELECT {cols} FROM {self.qualified(layer, physical)}")
 
-    def publish(self, tables: dict[tuple[str, str], DataFrame]) -> dict[tuple[str, str], str]:
+    def publish(self, tables: dict[tuple[str, str], DataFrame],
+                before_publishing: Callable[[], None] = lambda: None) -> dict[tuple[str, str], str]:
         """Replace several tables together: write every new version, then repoint every view.
 
         If any write fails, no view has moved and all previous tables stay readable.
         """
         written = {key: self._write_version(key[0], key[1], df) for key, df in tables.items()}
+        before_publishing()
         for (layer, name), (physical, columns) in written.items():
             self._point_view(layer, name, physical, columns)
         return {key: physical for key, (physical, _) in written.items()}

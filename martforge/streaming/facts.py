@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from martforge.functions import dates
-from martforge.functions.money import safe_ratio
+from martforge.functions.money import price_ratio
 from martforge.operators.facts import stored_calendar
 from martforge.operators.joins import lookup_join
 from martforge.plans.merge import DailySalesStore, daily_sales_state
@@ -59,7 +59,7 @@ def daily_sales_stream(store: DailySalesStore, order_stream: DataFrame, checkpoi
     emits the groups a micro-batch changed and they replace their stored rows.
     """
     state = (order_stream.where(F.col("date_time").isNotNull())
-             .withColumn("_ratio", safe_ratio("payment_amount", "quantity"))
+             .withColumn("_ratio", price_ratio("payment_amount", "quantity"))
              .groupBy(dates.date_key(dates.day_of("date_time")).alias("date_id"), "item_id", "customer_id")
              .agg(F.sum("_ratio").alias("_ratio_sum"), F.count("_ratio").alias("_ratio_n"),
                   F.sum("quantity").alias("quantity"),

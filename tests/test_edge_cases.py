@@ -96,6 +96,17 @@ date_time,item_id,customer_id,quantity,payment_amount
     assert facts.f_daily_sales(df).first().price == Decimal("6267.51")
 
 
+def test_price_of_the_largest_payment(spark):
+    text = """
+date_time,item_id,customer_id,quantity,payment_amount
+2021-01-01 10:00:00,1,1,1,999999999999.99
+2021-01-01 11:00:00,1,1,1,999999999999.99
+"""
+    df = hand.table(spark, text, schemas.USER_ORDER_LOG)
+    assert facts.f_daily_sales(df).first().price == Decimal("999999999999.99")
+    assert facts.group_avg_ratio(df).first().avg_price == Decimal("999999999999.99")
+
+
 def test_calendar_range_2020_2021_has_732_days():
     cal = calendar.d_calendar_range("2020-01-01", "2022-01-01")
     rows = cal.collect()

@@ -193,3 +193,32 @@ def test_largest_stored_id_comes_from_marks_and_heals_unmarked_loads(spark, sf00
     assert wh._marked_loads("user_activity_log") == {"initial", "extra"}
     # A table without ids keeps no marks.
     assert wh._marked_loads("customer_research") == set()
+
+
+def test_append_by_name_leaves_out_an_index_column(spark, sf001):
+    wh = _warehouse(spark, sf001)
+    before = wh.stage("user_activity_log").count()
+    lines = [(0, ",id,date_time,action_id,customer_id,quantity"), (1, "0,5,2021-05-01 10:00:00,2,77,3.0")]
+    report = spark.createDataFrame([("r1", "user_activity_log.csv", n, line) for n, line in lines],
+                                   "report_id string, file_name string, line_no int, line string")
+    loading.append_by_name(wh, report, "user_activity_log")
+    added = wh.stage("user_activity_log").orderBy(F.desc("id")).first()
+    assert wh.stage("user_activity_log").count() == before + 1
+    assert (added.action_id, added.customer_id, added.quantity, added.uniq_id) == (2, 77, 3, None)
+
+
+def test_run_stopped_before_publishing_leaves_the_old_mart(spark, sf001):
+    wh = _warehouse(spark, sf001)
+    lines = SourceTables(spark, sf001).report_lines()
+    refresh.refresh_dimensions(wh)
+    refresh.refresh_facts(wh)
+    names = [*refresh.DIMENSIONS, *refresh.FACTS]
+    before = {name: wh.physical_of("mart", name) for name in names}
+
+    def stop(step):
+        if step == "written":
+            raise refresh.RunInterrupted(step)
+
+    with pytest.raises(refresh.RunInterrupted):
+        refresh.report_to_mart(wh, lines, on_step=stop)
+    assert {name: wh.physical_of("mart", name) for name in names} == before
