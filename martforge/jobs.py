@@ -30,14 +30,14 @@ def _tables(spark: SparkSession, source_dir: str) -> SourceTables:
     return SourceTables(spark, source_dir)
 
 
-def new_warehouse(spark: SparkSession, source_dir: str | None = None) -> Warehouse:
+def new_warehouse(spark: SparkSession, source_dir: str | None = None, *tables: str) -> Warehouse:
     """An isolated warehouse under the shared checkpoint folder.
 
-    With ``source_dir`` the stage tables are created and filled from it;
-    without, layers are created as tables are first written.
+    With ``source_dir`` the stage tables are created, and the named ones (all,
+    if none is named) are filled from it; without, layers are created as tables are first written.
     """
     wh = Warehouse(spark, fresh_folder(spark, "warehouse"), prefix=f"w{uuid.uuid4().hex[:10]}_")
-    return loading.setup_warehouse(wh, _tables(spark, source_dir)) if source_dir else wh
+    return loading.setup_warehouse(wh, _tables(spark, source_dir), tables or loading.STAGE_NAMES) if source_dir else wh
 
 
 # --- calendar -------------------------------------------------------------
@@ -273,7 +273,10 @@ def delivered_extract_layouts(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def delivered_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    return validation.load_rejects(_tables(spark, source_dir).report_lines())
+    """Lines that fail a check, with the reason; they are written to quarantine.report_lines."""
+    wh = new_warehouse(spark)
+    wh.replace("quarantine", "report_lines", validation.load_rejects(_tables(spark, source_dir).report_lines()))
+    return wh.read("quarantine", "report_lines")
 
 
 CONFORMED_ORDER_COLUMNS = ["report_id", "line_no", "uniq_id", "date_time", "city_id", "city_name",
@@ -311,7 +314,7 @@ def renamed_activity_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _prod(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return replicate.prod_snapshot(new_warehouse(spark, source_dir), name)
+    return replicate.prod_snapshot(new_warehouse(spark, source_dir, name), name)
 
 
 def prod_research_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -335,7 +338,7 @@ def prod_replication(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def replaced_city_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace stage.d_city with the order log's city pairs, twice; no rows double."""
-    wh = new_warehouse(spark, source_dir)
+    wh = new_warehouse(spark, source_dir, "user_order_log")
     for _ in range(2):
         wh.replace("stage", "d_city", dimensions.d_city(wh.stage("user_order_log")))
     return wh.read("stage", "d_city")
@@ -343,7 +346,7 @@ def replaced_city_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def research_snapshot_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create prod.customer_research from all stage rows, then ask again from a narrower query."""
-    wh = new_warehouse(spark, source_dir)
+    wh = new_warehouse(spark, source_dir, "customer_research")
     research = wh.stage("customer_research")
     wh.create_if_absent("prod", "customer_research", research)
     wh.create_if_absent("prod", "customer_research", research.where(F.col("geo_id").isNull()))
@@ -352,7 +355,7 @@ def research_snapshot_if_absent(spark: SparkSession, source_dir: str) -> DataFra
 
 def truncated_activity_copy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store a copy of the stage activity log, truncate it, and describe what is left."""
-    wh = new_warehouse(spark, source_dir)
+    wh = new_warehouse(spark, source_dir, "user_activity_log")
     wh.replace("stage", "user_activity_log_copy", wh.stage("user_activity_log"))
     wh.truncate("stage", "user_activity_log_copy")
     table = wh.read("stage", "user_activity_log_copy")
@@ -363,7 +366,7 @@ def truncated_activity_copy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reappended_activity_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the stage activity log to itself with new ids above every stored id."""
-    wh = new_warehouse(spark, source_dir)
+    wh = new_warehouse(spark, source_dir, "user_activity_log")
     stored = wh.stage("user_activity_log")
     batch = stored.select(F.col("id").alias("old_id"), *[c for c in stored.columns if c != "id"])
     with_ids = materialize(assign_serial_ids(batch, wh.max_stored_id("user_activity_log"), id_col="id"))
@@ -372,13 +375,13 @@ def reappended_activity_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def appended_activity_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = new_warehouse(spark, source_dir)
+    wh = new_warehouse(spark, source_dir, "user_activity_log")
     loading.append_by_name(wh, _tables(spark, source_dir).report_lines(), "user_activity_log")
     return wh.stage("user_activity_log")
 
 
 def appended_research_by_position(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = new_warehouse(spark, source_dir)
+    wh = new_warehouse(spark, source_dir, "customer_research")
     loading.append_by_position(wh, _tables(spark, source_dir).report_lines(), "customer_research")
     return wh.stage("customer_research")
 
@@ -399,11 +402,11 @@ def reloaded_reports_row_counts(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def dimension_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.refresh_dimensions(new_warehouse(spark, source_dir))
+    return refresh.refresh_dimensions(new_warehouse(spark, source_dir, "user_order_log"))
 
 
 def fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = new_warehouse(spark, source_dir)
+    wh = new_warehouse(spark, source_dir, "user_order_log", "user_activity_log")
     refresh.refresh_dimensions(wh)
     return refresh.refresh_facts(wh)
 
@@ -432,7 +435,7 @@ def resumed_daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_catch_up(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.catch_up_monthly_runs(new_warehouse(spark, source_dir), "2020-01-01", "2021-12-01")
+    return refresh.catch_up_monthly_runs(new_warehouse(spark, source_dir, "user_order_log"), "2020-01-01", "2021-12-01")
 
 
 def items_with_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -441,7 +444,7 @@ def items_with_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def appended_city_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the order log's city pairs to a stored city table twice; appends keep duplicates."""
-    wh = new_warehouse(spark, source_dir)
+    wh = new_warehouse(spark, source_dir, "user_order_log")
     pairs = dimensions.d_city(wh.stage("user_order_log"))
     wh.recreate_empty("stage", "d_city", schemas.D_CITY)
     wh.insert("stage", "d_city", pairs)

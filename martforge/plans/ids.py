@@ -30,9 +30,3 @@ def assign_serial_ids(df: DataFrame, start_after: int, id_col: str = "id") -> Da
             .withColumn(id_col, (F.lit(start_after) + F.col("_offset")
                                  + (F.col("_mid") - F.col("_part") * _PARTITION_SHIFT) + 1).cast("bigint"))
             .drop("_mid", "_part", "_offset"))
-
-
-def current_max_id(df: DataFrame, id_col: str = "id") -> int:
-    """Largest stored id (0 for an empty table)."""
-    value = df.agg(F.max(id_col)).first()[0]
-    return int(value) if value is not None else 0

@@ -14,6 +14,7 @@ load did not finish and skips the finished ones.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -45,14 +46,18 @@ class LoadError(ValueError):
     """A delivery that cannot be loaded as asked; nothing was written."""
 
 
-def setup_warehouse(warehouse: Warehouse, source: SourceTables | None = None) -> Warehouse:
-    """Create the layers and the typed stage tables; optionally fill them from ``source``."""
+def setup_warehouse(warehouse: Warehouse, source: SourceTables | None = None,
+                    tables: Sequence[str] = STAGE_NAMES) -> Warehouse:
+    """Create the layers and the typed stage tables, or open those stored under the warehouse's root.
+
+    With ``source``, the named stage tables are filled from it once.
+    """
     warehouse.create_layers()
     for name, schema in schemas.STAGE_TABLES.items():
         warehouse.create_stage_table(name, schema)
     warehouse.create_stage_table(MANIFEST, MANIFEST_SCHEMA)
     if source is not None:
-        for name in STAGE_NAMES:
+        for name in tables:
             if INITIAL_LOAD not in warehouse.stage_loads(name):
                 warehouse.append_stage(name, source.stage(name), INITIAL_LOAD)
     return warehouse
@@ -73,6 +78,8 @@ def _append_with_ids(warehouse: Warehouse, table: str, rows: DataFrame, replace:
     target = warehouse.stage(table)
     if "id" in target.columns:
         rows = assign_serial_ids(rows, warehouse.max_stored_id(table))
+    else:
+        rows = materialize(rows)
     warehouse.append_stage_loads(table, rows, "report_id", replace_loads=replace)
     return rows
 
@@ -81,14 +88,18 @@ def load_report(warehouse: Warehouse, report_lines: DataFrame, replace: bool = F
                 skip_loaded: bool = False, after_append=None) -> DataFrame:
     """Load every delivered report; returns one row per report and stage table.
 
-    ``replace`` makes reloading a report replace its earlier rows instead of
-    doubling them. ``skip_loaded`` leaves reports the manifest lists as loaded
+    ``replace`` makes reloading a report replace its earlier rows in all stage
+    tables, also where the new report has no file, instead of doubling them. ``skip_loaded`` leaves reports the manifest lists as loaded
     alone (a resumed run). ``after_append(table)`` is called after each
     table's append, which lets a caller stop a run part way.
+
+    Lines that fail a check are stored with their reasons in
+    ``quarantine.report_lines``, and the manifest lists rejected reports too.
     """
     parsed = ParsedReports(report_lines)
     reports = materialize(parsed.lines.select("report_id").distinct())
-    rejected = materialize(parsed.rejects().select("report_id").distinct())
+    warehouse.replace("quarantine", "report_lines", parsed.rejects())
+    rejected = materialize(warehouse.read("quarantine", "report_lines").select("report_id").distinct())
     todo = lookup_join(reports, rejected, "report_id", "left_anti")
     if skip_loaded:
         todo = lookup_join(todo, materialize(loaded_reports(warehouse)), "report_id", "left_anti")
@@ -98,6 +109,8 @@ def load_report(warehouse: Warehouse, report_lines: DataFrame, replace: bool = F
         rows = (lookup_join(parsed.typed(table), todo, "report_id", "left_semi")
                 .withColumnRenamed("line_no", LINE_COLUMN))
         written = _append_with_ids(warehouse, table, rows, replace or skip_loaded)
+        if replace or skip_loaded:
+            _empty_missing(warehouse, table, todo, written)
         counts.append(written.groupBy("report_id").agg(F.count(F.lit(1)).alias("rows_appended"))
                       .withColumn("table_name", F.lit(table)))
         if after_append is not None:
@@ -107,7 +120,10 @@ def load_report(warehouse: Warehouse, report_lines: DataFrame, replace: bool = F
             .select("report_id", "table_name",
                     F.coalesce("rows_appended", F.lit(0)).cast("bigint").alias("rows_appended"),
                     F.lit("loaded").alias("status")))
-    warehouse.append_stage_loads(MANIFEST, done, "report_id", replace_loads=True)
+    # A report that was loaded before and is now rejected keeps its rows, and so its place in the manifest.
+    refused = lookup_join(rejected, materialize(loaded_reports(warehouse)), "report_id", "left_anti")
+    refused = _per_table(refused).withColumns({"rows_appended": F.lit(0).cast("bigint"), "status": F.lit("rejected")})
+    warehouse.append_stage_loads(MANIFEST, done.unionByName(refused), "report_id", replace_loads=True)
     status = (_per_table(reports).join(appended, ["report_id", "table_name"], "left")
               .join(rejected.withColumn("_rejected", F.lit(True)), "report_id", "left")
               .select("report_id", "table_name",
@@ -117,6 +133,13 @@ def load_report(warehouse: Warehouse, report_lines: DataFrame, replace: bool = F
     return status
 
 
+def _empty_missing(warehouse: Warehouse, table: str, reports: DataFrame, written: DataFrame) -> None:
+    """Remove rows that an earlier load of these reports left, where the new load has none (one id per report)."""
+    stored = warehouse.stage_loads(table) & {row[0] for row in reports.collect()}
+    if stored:
+        warehouse.empty_stage_loads(table, stored - {row[0] for row in written.select("report_id").distinct().collect()})
+
+
 def _per_table(reports: DataFrame) -> DataFrame:
     """One row per report and stage table name."""
     return reports.select("report_id", F.explode(F.array(*[F.lit(n) for n in STAGE_NAMES])).alias("table_name"))
@@ -137,7 +160,7 @@ def append_by_name(warehouse: Warehouse, report_lines: DataFrame, table: str) ->
     if unknown:
         raise LoadError(f"{table}.csv of report {unknown[0][0]} names unknown column {unknown[0][1]!r}")
     rows = parsed.typed(table).withColumnRenamed("line_no", LINE_COLUMN)
-    _append_with_ids(warehouse, table, materialize(rows), replace=False)
+    _append_with_ids(warehouse, table, rows, replace=False)
 
 
 def append_by_position(warehouse: Warehouse, report_lines: DataFrame, table: str = "customer_research") -> None:
@@ -160,4 +183,4 @@ def append_by_position(warehouse: Warehouse, report_lines: DataFrame, table: str
         "report_id", F.col("line_no").alias(LINE_COLUMN),
         *[typed_value(F.get(F.col("fields"), i), kinds[c], types[c]).cast(types[c]).alias(c)
           for i, c in enumerate(columns)])
-    _append_with_ids(warehouse, table, materialize(rows), replace=False)
+    _append_with_ids(warehouse, table, rows, replace=False)

@@ -55,6 +55,8 @@ class DailySalesStore:
         self.warehouse = warehouse
         self.name = name
         self.state_table = warehouse.qualified("mart", f"{name}_state")
+        if self.exists() and not warehouse.exists("mart", name):
+            self._create_view()  # the state was stored by an earlier process
 
     def exists(self) -> bool:
         return self.warehouse.exists("mart", f"{self.name}_state")
@@ -62,8 +64,14 @@ class DailySalesStore:
     def create(self, state: DataFrame) -> None:
         """Store an initial state (e.g. the fact over the lines loaded so far)."""
         self.warehouse.create_layer("mart")
-        (state.select(*KEYS[1:], *STATE, "date_id").write.format("parquet").partitionBy("date_id")
-         .saveAsTable(self.state_table))
+        table = f"{self.name}_state"
+        (state.select(*KEYS[1:], *STATE, "date_id").hint("rebalance", F.col("date_id"))
+         .write.format("parquet").partitionBy("date_id")
+         .option("path", self.warehouse.location("mart", table)).saveAsTable(self.state_table))
+        self.warehouse.note_publications({("mart", table): (table, [*KEYS, *STATE])})
+        self._create_view()
+
+    def _create_view(self) -> None:
         cols = ", ".join(FACT_COLUMNS)
         self.warehouse.spark.sql(
             f"CREATE OR REPLACE VIEW {self.warehouse.qualified('mart', self.name)} AS "
@@ -117,7 +125,7 @@ class DailySalesStore:
         try:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
             spark.sql(f"INSERT OVERWRITE TABLE {self.state_table} PARTITION (date_id) "
-                      f"SELECT * FROM `{view}`")
+                      f"SELECT /*+ REBALANCE(date_id) */ * FROM `{view}`")
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
             spark.catalog.dropTempView(view)

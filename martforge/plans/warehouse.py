@@ -18,12 +18,12 @@ replaced (dynamic partition overwrite) or recognised after a restart. A
 hidden ``_line`` column keeps the source line number of rows loaded from
 delivered files.
 
-The highest id of each load of a stage table is kept in ``stage.id_marks``,
-so finding the largest stored id reads one small row per load instead of
-scanning the table's id column. A write drops the marks of the loads it
-touches before it starts; the next time the largest id is needed, loads
-without a mark (new or rewritten ones, or one left by an interrupted write)
-are scanned, partition-pruned, and marked.
+All that the catalog knows can be found again from the root folder, so another
+process can open the same warehouse with :meth:`Warehouse.create_layers`: each
+publication is one row of ``_publications``, and stage tables lie at fixed
+places. ``_highest_ids`` works like a database sequence: before rows with ids
+are written, their highest id is noted there, so finding the next free id
+never scans a table and an interrupted write can't give an id twice.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ import uuid
 from collections.abc import Callable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,7 +43,8 @@ LAYERS = ("stage", "prod", "mart", "quarantine")
 LOAD_COLUMN = "_load"
 LINE_COLUMN = "_line"
 PHYSICAL_PROPERTY = "martforge.physical"
-ID_MARKS = "id_marks"
+PUBLICATIONS = "_publications"
+HIGHEST_IDS = "_highest_ids"
 ID_COLUMN = "id"
 
 
@@ -67,10 +68,52 @@ class Warehouse:
                        f"LOCATION '{self.root}/{layer}'")
 
     def create_layers(self) -> "Warehouse":
+        """Create all layers; tables that an earlier process published under the same root appear again."""
         for layer in LAYERS:
             self.create_layer(layer)
+        log = self._notes(PUBLICATIONS)
+        if log is not None:
+            latest = log.groupBy("layer", "name").agg(F.max_by(F.struct("physical", "columns"), "published_at").alias("last"))
+            for row in latest.collect():  # one row per table
+                if not self.exists(row["layer"], row["name"]):
+                    self._attach(row["layer"], row["last"]["physical"])
+                    if row["name"] != row["last"]["physical"]:
+                        self._point_view(row["layer"], row["name"], row["last"]["physical"], row["last"]["columns"])
         return self
 
+    def location(self, layer: str, name: str) -> str:
+        return f"{self.root}/{layer}/{name}"
+
+    def _attach(self, layer: str, physical: str) -> None:
+        """Enter a table that is stored under the root, but unknown to this process, into the catalog."""
+        if not self.exists(layer, physical):
+            self.spark.catalog.createTable(f"{self.database(layer)}.{physical}", self.location(layer, physical), "parquet")
+            if any(c.isPartition for c in self.spark.catalog.listColumns(f"{self.database(layer)}.{physical}")):
+                self.spark.sql(f"ALTER TABLE {self.qualified(layer, physical)} RECOVER PARTITIONS")
+
+    # --- notes kept beside the tables ----------------------------------------
+
+    def _is_stored(self, path: str) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
+    def _notes(self, name: str) -> DataFrame | None:
+        path = f"{self.root}/{name}"
+        return self.spark.read.parquet(path) if self._is_stored(f"{path}/_SUCCESS") else None
+
+    def _note(self, name: str, rows: list[Column]) -> None:
+        """Append rows (structs of literals) as one file, so all of them are seen or none."""
+        (self.spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
+         .write.mode("append").parquet(f"{self.root}/{name}"))
+
+    def note_publications(self, tables: dict[tuple[str, str], tuple[str, list[str]]]) -> None:
+        """Record which physical table and columns stand behind each (layer, name) from now on."""
+        now = time.time_ns()
+        self._note(PUBLICATIONS, [F.struct(
+            F.lit(now).alias("published_at"), F.lit(layer).alias("layer"), F.lit(name).alias("name"),
+            F.lit(physical).alias("physical"), F.array(*map(F.lit, columns)).alias("columns"))
+            for (layer, name), (physical, columns) in tables.items()])
+
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")
 
@@ -116,6 +159,7 @@ class Warehouse:
         """
         written = {key: self._write_version(key[0], key[1], df) for key, df in tables.items()}
         before_publishing()
+        self.note_publications(written)
         for (layer, name), (physical, columns) in written.items():
             self._point_view(layer, name, physical, columns)
         return {key: physical for key, (physical, _) in written.items()}
@@ -151,12 +195,16 @@ class Warehouse:
     # --- stage tables (partitioned by load) ---------------------------------
 
     def create_stage_table(self, name: str, schema: StructType) -> None:
-        """Create an empty stage table partitioned by load id, if it is absent (catalog DDL only)."""
+        """Create a stage table partitioned by load id, or find the stored one again (catalog DDL only)."""
         self.create_layer("stage")
+        if self.exists("stage", name):
+            return
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified('stage', name)} "
                        f"({cols}, `{LINE_COLUMN}` int, `{LOAD_COLUMN}` string) "
-                       f"USING parquet PARTITIONED BY (`{LOAD_COLUMN}`)")
+                       f"USING parquet PARTITIONED BY (`{LOAD_COLUMN}`) LOCATION '{self.location('stage', name)}'")
+        if self._is_stored(self.location("stage", name)):
+            self.spark.sql(f"ALTER TABLE {self.qualified('stage', name)} RECOVER PARTITIONS")
 
     def append_stage(self, name: str, df: DataFrame, load_id: str, replace_load: bool = False) -> None:
         """Append ``df`` to a stage table as the rows of ``load_id``.
@@ -170,7 +218,7 @@ class Warehouse:
         if replace_load:
             # The rows may be read from the table they replace; cut that lineage first.
             df = materialize(df)
-        self._drop_marks(name, [load_id])
+        self._note_highest_id(name, df)
         view = f"_martforge_load_{uuid.uuid4().hex}"
         self._aligned(table, df, data_cols).createOrReplaceTempView(view)
         session = df.sparkSession
@@ -188,15 +236,12 @@ class Warehouse:
         """Append rows of many loads at once; ``load_col`` of ``df`` names each row's load.
 
         With ``replace_loads`` the loads present in ``df`` replace their earlier
-        rows (dynamic partition overwrite: loads absent from ``df`` are kept).
+        rows (dynamic partition overwrite: loads absent from ``df`` are kept);
+        ``df`` may not read the table then.
         """
         table = self.qualified("stage", name)
         data_cols = [c for c in self.spark.table(table).columns if c != LOAD_COLUMN]
-        if replace_loads:
-            # The rows may be read from the table they replace; cut that lineage first.
-            df = materialize(df)
-        loads = self._loads_in(name, df, load_col)
-        self._drop_marks(name, loads)
+        self._note_highest_id(name, df)
         view = f"_martforge_loads_{uuid.uuid4().hex}"
         self._aligned(table, df, data_cols, load_col).createOrReplaceTempView(view)
         cols = ", ".join(f"`{c}`" for c in data_cols + [LOAD_COLUMN])
@@ -209,7 +254,9 @@ class Warehouse:
                 verb = "INSERT OVERWRITE TABLE"
             else:
                 verb = "INSERT INTO"
-            session.sql(f"{verb} {table} PARTITION ({LOAD_COLUMN}) SELECT {cols} FROM `{view}`")
+            session.sql(f"{verb} {table} PARTITION ({LOAD_COLUMN}) "
+                        # A load's rows meet in few files, and a large load is split.
+                        f"SELECT /*+ REBALANCE(`{LOAD_COLUMN}`) */ {cols} FROM `{view}`")
         finally:
             session.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
             session.catalog.dropTempView(view)
@@ -235,73 +282,29 @@ class Warehouse:
         # Partition values are listed in their escaped path form.
         return {unquote(r[0].split("=", 1)[1]) for r in rows}
 
-    # --- id marks -------------------------------------------------------------
-
-    def _has_ids(self, name: str) -> bool:
-        return ID_COLUMN in self.spark.table(self.qualified("stage", name)).columns
-
-    def _create_id_marks(self) -> str:
-        table = self.qualified("stage", ID_MARKS)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (max_id bigint, table_name string, "
-                       f"`{LOAD_COLUMN}` string) USING parquet PARTITIONED BY (table_name, `{LOAD_COLUMN}`)")
-        return table
-
-    def _loads_in(self, name: str, df: DataFrame, load_col: str) -> list[str]:
-        """Load ids present in a batch, for a table that keeps id marks (one value per load)."""
-        if not self._has_ids(name):
-            return []
-        return [r[0] for r in df.select(load_col).distinct().collect()]
-
-    def _marked_loads(self, name: str) -> set[str]:
-        table = self._create_id_marks()
-        quoted = name.replace("'", "\\'")
-        rows = self.spark.sql(f"SHOW PARTITIONS {table} PARTITION (table_name = '{quoted}')").collect()
-        return {unquote(r[0].split(f"{LOAD_COLUMN}=", 1)[1]) for r in rows}
-
-    def _drop_marks(self, name: str, loads: list[str]) -> None:
-        """Forget the marks of loads about to be written, so a write that stops midway leaves them unmarked."""
-        if not loads or not self._has_ids(name):
-            return
-        table = self._create_id_marks()
-        marked = self._marked_loads(name)
-        specs = [self._mark_spec(name, load) for load in loads if load in marked]
-        if specs:
-            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)}")
-
-    @staticmethod
-    def _mark_spec(name: str, load: str) -> str:
-        def q(v: str) -> str:
-            return v.replace("'", "\\'")
-        return f"PARTITION (table_name = '{q(name)}', `{LOAD_COLUMN}` = '{q(load)}')"
-
-    def _mark_loads(self, name: str, loads) -> None:
-        """Store the highest id of each listed load, read from those load partitions only."""
-        loads = list(loads)
-        if not loads or not self._has_ids(name):
-            return
-        table = self._create_id_marks()
-        self.spark.catalog.refreshTable(self.qualified("stage", name))
-        stored = self.spark.table(self.qualified("stage", name))
-        highest = (stored.where(F.col(LOAD_COLUMN).isin(loads)).groupBy(LOAD_COLUMN)
-                   .agg(F.max(ID_COLUMN).alias("max_id")))
-        view = f"_martforge_marks_{uuid.uuid4().hex}"
-        highest.createOrReplaceTempView(view)
-        quoted = name.replace("'", "\\'")
-        try:
-            self.spark.sql(f"INSERT INTO {table} PARTITION (table_name = '{quoted}', `{LOAD_COLUMN}`) "
-                           f"SELECT max_id, `{LOAD_COLUMN}` FROM `{view}`")
-        finally:
-            self.spark.catalog.dropTempView(view)
+    def empty_stage_loads(self, name: str, loads: set[str]) -> None:
+        """Remove the rows of the given loads from a stage table; loads that it doesn't hold are ignored."""
+        table = self.qualified("stage", name)
+        fields = [f for f in self.spark.table(table).schema.fields if f.name != LOAD_COLUMN]
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+        for load in sorted(loads & self.stage_loads(name)):
+            quoted_id = load.replace("'", "\\'")
+            self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({LOAD_COLUMN} = '{quoted_id}') "
+                           f"SELECT {nothing} WHERE false")
+
+    # --- highest ids ------------------------------------------------------------
+
+    def _note_highest_id(self, name: str, df: DataFrame) -> None:
+        """Note the highest id of rows about to be written to a stage table that has ids."""
+        if ID_COLUMN in df.columns:
+            highest = df.agg(F.max(ID_COLUMN)).first()[0]
+            if highest is not None:
+                self._note(HIGHEST_IDS, [F.struct(F.lit(name).alias("table_name"),
+                                                  F.lit(highest).cast("long").alias("highest"))])
 
     def max_stored_id(self, name: str) -> int:
-        """Largest id stored in a stage table (0 when empty).
-
-        Read from the marks; loads without a mark are scanned (only their
-        partitions) and marked first.
-        """
-        unmarked = self.stage_loads(name) - self._marked_loads(name)
-        if unmarked:
-            self._mark_loads(name, sorted(unmarked))
-        value = (self.spark.table(self._create_id_marks()).where(F.col("table_name") == name)
-                 .agg(F.max("max_id")).first()[0])
-        return int(value) if value is not None else 0
+        """Highest id ever written to a stage table (0 if none); new ids start above it."""
+        notes = self._notes(HIGHEST_IDS)
+        if notes is None:
+            return 0
+        return notes.where(F.col("table_name") == name).agg(F.max("highest")).first()[0] or 0

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
+import subprocess
+import sys
 import tempfile
 import uuid
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,23 +180,75 @@ def test_refresh_dimensions_leaves_city_alone(spark, sf001):
     assert os.path.isdir(wh.root)
 
 
-def test_largest_stored_id_comes_from_marks_and_heals_unmarked_loads(spark, sf001):
+def test_new_ids_start_above_every_id_ever_written(spark, sf001):
     wh = _warehouse(spark, sf001)
     stored = wh.stage("user_activity_log")
     actual = stored.agg(F.max("id")).first()[0]
     assert wh.max_stored_id("user_activity_log") == actual
-    assert wh._marked_loads("user_activity_log") == {"initial"}
-    # A load written with ids above the rest moves the largest id.
     more = stored.limit(3).withColumn("id", F.col("id") + F.lit(actual))
+    highest = more.agg(F.max("id")).first()[0]
     wh.append_stage("user_activity_log", more, "extra")
-    assert wh.max_stored_id("user_activity_log") == more.agg(F.max("id")).first()[0]
-    # A load whose mark is missing (a write that stopped before marking) is scanned and marked again.
-    wh._drop_marks("user_activity_log", ["extra"])
-    assert "extra" not in wh._marked_loads("user_activity_log")
-    assert wh.max_stored_id("user_activity_log") == wh.stage("user_activity_log").agg(F.max("id")).first()[0]
-    assert wh._marked_loads("user_activity_log") == {"initial", "extra"}
-    # A table without ids keeps no marks.
-    assert wh._marked_loads("customer_research") == set()
+    assert wh.max_stored_id("user_activity_log") == highest
+    wh.empty_stage_loads("user_activity_log", {"extra", "unknown"})
+    assert wh.stage("user_activity_log").count() == stored.count()
+    assert wh.max_stored_id("user_activity_log") == highest
+    assert wh.max_stored_id("customer_research") == 0
+
+
+def test_replacing_a_report_removes_rows_of_files_it_no_longer_has(spark):
+    wh = _warehouse(spark)
+    loading.load_report(wh, _report_lines(spark, GOOD), replace=True)
+    assert wh.stage("customer_research").count() == 1
+    orders = [row for row in GOOD if row[1] == "user_order_log.csv"]
+    loading.load_report(wh, _report_lines(spark, orders), replace=True)
+    assert (wh.stage("user_order_log").count(), wh.stage("customer_research").count()) == (2, 0)
+
+
+def test_rejected_reports_and_lines_can_be_read_back(spark):
+    wh = _warehouse(spark)
+    loading.load_report(wh, _report_lines(spark, GOOD + BAD))
+    status = {(r.report_id, r.status) for r in wh.stage(loading.MANIFEST).collect()}
+    assert status == {("r-good", "loaded"), ("r-bad", "rejected")}
+    assert {r.report_id for r in wh.read("quarantine", "report_lines").collect()} == {"r-bad"}
+
+
+ANOTHER_PROCESS = """
+import json, sys
+from pyspark.sql import functions as F
+from martforge import schemas
+from martforge.plans import loading, refresh
+from martforge.plans.merge import DailySalesStore, daily_sales_state
+from martforge.plans.warehouse import Warehouse
+from martforge.session import build_session
+
+root, rows = sys.argv[1], json.loads(sys.argv[2])
+spark = build_session("local[2]", shuffle_partitions=2, extra={"spark.checkpoint.dir": root + "-checkpoints"})
+wh = loading.setup_warehouse(Warehouse(spark, root))
+lines = spark.createDataFrame([tuple(r) for r in rows], schemas.REPORT_LINES)
+before = wh.read("mart", "f_daily_sales").count() if wh.exists("mart", "f_daily_sales") else None
+refresh.report_to_mart(wh, lines)
+store = DailySalesStore(wh)
+if store.exists():
+    store.upsert(daily_sales_state(wh.stage("user_order_log")), accumulate=True)
+else:
+    store.create(daily_sales_state(wh.stage("user_order_log")))
+print(json.dumps([before, wh.stage("user_order_log").count(), wh.max_stored_id("user_order_log"),
+                  wh.read("mart", "f_daily_sales").count(), store.fact().agg(F.sum("quantity")).first()[0]]))
+"""
+
+
+def test_a_second_process_continues_the_warehouse():
+    root = tempfile.mkdtemp(prefix="wh-test-")
+    seen = []
+    for _ in range(2):
+        done = subprocess.run([sys.executable, "-c", ANOTHER_PROCESS, root, json.dumps(GOOD)],
+                              capture_output=True, text=True, timeout=300, cwd=Path(__file__).parents[1])
+        assert done.returncode == 0, done.stderr[-3000:]
+        seen.append(json.loads(done.stdout.splitlines()[-1]))
+    (nothing, rows, highest, sales, quantity), second = seen
+    assert nothing is None and rows == 2
+    # The report is known and skipped, all tables are there, and the stored fact is added to.
+    assert second == [sales, rows, highest, sales, 2 * quantity]
 
 
 def test_append_by_name_leaves_out_an_index_column(spark, sf001):
