@@ -26,6 +26,8 @@ AGREEMENT = 0.75
 #: Parts that a leaf is dealt into in the first run.
 PARTS = 64
 VARIABLE = "<*>"
+#: A word with a digit, tried at the beginnings of words only.
+_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 
 
 def _join_template(templates: list[tuple[str, list[str]]], name: str, words: list[str]) -> str:
@@ -62,13 +64,14 @@ def _templates(shapes: DataFrame, parts: int) -> DataFrame:
 def recurring_lines(docs: DataFrame, least_documents: int = 3, least_words: int = 3) -> DataFrame:
     """Lines to drop: (``doc_id``, ``line_no``, ``template``), numbered from 0 within the text."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = F.split(F.trim(F.regexp_replace("line", r"\s+", " ")), " ")
-    masked = F.transform(words, lambda w: F.when(w.rlike("[0-9]"), VARIABLE).otherwise(w))
+    # Only unusual white space is replaced, and only lines with a digit are searched for variable words.
+    lines = lines.select("doc_id", "line_no", F.trim(F.regexp_replace("line", r"\s{2,}|[^\S ]", " ")).alias("line"))
+    lines = lines.withColumn("n_words", F.size(F.split("line", " "))).where(F.col("n_words") >= least_words)
+    lines = lines.withColumn("n_variable", F.when(F.col("line").rlike("[0-9]"), F.regexp_count("line", F.lit(_WITH_DIGIT))).otherwise(0))
     # A line of little but numbers has no template; it keeps its words, so that only exact repeats meet.
-    constant = F.size(F.filter(words, lambda w: ~w.rlike("[0-9]")))
-    lines = (lines.select("doc_id", "line_no", F.when(2 * constant >= F.size(words), masked).otherwise(words).alias("words")).where(F.size("words") >= least_words)
-             .select("doc_id", "line_no", F.array_join("words", " ").alias("shape"),
-                     F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH)).alias("leaf")))
+    masked = F.col("n_variable").between(1, F.col("n_words") / 2)
+    lines = lines.withColumn("shape", F.when(masked, F.regexp_replace("line", _WITH_DIGIT, VARIABLE)).otherwise(F.col("line")))
+    lines = lines.select("doc_id", "line_no", "shape", F.xxhash64("n_words", F.substring_index("shape", " ", DEPTH)).alias("leaf"))
     shared = materialize(lines.groupBy("leaf").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                          .where("low < high").select("leaf"))
     lines = materialize(lookup_join(lines, shared, "leaf"))
