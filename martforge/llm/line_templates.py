@@ -23,6 +23,8 @@ from martforge.operators.joins import lookup_join, materialize
 DEPTH = 3
 #: Share of places in which a line agrees with its template.
 AGREEMENT = 0.75
+#: Words from which on a line is dropped if only two documents hold it.
+LONG = 30
 #: Parts that a leaf is dealt into in the first run.
 PARTS = 64
 VARIABLE = "<*>"
@@ -71,7 +73,7 @@ def recurring_lines(docs: DataFrame, least_documents: int = 3, least_words: int
     # A line of little but numbers has no template; it keeps its words, so that only exact repeats meet.
     masked = F.col("n_variable").between(1, F.col("n_words") / 2)
     lines = lines.withColumn("shape", F.when(masked, F.regexp_replace("line", _WITH_DIGIT, VARIABLE)).otherwise(F.col("line")))
-    lines = lines.select("doc_id", "line_no", "shape", F.xxhash64("n_words", F.substring_index("shape", " ", DEPTH)).alias("leaf"))
+    lines = lines.select("doc_id", "line_no", "n_words", "shape", F.xxhash64("n_words", F.substring_index("shape", " ", DEPTH)).alias("leaf"))
     shared = materialize(lines.groupBy("leaf").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                          .where("low < high").select("leaf"))
     lines = materialize(lookup_join(lines, shared, "leaf"))
@@ -81,9 +83,10 @@ def recurring_lines(docs: DataFrame, least_documents: int = 3, least_words: int
     second = _templates(first.select("leaf", F.col("template").alias("shape")).distinct(), 1)
     second = materialize(second.select("leaf", F.col("shape").alias("template"), F.col("template").alias("final")))
     named = materialize(first.join(second, ["leaf", "template"]).select("leaf", "shape", F.col("final").alias("template")))
-    lines = materialize(lookup_join(lines, named, ["leaf", "shape"]).select("doc_id", "line_no", "leaf", "template"))
-    common = (lines.groupBy("leaf", "template", "doc_id").count().groupBy("leaf", "template")
-              .agg(F.count("*").alias("n"), F.min("doc_id").alias("keeper")).where(F.col("n") >= least_documents))
+    lines = materialize(lookup_join(lines, named, ["leaf", "shape"]).select("doc_id", "line_no", "n_words", "leaf", "template"))
+    common = (lines.groupBy("leaf", "template", "n_words", "doc_id").count().groupBy("leaf", "template", "n_words")
+              .agg(F.count("*").alias("n"), F.min("doc_id").alias("keeper"))
+              .where(F.col("n") >= F.when(F.col("n_words") >= LONG, 2).otherwise(least_documents)).drop("n_words"))
     return (lookup_join(lines, materialize(common), ["leaf", "template"]).where("doc_id != keeper")
             .select("doc_id", "line_no", "template"))
 

@@ -139,6 +139,18 @@ def test_recurring_lines_are_dropped_but_for_one_document(spark, nothing):
     assert line_templates.drop_recurring_lines(nothing).count() == 0
 
 
+def without_recurring(spark, texts: list[str]) -> list[str]:
+    frame = spark.createDataFrame([(i, text, "s", "clash", 1) for i, text in enumerate(texts)], SCHEMA)
+    return [row["text"] for row in line_templates.drop_recurring_lines(frame).orderBy("doc_id").collect()]
+
+
+def test_long_lines_recur_from_two_documents_on(spark):
+    paragraph, own = sentence(50), [sentence(9), sentence(9)]
+    short = "one short line"
+    texts = [f"{own[0]}\n{paragraph}\n{short}", f"{paragraph}\n{own[1]}\n{short}"]
+    assert without_recurring(spark, texts) == [texts[0], f"{own[1]}\n{short}"]
+
+
 def test_secrets_with_few_owners_are_live(spark):
     # Made-up credentials.
     shared, own = "0123456789abcdef01234567", "Zk3vQ9xT7mL2pR8sW4yB"
