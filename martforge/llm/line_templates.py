@@ -21,8 +21,10 @@ from martforge.llm.tables import map_batches
 from martforge.operators.joins import lookup_join, materialize
 
 DEPTH = 3
-#: Share of places in which a line agrees with its template.
+#: Share of the places after the leading words in which a line agrees with its template.
 AGREEMENT = 0.75
+#: Words that a line needs before plain words in it can be variable.
+TEMPLATE_WORDS = 12
 #: Words from which on a line is dropped if only two documents hold it.
 LONG = 30
 #: Parts that a leaf is dealt into in the first run.
@@ -35,8 +37,9 @@ _WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 def _join_template(templates: list[tuple[str, list[str]]], name: str, words: list[str]) -> str:
     """Name of the template that a line of a leaf belongs to; differing places of it become variable."""
     for known, template in templates:
-        same = sum(a == b or a == VARIABLE for a, b in zip(template, words, strict=True))
-        if same >= AGREEMENT * len(words):
+        # The leaf fixes the leading words. A place that became variable proves nothing, or templates would widen without end.
+        same = sum(a == b for a, b in zip(template[DEPTH:], words[DEPTH:], strict=True))
+        if same >= (AGREEMENT if len(words) >= TEMPLATE_WORDS else 1) * (len(words) - DEPTH):
             template[:] = [a if a == b else VARIABLE for a, b in zip(template, words, strict=True)]
             return known
     templates.append((name, list(words)))

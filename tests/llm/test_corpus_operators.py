@@ -151,6 +151,13 @@ def test_long_lines_recur_from_two_documents_on(spark):
     assert without_recurring(spark, texts) == [texts[0], f"{own[1]}\n{short}"]
 
 
+def test_lines_that_differ_in_a_plain_word_stay(spark):
+    texts = [f"How to make {x}" for x in ("bread", "soup", "cheese")]
+    assert without_recurring(spark, texts) == texts
+    long = "The nightly backup of the main archive was started by {} and ended without errors"
+    assert without_recurring(spark, [long.format(x) for x in ("ann", "bob", "eve")]) == [long.format("ann"), "", ""]
+
+
 def test_secrets_with_few_owners_are_live(spark):
     # Made-up credentials.
     shared, own = "0123456789abcdef01234567", "Zk3vQ9xT7mL2pR8sW4yB"
