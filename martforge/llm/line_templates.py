@@ -1,9 +1,14 @@
-"""Lines that recur across documents, also where single fields differ, found with a log-template tree.
+"""Lines and passages that recur across documents, also where single fields differ, found with a log-template tree.
 
-A line first walks a tree of fixed depth: its number of words, then its leading words, where a word with
-a digit counts as a variable. In the leaf it joins the first template that agrees in most places;
-differing places become variable. Lines of a template that stands in several documents are boilerplate:
-the document with the smallest id keeps them, the others lose them.
+Every line is read whole and, if it has several, sentence by sentence, so that a passage is found wherever
+its lines begin or end. A long line or sentence walks a tree of fixed depth: its number of words, then its
+leading words, where a word with a digit counts as a variable. In the leaf it joins the first template that
+agrees in most of the other places; differing places become variable. A short one is too little to prove a
+template, so only its words with digits may differ.
+
+Long lines and sentences are dropped from two documents on, short lines from a few. A short sentence is
+dropped only as part of a passage: sentences that follow each other in an earlier document too and are
+long together. The document with the smallest id keeps the text, the others lose it.
 
 Leaves whose lines all come from one document are set aside before any text is moved. A crowded leaf is
 dealt over several tasks, and the templates found there are joined in a second, much smaller run.
@@ -14,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.tables import map_batches
@@ -25,13 +30,17 @@ DEPTH = 3
 AGREEMENT = 0.75
 #: Words that a line needs before plain words in it can be variable.
 TEMPLATE_WORDS = 12
-#: Words from which on a line is dropped if only two documents hold it.
+#: Words from which on a line or passage is dropped if only two documents hold it.
 LONG = 30
 #: Parts that a leaf is dealt into in the first run.
 PARTS = 64
 VARIABLE = "<*>"
 #: A word with a digit, tried at the beginnings of words only.
 _WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+#: The place after a sentence; white space goes with the next one.
+_SENTENCE_END = r"""(?<=[.!?]|[.!?]["')\]])(?=\s)"""
+#: Sentence number that stands for a whole line.
+_WHOLE = -1
 
 
 def _join_template(templates: list[tuple[str, list[str]]], name: str, words: list[str]) -> str:
@@ -39,7 +48,7 @@ def _join_template(templates: list[tuple[str, list[str]]], name: str, words: lis
     for known, template in templates:
         # The leaf fixes the leading words. A place that became variable proves nothing, or templates would widen without end.
         same = sum(a == b for a, b in zip(template[DEPTH:], words[DEPTH:], strict=True))
-        if same >= (AGREEMENT if len(words) >= TEMPLATE_WORDS else 1) * (len(words) - DEPTH):
+        if same >= AGREEMENT * (len(words) - DEPTH):
             template[:] = [a if a == b else VARIABLE for a, b in zip(template, words, strict=True)]
             return known
     templates.append((name, list(words)))
@@ -66,44 +75,104 @@ def _templates(shapes: DataFrame, parts: int) -> DataFrame:
                        "leaf long, shape string, template string")
 
 
-def recurring_lines(docs: DataFrame, least_documents: int = 3, least_words: int = 3) -> DataFrame:
-    """Lines to drop: (``doc_id``, ``line_no``, ``template``), numbered from 0 within the text."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+def _units(docs: DataFrame) -> DataFrame:
+    """Lines and sentences: (``doc_id``, ``at``, ``line_no``, ``sentence``, ``n_words``, ``shape``, ``leaf``).
+
+    ``at`` numbers the sentences through the document, without blank ones; it is null for a line of several sentences.
+    """
+    lines = F.split("text", "\n")
+
+    def unit(line_no: Column, sentence: Column, step: bool, line: Column) -> Column:
+        return F.struct(line_no.alias("line_no"), sentence.alias("sentence"), F.lit(step).alias("step"), line.alias("line"))
+
+    def sentences(line: Column, i: Column) -> Column:
+        several = F.transform(F.split(line, _SENTENCE_END), lambda part, k: unit(i, k, True, part))
+        return F.when(line.rlike(_SENTENCE_END), several).otherwise(F.array(unit(i, F.lit(_WHOLE), True, line)))
+
+    parts = F.filter(F.flatten(F.transform(lines, sentences)), lambda x: x["line"].rlike(r"\S"))
+    whole = F.filter(F.transform(lines, lambda line, i: unit(i, F.lit(_WHOLE), False, line)), lambda x: x["line"].rlike(_SENTENCE_END))
+    units = docs.select("doc_id", F.posexplode(F.concat(parts, whole)).alias("at", "unit"))
     # Only unusual white space is replaced, and only lines with a digit are searched for variable words.
-    lines = lines.select("doc_id", "line_no", F.trim(F.regexp_replace("line", r"\s{2,}|[^\S ]", " ")).alias("line"))
-    lines = lines.withColumn("n_words", F.size(F.split("line", " "))).where(F.col("n_words") >= least_words)
-    lines = lines.withColumn("n_variable", F.when(F.col("line").rlike("[0-9]"), F.regexp_count("line", F.lit(_WITH_DIGIT))).otherwise(0))
+    units = units.select("doc_id", F.when(F.col("unit.step"), F.col("at")).alias("at"), "unit.line_no", "unit.sentence",
+                         F.trim(F.regexp_replace("unit.line", r"\s{2,}|[^\S ]", " ")).alias("line"))
+    units = units.withColumn("n_words", F.size(F.split("line", " ")))
+    units = units.withColumn("n_variable", F.when(F.col("line").rlike("[0-9]"), F.regexp_count("line", F.lit(_WITH_DIGIT))).otherwise(0))
     # A line of little but numbers has no template; it keeps its words, so that only exact repeats meet.
     masked = F.col("n_variable").between(1, F.col("n_words") / 2)
-    lines = lines.withColumn("shape", F.when(masked, F.regexp_replace("line", _WITH_DIGIT, VARIABLE)).otherwise(F.col("line")))
-    lines = lines.select("doc_id", "line_no", "n_words", "shape", F.xxhash64("n_words", F.substring_index("shape", " ", DEPTH)).alias("leaf"))
-    shared = materialize(lines.groupBy("leaf").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    units = units.withColumn("shape", F.when(masked, F.regexp_replace("line", _WITH_DIGIT, VARIABLE)).otherwise(F.col("line")))
+    leading = F.when(F.col("n_words") < TEMPLATE_WORDS, F.col("shape")).otherwise(F.substring_index("shape", " ", DEPTH))
+    return units.select("doc_id", "at", "line_no", "sentence", "n_words", "shape", F.xxhash64("n_words", leading).alias("leaf"))
+
+
+def _with_templates(units: DataFrame) -> DataFrame:
+    """The units that may recur, with ``template``, a number, in place of their words."""
+    shared = materialize(units.groupBy("leaf").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                          .where("low < high").select("leaf"))
-    lines = materialize(lookup_join(lines, shared, "leaf"))
-    shapes = lines.select("leaf", "shape").distinct()
-    first = materialize(_templates(shapes, PARTS))
+    units = materialize(lookup_join(units, shared, "leaf"))
+    first = materialize(_templates(units.where(F.col("n_words") >= TEMPLATE_WORDS).select("leaf", "shape").distinct(), PARTS))
     # The second run joins what the parts of a leaf found separately.
     second = _templates(first.select("leaf", F.col("template").alias("shape")).distinct(), 1)
     second = materialize(second.select("leaf", F.col("shape").alias("template"), F.col("template").alias("final")))
-    named = materialize(first.join(second, ["leaf", "template"]).select("leaf", "shape", F.col("final").alias("template")))
-    lines = materialize(lookup_join(lines, named, ["leaf", "shape"]).select("doc_id", "line_no", "n_words", "leaf", "template"))
-    common = (lines.groupBy("leaf", "template", "n_words", "doc_id").count().groupBy("leaf", "template", "n_words")
+    named = first.join(second, ["leaf", "template"]).where("shape != final")
+    named = materialize(named.select(F.xxhash64("leaf", "shape").alias("shape"), F.xxhash64("leaf", "final").alias("template")))
+    units = units.withColumn("shape", F.xxhash64("leaf", "shape"))
+    return materialize(lookup_join(units, named, "shape", "left")
+                       .select("doc_id", "at", "line_no", "sentence", "n_words", F.coalesce("template", "shape").alias("template")))
+
+
+def _repeated_passages(units: DataFrame) -> DataFrame:
+    """Sentences of passages of ``LONG`` words or more that stand in an earlier document: (``doc_id``, ``line_no``, ``sentence``)."""
+    in_order = Window.partitionBy("doc_id").orderBy("at")
+    place = F.struct("line_no", "sentence", "n_words")
+    pairs = units.where("at is not null").select(
+        "doc_id", "at", place.alias("here"), F.lag(place).over(in_order).alias("before"),
+        F.when(F.lag("at").over(in_order) == F.col("at") - 1, F.xxhash64(F.lag("template").over(in_order), "template")).alias("pair"))
+    pairs = materialize(pairs.where("pair is not null"))
+    known = pairs.groupBy("pair").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("high")).where("keeper < high")
+    links = lookup_join(pairs, materialize(known.select("pair", "keeper")), "pair").where("keeper < doc_id")
+    # Links that follow each other without a gap make one passage.
+    links = links.withColumn("passage", F.col("at") - F.dense_rank().over(in_order))
+    passages = links.groupBy("doc_id", "passage").agg(
+        F.array_distinct(F.concat(F.collect_list("before"), F.collect_list("here"))).alias("places"))
+    words = F.aggregate("places", F.lit(0), lambda n, x: n + x["n_words"])
+    return (passages.where(words >= LONG).select("doc_id", F.explode("places").alias("place"))
+            .select("doc_id", "place.line_no", "place.sentence"))
+
+
+def recurring_lines(docs: DataFrame, least_documents: int = 3, least_words: int = 3) -> DataFrame:
+    """What to drop: (``doc_id``, ``line_no``, ``sentence``), numbered from 0; ``sentence`` is -1 for a whole line.
+
+    ``least_documents`` holds for lines of fewer than ``LONG`` words; longer ones recur from two documents on.
+    """
+    units = _with_templates(_units(docs))
+    alone = units.where((F.col("n_words") >= LONG) | ((F.col("sentence") == _WHOLE) & (F.col("n_words") >= least_words)))
+    common = (units.where(F.col("n_words") >= least_words).select("template", "n_words", "doc_id").distinct().groupBy("template", "n_words")
               .agg(F.count("*").alias("n"), F.min("doc_id").alias("keeper"))
-              .where(F.col("n") >= F.when(F.col("n_words") >= LONG, 2).otherwise(least_documents)).drop("n_words"))
-    return (lookup_join(lines, materialize(common), ["leaf", "template"]).where("doc_id != keeper")
-            .select("doc_id", "line_no", "template"))
+              .where(F.col("n") >= F.when(F.col("n_words") >= LONG, 2).otherwise(least_documents)).select("template", "keeper"))
+    alone = lookup_join(alone, materialize(common), "template").where("doc_id != keeper").select("doc_id", "line_no", "sentence")
+    return alone.union(_repeated_passages(units)).distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, least_words: int = 3) -> DataFrame:
-    """The documents without recurring lines, and ``dropped_lines``, the number of lines that each lost.
+    """The documents without recurring lines and passages, and ``dropped_lines``, the number of lines that lost text.
 
-    All columns and rows are kept; only ``text`` changes. A null or empty text stays as it is, and so do
-    lines of fewer than ``least_words`` words. Rows with a null ``doc_id`` lose nothing. Rows that repeat
-    a ``doc_id`` count as one document and lose the same line numbers.
+    All columns and rows are kept; only ``text`` changes. A line that loses all its sentences goes whole. A
+    null or empty text stays as it is, and so do lines of fewer than ``least_words`` words outside of
+    passages. Rows with a null ``doc_id`` lose nothing. Rows that repeat a ``doc_id`` count as one document
+    and lose the same line numbers.
     """
     dropped = (recurring_lines(docs.select("doc_id", "text").where("doc_id is not null"), least_documents, least_words)
-               .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_lines")))
+               .groupBy("doc_id", "line_no").agg(F.collect_set("sentence").alias("sentences"))
+               .groupBy(F.col("doc_id").alias("_id")).agg(F.map_from_entries(F.collect_list(F.struct("line_no", "sentences"))).alias("_lines")))
     joined = lookup_join(docs, materialize(dropped), F.col("doc_id") == F.col("_id"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_lines", i))
-    return (joined.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+
+    def rest(line: Column, i: Column) -> Column:
+        lost = F.try_element_at("_lines", i)
+        kept = F.filter(F.split(line, _SENTENCE_END), lambda _, k: ~F.array_contains(lost, k))
+        left = F.ltrim(F.array_join(kept, ""))
+        return F.when(lost.isNull(), line).when(~F.array_contains(lost, _WHOLE) & (left != ""), left)
+
+    # Lines that are gone are null here, and joining leaves them out.
+    text = F.array_join(F.transform(F.split("text", "\n"), rest), "\n")
+    return (joined.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(text))
             .withColumn("dropped_lines", F.coalesce(F.size("_lines"), F.lit(0))).drop("_id", "_lines"))

@@ -151,6 +151,13 @@ def test_long_lines_recur_from_two_documents_on(spark):
     assert without_recurring(spark, texts) == [texts[0], f"{own[1]}\n{short}"]
 
 
+def test_passages_are_found_inside_longer_lines(spark):
+    shared = [f"{sentence(n)}." for n in (9, 14, 2, 11, 20)]
+    a, b, c, d = (f"{sentence(8)}." for _ in range(4))
+    texts = [f"{a} {' '.join(shared)} {b}", f"{c}  {' '.join(shared[:3])}\n\n{' '.join(shared[3:])} {d}", f"{c[:-1]} too. {shared[0]} {shared[2]} {d}"]
+    assert without_recurring(spark, texts) == [texts[0], f"{c}\n\n{d}", texts[2]]
+
+
 def test_lines_that_differ_in_a_plain_word_stay(spark):
     texts = [f"How to make {x}" for x in ("bread", "soup", "cheese")]
     assert without_recurring(spark, texts) == texts
