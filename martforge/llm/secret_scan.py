@@ -2,7 +2,7 @@
 
 A real credential stays with its owner; a sample key from a manual is copied everywhere. So every
 candidate value is hashed, the distinct repositories and owners that hold it are counted over the whole
-corpus, and a value with few owners is taken as live. Strings that merely look random are reported only
+corpus, and a value with few of both is taken as live. Strings that merely look random are reported only
 if they are that rare. SQL functions do all the work, and counts are pre-aggregated, so that a value
 copied into a third of the corpus is no burden.
 """
@@ -22,8 +22,8 @@ HEX_KEY = r"[0-9a-f]{24,}"
 RANDOM_STRING = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[0-9+/_-]{0,40}[A-Za-z])[A-Za-z0-9+/_-]{20,}+={0,2}"
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "rare")
-#: A value with more owners is an example that people copy.
-MOST_OWNERS = 2
+#: A value with more owners, or in more repositories, is an example that people copy.
+MOST_OWNERS, MOST_REPOSITORIES = 2, 5
 
 
 def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
@@ -31,8 +31,8 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
 
     A span has ``start``, ``end`` (characters, end exclusive), ``kind``, the ``value_hash``, the numbers
     of ``repositories`` and ``owners`` that hold the value, and ``live``. The kinds assign, access and hex
-    are always listed; ``rare`` only for values of at most ``MOST_OWNERS`` owners that lie in no other
-    span. Null and empty texts have no spans, a null owner is one owner of its own, and rows without
+    are always listed; ``rare`` only for live values that lie in no other span. Live means at most
+    ``MOST_OWNERS`` owners and ``MOST_REPOSITORIES`` repositories. Null and empty texts have no spans, a null owner is one owner of its own, and rows without
     ``doc_id`` are left out. Rows that repeat a ``doc_id`` are reported together.
     """
     text = F.col("text")
@@ -57,13 +57,17 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     judged = lookup_join(spans.select("doc_id", "span.*"), known, "value_hash")
     per_doc = judged.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
         "start", "rank", "end", "value_hash", "repositories", "owners"))).alias("all"))
+
+    def live(s: Column) -> Column:
+        return (s["owners"] <= MOST_OWNERS) & (s["repositories"] <= MOST_REPOSITORIES)
+
     base = F.filter("all", lambda s: s["rank"] < len(KINDS) - 1)
     kept = F.filter("all", lambda s: (s["rank"] < len(KINDS) - 1) | (
-        (s["owners"] <= MOST_OWNERS) & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))))
+        live(s) & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))))
     named = F.transform(kept, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), F.element_at(F.array(*map(F.lit, KINDS)), s["rank"] + 1).alias("kind"),
         s["value_hash"].alias("value_hash"), s["repositories"].alias("repositories"), s["owners"].alias("owners"),
-        (s["owners"] <= MOST_OWNERS).alias("live")))
+        live(s).alias("live")))
     per_doc = per_doc.withColumn("base", base).select("doc_id", named.alias("spans"))
     empty = F.array().cast(per_doc.schema["spans"].dataType)
     return (scanned.select("doc_id").distinct().join(per_doc, "doc_id", "left")

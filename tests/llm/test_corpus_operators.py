@@ -175,6 +175,13 @@ def test_secrets_with_few_owners_are_live(spark):
     assert got[10] == []
 
 
+def test_secrets_copied_within_one_owner_are_examples(spark):
+    # Made-up credentials.
+    rows = [(i, "token=abcdef123456 key Zk3vQ9xT7mL2pR8sW4yB", "s", "c", 1) for i in range(20)]
+    got = secret_scan.scan_secrets(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all([(s["kind"], s["live"], s["repositories"], s["owners"]) for s in row["spans"]] == [("assign", False, 20, 1)] for row in got)
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal data.
     text = "Card 4111111111111111, mail jo.doe7@example.com, born 2001-02-03, host 10.1.2.3, call +1 (555) 555-0100."
