@@ -19,7 +19,7 @@ ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_KEY = r"[0-9a-f]{24,}"
 #: Long strings of mixed letters and digits, such as keys that no keyword announces.
-RANDOM_STRING = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[0-9+/_-]{0,40}[A-Za-z])[A-Za-z0-9+/_-]{20,}+={0,2}"
+RANDOM_STRING = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+={0,2}"
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "rare")
 #: A value with more owners, or in more repositories, is an example that people copy.

@@ -182,6 +182,14 @@ def test_secrets_copied_within_one_owner_are_examples(spark):
     assert all([(s["kind"], s["live"], s["repositories"], s["owners"]) for s in row["spans"]] == [("assign", False, 20, 1)] for row in got)
 
 
+def test_random_strings_are_found_behind_equal_signs(spark):
+    # Made-up credentials.
+    texts = ["client_key=Zk3vQ9xT7mL2pR8sW4yB", "AWS_SECRET_ACCESS_KEY=wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "x " + "aBcDe" * 10 + "7", "a=" + "z" * 60]
+    rows = [(i, text, f"s{i}", "c", 1) for i, text in enumerate(texts)]
+    got = {row["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in row["spans"]] for row in secret_scan.scan_secrets(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {0: [("rare", 11, 31)], 1: [("rare", 22, len(texts[1]))], 2: [("rare", 2, 53)], 3: []}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal data.
     text = "Card 4111111111111111, mail jo.doe7@example.com, born 2001-02-03, host 10.1.2.3, call +1 (555) 555-0100."
