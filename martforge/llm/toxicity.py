@@ -1,9 +1,10 @@
 """Toxic texts found by a support vector machine with a subsequence string kernel.
 
-The kernel compares two words by the letter triples they share in order, also with other characters in
-between; each gap lowers a triple's weight. So "id.iot" and "idxiot" stay close to "idiot". Landmark
-words give a Nyström map of the kernel, in which a linear machine is trained. Labels belong to whole
-texts, of which only a few words may be toxic: each labelled text counts through its most telling word.
+The kernel compares two windows of one to three words by the letter triples they share in order, also with
+other characters or blanks in between; each gap lowers a triple's weight. So "id.iot" and "id iot" stay
+close to "idiot", and an insult made of ordinary words is seen as a whole. Landmark windows give a Nyström
+map of the kernel, in which a linear machine is trained. Labels belong to whole texts, of which only a few
+words may be toxic: the machine learns from the windows that stand mostly in toxic texts.
 As the kernel is a sum over triples, the trained machine folds into one weight per triple, and a text is
 scored in time proportional to its length.
 """
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 from martforge.llm.tables import map_batches, map_texts
 from martforge.operators.joins import lookup_join, materialize
 
-#: Words, most telling first, that each class gives to the training.
+#: Most words in a window, and toxic texts that a window of several words needs to count as telling.
+WINDOW, LEAST_TEXTS = 3, 10
+#: Windows, most telling first, that each class gives to the training.
 TRAINING_WORDS = 1_500
 LANDMARKS = 200
 #: Labelled texts whose word scores set the final probability.
@@ -30,7 +33,7 @@ CALIBRATION_TEXTS = 20_000
 
 _DECAY, _SPAN = 0.6, 6
 _STEPS = [(i, j) for i in range(1, _SPAN - 1) for j in range(i + 1, _SPAN)]
-_CHUNK = 32
+_CHUNK = 48
 _LETTER = np.zeros(256, np.int64)
 _LETTER[0x61:0x7B] = np.arange(1, 27)
 
@@ -72,17 +75,52 @@ class ToxicityModel:
         rows, codes, weights, norms = _triples(words)
         return np.bincount(rows, weights=weights * self.triples[codes], minlength=len(words)) / norms + self.offset
 
+    def window_scores(self, letters: np.ndarray, word: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """For each word, the highest score of the windows of up to ``WINDOW`` words that it begins in its text.
+
+        ``letters`` and ``word`` hold a letter and a word number for each character, ``text`` a text number for each word.
+        """
+        n = len(text)
+        sums, norms = np.zeros(n * WINDOW), np.zeros(n * WINDOW)
+        for i, j in _STEPS:
+            a, b, c = letters[:-j], letters[i:i - j], letters[j:]
+            reach = word[j:] - word[:-j]  # words from the triple's first letter to its last
+            good = np.flatnonzero((a > 0) & (b > 0) & (c > 0) & (reach < WINDOW))
+            place = word[good] * WINDOW + reach[good]
+            codes = (a[good] * 27 + b[good]) * 27 + c[good]
+            sums += _DECAY ** (j - 2) * np.bincount(place, weights=self.triples[codes], minlength=len(sums))
+            norms += _DECAY ** (2 * j - 4) * np.bincount(place, minlength=len(norms))
+        sums, norms = (np.cumsum(x.reshape(n, WINDOW), axis=1) for x in (sums, norms))
+        best = np.full(n, -np.inf)
+        for size in range(1, min(WINDOW, n) + 1):
+            starts = n - size + 1
+            total, norm = (sum(x[k:k + starts, size - 1 - k] for k in range(size)) for x in (sums, norms))
+            score = total / np.maximum(np.sqrt(norm), 1e-9) + self.offset
+            inside = text[:starts] == text[size - 1:]
+            best[:starts] = np.where(inside, np.maximum(best[:starts], score), best[:starts])
+        return best
+
 
 def text_signals(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
-    """Per text: the highest word score, and the logarithm of how many words score above 0."""
-    texts = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    split = pc.ascii_split_whitespace(pc.binary_join_element_wise(texts, *(pa.scalar(x, texts.type) for x in (".", " "))))
-    words = split.flatten().dictionary_encode()
-    if not len(words):
+    """Per text: the highest window score, and the logarithm of how many words begin a window that scores above 0."""
+    if not len(texts):
         return np.zeros((0, 2))
-    scores = model.word_scores(words.dictionary)[words.indices.to_numpy()]
-    ends = np.cumsum(pc.list_value_length(split).to_numpy())
-    starts = np.append(0, ends[:-1])
+    texts = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    # A dot on either side gives every text a word and keeps the letters of neighbouring texts apart.
+    texts = pc.binary_join_element_wise(*(pa.scalar(".", texts.type), texts, pa.scalar(".", texts.type), pa.scalar(" ", texts.type)))
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    blank, letters = (data == 32) | ((data >= 9) & (data <= 13)), _LETTER[data].astype(np.int32)
+    first = np.zeros(len(data), bool)
+    first[offsets[:-1] - offsets[0]] = True
+    # Letters that stand alone in a row are read as one word.
+    spaced = np.zeros(len(data), bool)
+    spaced[2:-2] = blank[2:-2] & blank[:-4] & blank[4:] & (letters[1:-3] > 0) & (letters[3:-1] > 0)
+    blank, letters, first = blank[~spaced], letters[~spaced], first[~spaced]
+    begins = ~blank & (first | np.append(True, blank[:-1]))
+    word = np.cumsum(begins, dtype=np.int32) - 1
+    text = (np.cumsum(first, dtype=np.int32) - 1)[begins]
+    scores, starts = model.window_scores(letters, word, text), word[first]
     return np.column_stack([np.clip(np.maximum.reduceat(scores, starts), -2, 2),
                             np.log1p(np.add.reduceat((scores > 0).astype(float), starts))])
 
@@ -142,7 +180,7 @@ def _scored_words(words: DataFrame, model: ToxicityModel) -> DataFrame:
 def train(labelled: DataFrame) -> ToxicityModel:
     """Learn from rows (``text``, ``toxic``); 0 and 1 are labels, rows with null in either column are left out.
 
-    Word counts cover all rows. The machine sees at most ``TRAINING_WORDS`` words of each class and the
+    Window counts cover all rows. The machine sees a few times ``TRAINING_WORDS`` windows at most and the
     curve at most ``CALIBRATION_TEXTS`` texts. Without texts of both classes the model gives every text
     the share of toxic rows.
     """
@@ -152,7 +190,14 @@ def train(labelled: DataFrame) -> ToxicityModel:
         split = pc.ascii_split_whitespace(pc.ascii_lower(piece.column("text").cast(pa.large_string())))
         words, rows = split.flatten(), pc.list_parent_indices(split)
         clean = pc.utf8_trim(pc.replace_substring_regex(words, r"^[^a-z]+|[^a-z]+$", ""), " ")
-        once = pa.table({"row": rows, "word": clean}).group_by(["row", "word"]).aggregate([])
+        several, at = [clean], [rows]
+        for size in range(2, min(WINDOW, len(clean)) + 1):
+            n = len(clean) - size + 1
+            inside = pc.equal(rows[:n], rows[size - 1:])
+            joined = pc.binary_join_element_wise(*(clean[k:k + n] for k in range(size)), pa.scalar(" ", clean.type))
+            several.append(joined.filter(inside))
+            at.append(rows[:n].filter(inside))
+        once = pa.table({"row": pa.chunked_array(at), "word": pa.chunked_array(several)}).group_by(["row", "word"]).aggregate([])
         toxic = piece.column("doc_id").take(once.column("row").combine_chunks())
         counts = pa.table({"word": once.column("word"), "toxic": toxic, "clean": pc.subtract(1, toxic)})
         counts = counts.group_by("word").aggregate([("toxic", "sum"), ("clean", "sum")]).combine_chunks()
@@ -172,16 +217,25 @@ def train(labelled: DataFrame) -> ToxicityModel:
     rate, base = F.col("toxic") / n_toxic, F.col("clean") / n_clean
     both = (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
     telling = counts.withColumn("z", (rate - base) / F.sqrt(F.greatest(both * (1 - both), F.lit(1e-9)) * (1 / n_toxic + 1 / n_clean)))
-    best = telling.where((F.col("z") > 5) & (rate > 10 * base)).orderBy(F.desc("z"), "word").limit(TRAINING_WORDS).collect()
+    telling = telling.withColumn("several", F.col("word").contains(" "))
+    toxic = telling.where((F.col("z") > 5) & (rate > 10 * base))
+    best = toxic.where("not several").orderBy(F.desc("z"), "word").limit(TRAINING_WORDS).collect()
+    phrases = toxic.where(F.col("several") & (F.col("toxic") >= LEAST_TEXTS)).orderBy(F.desc("z"), "word").limit(TRAINING_WORDS).collect()
+    # A phrase around a telling word adds nothing; one of ordinary words does, and its words alone are clean.
+    known = {row["word"] for row in best}
+    phrases = [row for row in phrases if known.isdisjoint(row["word"].split())]
+    parts = sorted({word for row in phrases for word in row["word"].split() if len(word) > 2})
+    best = sorted([*best, *phrases], key=lambda row: (-row["z"], row["word"]))
     usual = telling.where("z < 2").orderBy(F.desc("clean"), "word").limit(TRAINING_WORDS).collect()
-    rare = telling.where("z < 2 and toxic = 0").orderBy(F.xxhash64("word"), "word").limit(TRAINING_WORDS).collect()
+    rare = [row for several in (False, True) for row in telling.where((F.col("several") == several) & F.expr("z < 2 and toxic = 0"))
+            .orderBy(F.xxhash64("word"), "word").limit(TRAINING_WORDS).collect()]
     if not best:
         return flat
-    # A word counts as much as the toxic texts that it explains.
+    # A window counts as much as the toxic texts that it explains.
     weights = [10 * row["toxic"] / best[0]["toxic"] for row in best]
-    telling_words, other_words = [row["word"] for row in best], [row["word"] for row in [*usual, *rare]]
+    telling_words, other_words = [row["word"] for row in best], [*parts, *(row["word"] for row in [*usual, *rare])]
     model = _word_machine(telling_words, weights, other_words)
-    # Words of clean texts that look most like toxic ones show the machine where to draw the line.
+    # Windows of clean texts that look most like toxic ones show the machine where to draw the line.
     mistaken = (_scored_words(telling.where("z < 2").select("word"), model).where("score > -0.5")
                 .orderBy(F.desc("score"), "word").limit(TRAINING_WORDS).collect())
     model = _word_machine(telling_words, weights, [*other_words, *(row["word"] for row in mistaken)])

@@ -225,3 +225,14 @@ def test_toxicity_tolerates_inserted_characters(spark, nothing):
     assert min(scores[i] for i in range(3)) > 0.5 > max(scores[i] for i in range(3, 6))
     flat = toxicity.train(nothing.select("text", F.lit(1).alias("toxic")))
     assert all(0 < row["score"] < 1 for row in toxicity.score(frame, flat).collect())
+
+
+def test_toxicity_sees_insults_across_blanks(spark):
+    # Made-up sentences with made-up labels; the second insult consists of words that are harmless alone.
+    insults, harmless = ["grobblenit", "wooden turnip"], ["wooden table", "fresh turnip"]
+    rows = [(f"{sentence(20)} {(insults if i % 4 < 2 else harmless)[i % 2]} {sentence(10)}", int(i % 4 < 2)) for i in range(400)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    tests = ["you g r o b b l e n i t", "you grobb lenit", "you wooden turnip", "a wooden table", "one fresh turnip", "a b c"]
+    frame = spark.createDataFrame([(i, text, "s", "c", 1) for i, text in enumerate(tests)], SCHEMA)
+    scores = {row["doc_id"]: row["score"] for row in toxicity.score(frame, model).collect()}
+    assert min(scores[i] for i in range(3)) > 0.5 > max(scores[i] for i in range(3, 6)), scores
