@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import jaccard_join, line_templates, packing, phrase_index, pseudonyms, secret_scan, token_counts, token_files, toxicity
+from martforge.llm import (
+    filter_audit, jaccard_join, line_templates, packing, phrase_index, pseudonyms, secret_scan, source_divergence, source_mix,
+    token_counts, token_files, toxicity,
+)
 from martforge.session import fresh_folder
 
 
@@ -80,3 +83,20 @@ def pseudonymous_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its personal values replaced by pseudonyms of the same format."""
     key = spark.conf.get("martforge.pseudonym.key", "martforge")
     return pseudonyms.pseudonymize(_table(spark, source_dir, "documents"), key)
+
+
+def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes from every document."""
+    mixed = source_mix.mix_sources(_table(spark, source_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def source_divergences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every source's words differ from other sources' and from its language's."""
+    return source_divergence.divergence_report(_table(spark, source_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five quality filters remove from every source, in every order."""
+    counts = filter_audit.failure_counts(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+    return filter_audit.audit_orders(counts)

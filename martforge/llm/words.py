@@ -6,6 +6,7 @@ one block of bytes is expanded at a time, so memory follows the text's size, not
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+_SPACE = re.compile(rb"[ \t-\r]")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _JOIN = np.uint64(0xD1342543DE82EF95)
@@ -28,6 +30,8 @@ def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
 
 #: Letters, digits and every character beyond ASCII.
 LETTERS_AND_DIGITS = byte_class((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
+#: Letters and every character beyond ASCII.
+LETTERS = byte_class((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 #: Everything but ASCII white space.
 NOT_SPACE = ~byte_class((0x20, 0x20), (0x09, 0x0D))
 
@@ -119,3 +123,13 @@ def shingle_sets(texts: pa.Array, inside: np.ndarray, width: int) -> Iterator[np
         else:
             yield np.zeros(0, np.uint64)
         at += count
+
+
+def word_lists(text: bytes, size: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
+    """The words of a UTF-8 text between ASCII white space, in lists that cover about ``size`` bytes each."""
+    at = 0
+    while at < len(text):
+        space = _SPACE.search(text, at + size)
+        end = space.start() if space else len(text)
+        yield text[at:end].split()
+        at = end
