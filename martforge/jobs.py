@@ -250,6 +250,11 @@ def monthly_repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.repeat_buyers_by_month(_tables(spark, source_dir).order_log())
 
 
+def monthly_revenue_by_last_action(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return analytics.revenue_by_last_action(t.order_log(), t.activity_log())
+
+
 def daily_distinct_customers_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_daily_distinct_customers(_tables(spark, source_dir).activity_log())
 

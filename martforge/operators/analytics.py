@@ -14,7 +14,7 @@ from martforge.functions import dates
 from martforge.operators.calendar import d_calendar_observed
 from martforge.operators.dimensions import latest_category
 from martforge.operators.joins import lookup_join, materialize
-from martforge.operators.ordered import next_in_order, previous_in_order
+from martforge.operators.ordered import latest_before, next_in_order, previous_in_order
 from martforge.schemas import MONEY_SUM
 
 
@@ -150,3 +150,19 @@ def repeat_buyers_by_month(order_log: DataFrame, within_days: int = 30, buckets:
                  .agg(F.max(again).alias("_again")))
     return (per_buyer.groupBy("year_num", "month_num")
             .agg(F.count(F.lit(1)).alias("buyers"), F.sum("_again").cast("bigint").alias("repeat_buyers")))
+
+
+def revenue_by_last_action(order_log: DataFrame, activity_log: DataFrame) -> DataFrame:
+    """Monthly order lines and revenue by the kind of site action that the customer took last before ordering.
+
+    ``activity_id`` is NULL where a customer is unknown, took no action before, or took one of unknown
+    kind. Of several actions at once the one with the highest kind counts. Both logs are reduced to one
+    row per customer and time before they are put in order.
+    """
+    dated = F.col("date_time").isNotNull()
+    actions = activity_log.where(dated).groupBy("customer_id", "date_time").agg(F.max("action_id").alias("action_id"))
+    orders = (order_log.where(dated).groupBy("customer_id", "date_time")
+              .agg(F.count(F.lit(1)).alias("lines"), F.sum("payment_amount").alias("payment_amount")))
+    credited = latest_before(orders, actions, "customer_id", "date_time", "action_id", "activity_id")
+    return (credited.groupBy(dates.year_num("date_time").alias("year_num"), dates.month_num("date_time").alias("month_num"), "activity_id")
+            .agg(F.sum("lines").alias("lines"), F.sum("payment_amount").cast(MONEY_SUM).alias("payment_amount")))

@@ -1,15 +1,15 @@
 """Ordered scans that stay spread over many tasks when one key is hot.
 
 A window partitioned by a key sorts all rows of that key in one task, and a
-window without a partition sorts everything in one task. Both helpers here
+window without a partition sorts everything in one task. The helpers here
 range-partition the rows into segments of similar size instead, scan each
 segment with a window, and carry what crosses a segment border through a
-small table with one row per segment (or per key and segment).
+small table with one row per segment.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.operators.joins import lookup_join, materialize
@@ -19,26 +19,37 @@ def _segments(df: DataFrame, buckets: int | None) -> int:
     return buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _in_segments(df: DataFrame, by: list[str], buckets: int | None) -> DataFrame:
+    """The rows in segments that follow each other in the order of ``by``; ``_seg`` numbers them."""
+    return materialize(df.repartitionByRange(_segments(df, buckets), *by).withColumn("_seg", F.spark_partition_id()))
+
+
+def _with_value_beyond(rows: DataFrame, ranged: DataFrame, key: str, order: list[str], value: Column,
+                       following: bool = False) -> DataFrame:
+    """Add ``_beyond``: the nearest non-NULL ``value`` of the same key in earlier segments (or ``following`` ones).
+
+    Segments are ordered by key first, so only the key of the very nearest value can
+    reach into a segment, and one value per segment tells all.
+    """
+    place = F.when(value.isNotNull(), F.struct(key, *order))
+    nearest = (F.min_by if following else F.max_by)(F.struct(F.col(key).alias("key"), value.alias("value")), place)
+    beyond = Window.orderBy(F.desc("_seg") if following else F.asc("_seg")).rowsBetween(Window.unboundedPreceding, -1)
+    borders = materialize(ranged.groupBy("_seg").agg(nearest.alias("_end"))
+                          .select(F.col("_seg").alias("_bseg"), F.last("_end", ignorenulls=True).over(beyond).alias("_end")))
+    return (lookup_join(rows, borders, F.col("_seg") == F.col("_bseg"), "inner")
+            .withColumn("_beyond", F.when(F.col(key) == F.col("_end.key"), F.col("_end.value"))).drop("_bseg", "_end"))
+
+
 def next_in_order(df: DataFrame, key: str, order: str, out: str, buckets: int | None = None) -> DataFrame:
     """Add ``out``: the next larger ``order`` value among the rows of the same ``key``.
 
-    ``(key, order)`` must be unique and non-NULL. The last row of a key gets
-    NULL. Rows are range-partitioned on ``(key, order)``, so a key holding a
-    third of all rows spans several segments; each segment is scanned on its
-    own and the first value of a key's following segment closes its last row.
+    ``(key, order)`` must be unique and non-NULL. The last row of a key gets NULL. A key
+    holding a third of all rows spans several segments.
     """
-    n = _segments(df, buckets)
-    ranged = materialize(df.repartitionByRange(n, key, order).withColumn("_seg", F.spark_partition_id()))
-    firsts = ranged.groupBy(key, "_seg").agg(F.min(order).alias("_first"))
-    # One row per key and segment: a key spans at most every segment once.
-    following = materialize(firsts.select(
-        F.col(key).alias("_key"), F.col("_seg").alias("_kseg"),
-        F.lead("_first").over(Window.partitionBy(key).orderBy("_seg")).alias("_next_seg")))
+    ranged = _in_segments(df, [key, order], buckets)
     inside = ranged.withColumn("_next", F.lead(order).over(Window.partitionBy("_seg", key).orderBy(order)))
-    cond = (F.col(key) == F.col("_key")) & (F.col("_seg") == F.col("_kseg"))
-    joined = lookup_join(inside, following, cond, "inner")
-    return (joined.withColumn(out, F.coalesce("_next", "_next_seg"))
-            .drop("_seg", "_next", "_key", "_kseg", "_next_seg"))
+    return (_with_value_beyond(inside, ranged, key, [order], F.col(order), following=True)
+            .withColumn(out, F.coalesce("_next", "_beyond")).drop("_seg", "_next", "_beyond"))
 
 
 def max_before(df: DataFrame, order: str, value: str, out: str, buckets: int | None = None) -> DataFrame:
@@ -66,21 +77,31 @@ def previous_in_order(df: DataFrame, key: str, order: list[str], value: str, out
                       buckets: int | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the preceding row of the same ``key`` in ``order`` order.
 
-    ``(key, *order)`` must be unique. The first row of a key gets NULL. Rows
-    are range-partitioned on ``(key, *order)``; the first row of a key in a
-    segment takes the value of the key's last row in its preceding segment.
+    ``(key, *order)`` must be unique. The first row of a key gets NULL.
     """
-    n = _segments(df, buckets)
-    ranged = materialize(df.repartitionByRange(n, key, *order).withColumn("_seg", F.spark_partition_id()))
-    lasts = ranged.groupBy(key, "_seg").agg(F.max_by(value, F.struct(*order)).alias("_last"))
-    # One row per key and segment: a key spans at most every segment once.
-    preceding = materialize(lasts.select(
-        F.col(key).alias("_key"), F.col("_seg").alias("_kseg"),
-        F.lag("_last").over(Window.partitionBy(key).orderBy("_seg")).alias("_prev_seg")))
-    within = Window.partitionBy("_seg", key).orderBy(*order)
-    inside = (ranged.withColumn("_pos", F.row_number().over(within))
-              .withColumn("_prev", F.lag(value).over(within)))
-    cond = (F.col(key) == F.col("_key")) & (F.col("_seg") == F.col("_kseg"))
-    joined = lookup_join(inside, preceding, cond, "inner")
-    return (joined.withColumn(out, F.when(F.col("_pos") == 1, F.col("_prev_seg")).otherwise(F.col("_prev")))
-            .drop("_seg", "_pos", "_prev", "_key", "_kseg", "_prev_seg"))
+    ranged = _in_segments(df, [key, *order], buckets)
+    held = F.struct(value)  # never NULL itself, so a NULL value is carried like any other
+    inside = ranged.withColumn("_prev", F.lag(held).over(Window.partitionBy("_seg", key).orderBy(*order)))
+    return (_with_value_beyond(inside, ranged, key, order, held)
+            .withColumn(out, F.coalesce("_prev", "_beyond").getField(value)).drop("_seg", "_prev", "_beyond"))
+
+
+def latest_before(rows: DataFrame, changes: DataFrame, key: str, time: str, value: str, out: str,
+                  buckets: int | None = None) -> DataFrame:
+    """As-of join: add to each row the ``value`` of its key's latest change that is not after the row's time.
+
+    Both tables have the columns ``key`` and ``time``; ``changes`` must be unique in them. All
+    rows are kept, repeated ones too; without such a change, a key or a time, ``out`` is NULL.
+    Rows and changes are stacked and scanned in one order, so neither a key with a third of all
+    rows nor one with very many changes meets in one task.
+    """
+    known = changes.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+    stacked = (known.select(key, time, F.struct(value).alias("_change"), F.lit(0).cast("long").alias("_tie"))
+               # Rows that share key and time come after the change and can be split over segments.
+               .unionByName(rows.withColumn("_tie", F.shiftrightunsigned(F.xxhash64(*rows.columns), 1) + 1),
+                            allowMissingColumns=True))
+    ranged = _in_segments(stacked, [key, time, "_tie"], buckets)
+    so_far = Window.partitionBy("_seg", key).orderBy(time, "_tie").rowsBetween(Window.unboundedPreceding, 0)
+    inside = ranged.withColumn("_latest", F.last("_change", ignorenulls=True).over(so_far)).where(F.col("_change").isNull())
+    return (_with_value_beyond(inside, ranged, key, [time, "_tie"], F.col("_change"))
+            .select(*rows.columns, F.coalesce("_latest", "_beyond").getField(value).alias(out)))

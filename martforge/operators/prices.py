@@ -1,24 +1,25 @@
 """Item price log: typed scan, validity intervals and the list price in force.
 
-A price applies from its ``datetime`` until the item's next price change. The
-as-of lookup joins order lines to these intervals on the item id with a
-range condition; the interval table has one row per item and price change,
-so it is broadcast after a size check and the order log is never shuffled
-or sorted for the lookup.
+A price applies from its ``datetime`` until the item's next price change. While
+the price log is small and no item has many changes, the intervals are broadcast
+and the order log is not shuffled; otherwise both logs are scanned in one order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import dates
-from martforge.operators.joins import lookup_join, materialize
-from martforge.operators.ordered import next_in_order
+from martforge.operators.joins import fits_broadcast, materialize
+from martforge.operators.ordered import latest_before, next_in_order
 from martforge.schemas import MONEY, MONEY_SUM
 
 REQUIRED = ["datetime", "item_id", "price"]
 
+# An order line that looks up its price by a join meets all prices of its item.
+MOST_PRICES_PER_LOOKUP = 100
+
 
 def usable_price_rows(price_log: DataFrame) -> DataFrame:
     """Price rows with a start time, an item and a price."""
@@ -31,27 +32,35 @@ def quarantined_price_rows(price_log: DataFrame) -> DataFrame:
     return price_log.where(missing).withColumn("reason", F.lit("missing_field"))
 
 
+def price_changes(price_log: DataFrame) -> DataFrame:
+    """One price per item and time; of several at the same time the highest applies."""
+    return usable_price_rows(price_log).groupBy("item_id", "datetime").agg(F.max("price").alias("price"))
+
+
 def price_validity_intervals(price_log: DataFrame) -> DataFrame:
     """Per item, non-overlapping intervals [valid_from, valid_to) with the price in force.
 
     Of several prices at the same time the highest applies; ``valid_to`` of an
     item's latest price is NULL.
     """
-    changes = (usable_price_rows(price_log).groupBy("item_id", "datetime")
-               .agg(F.max("price").alias("price")))
     # An item repriced in a third of all rows still spans many tasks.
-    return (next_in_order(changes, "item_id", "datetime", "valid_to")
+    return (next_in_order(price_changes(price_log), "item_id", "datetime", "valid_to")
             .select("item_id", F.col("datetime").alias("valid_from"), "valid_to", "price"))
 
 
 def list_price_asof(order_log: DataFrame, price_log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Each order line with the list price of its item in force at its time (NULL if none)."""
     keep = keep or ["id", "item_id", "date_time"]
-    intervals = materialize(price_validity_intervals(price_log).select(
-        F.col("item_id").alias("_item"), "valid_from", "valid_to", F.col("price").alias("list_price")))
-    cond = ((F.col("item_id") == F.col("_item")) & (F.col("date_time") >= F.col("valid_from"))
-            & (F.col("valid_to").isNull() | (F.col("date_time") < F.col("valid_to"))))
-    return lookup_join(order_log.select(*keep), intervals, cond, "left").select(*keep, "list_price")
+    lines = order_log.select(*keep)
+    changes = materialize(price_changes(price_log))
+    most = changes.groupBy("item_id").count().agg(F.max("count")).first()[0] or 0
+    if most > MOST_PRICES_PER_LOOKUP or not fits_broadcast(changes, changes.count()):
+        return latest_before(lines, changes.withColumnRenamed("datetime", "date_time"), "item_id", "date_time", "price", "list_price")
+    intervals = changes.select(F.col("item_id").alias("_item"), F.col("datetime").alias("_from"), F.col("price").alias("list_price"),
+                               F.lead("datetime").over(Window.partitionBy("item_id").orderBy("datetime")).alias("_to"))
+    cond = ((F.col("item_id") == F.col("_item")) & (F.col("date_time") >= F.col("_from"))
+            & (F.col("_to").isNull() | (F.col("date_time") < F.col("_to"))))
+    return lines.join(F.broadcast(intervals), cond, "left").select(*keep, "list_price")
 
 
 def f_daily_sales_list_price(order_log: DataFrame, price_log: DataFrame, calendar: DataFrame) -> DataFrame:

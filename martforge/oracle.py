@@ -70,6 +70,7 @@ ORACLE_FILES = {
     "d_calendar_range": ("martforge.operators.sql", "order_span_calendar.sql"),
     "customer_city_moves": ("martforge.operators.sql", "customer_city_moves.sql"),
     "repeat_buyers_by_month": ("martforge.operators.sql", "repeat_buyers_by_month.sql"),
+    "revenue_by_last_action": ("martforge.operators.sql", "revenue_by_last_action.sql"),
 }
 
 

@@ -68,6 +68,7 @@ JOBS = {
     "d_calendar_range": jobs.order_span_calendar,
     "customer_city_moves": jobs.customers_moving_between_cities,
     "repeat_buyers_by_month": jobs.monthly_repeat_buyers,
+    "revenue_by_last_action": jobs.monthly_revenue_by_last_action,
 }
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from martforge.operators.analytics import customer_city_moves, repeat_buyers_by_month
+from collections import defaultdict
+
+from martforge.operators.analytics import customer_city_moves, repeat_buyers_by_month, revenue_by_last_action
 from martforge.operators.ordered import max_before, next_in_order, previous_in_order
-from martforge.operators.prices import price_validity_intervals
+from martforge.operators.prices import list_price_asof, price_validity_intervals
 from martforge.operators.quality import late_order_lines
 
 
@@ -166,3 +168,61 @@ def test_highest_city_per_line_with_a_hot_customer(spark):
             best[c] = max(best.get(c, city), city)
     expected = sorted((i, c, city, best.get(c) if c is not None else None) for i, c, city in rows)
     assert got == expected
+
+
+def _in_segments(spark, n: int, action):
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        return action()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_revenue_by_last_action_of_a_hot_customer(spark):
+    rng = random.Random(31)
+
+    def event(amount_or_action):
+        # Customer 3 takes part in most events; few of them have actions, so credit crosses segments.
+        return (3 if rng.random() < 0.7 else rng.choice([1, 2, 4, None]),
+                _ts(rng.randrange(90), rng.randrange(5)) if rng.random() < 0.95 else None, amount_or_action)
+
+    orders = [event(rng.choice([None, 1, 2, 5])) for _ in range(600)]
+    actions = [event(rng.choice([None, 1, 2, 3])) for _ in range(40)]
+    orders += orders[:50]
+    actions += actions[:10]
+    order_log = spark.createDataFrame(orders, "customer_id long, date_time timestamp_ntz, payment_amount int")
+    activity_log = spark.createDataFrame(actions, "customer_id long, date_time timestamp_ntz, action_id long")
+    got = _in_segments(spark, 5, lambda: {tuple(r[:3]): tuple(r[3:]) for r in revenue_by_last_action(order_log, activity_log).collect()})
+    expected = defaultdict(lambda: [0, None])
+    for customer, time, amount in orders:
+        if time is None:
+            continue
+        before = [(t, -1 if kind is None else kind) for c, t, kind in actions if c == customer and None not in (c, t) and t <= time]
+        kind = max(before)[1] if before else -1
+        group = expected[time.year, time.month, None if kind == -1 else kind]
+        group[0] += 1
+        if amount is not None:
+            group[1] = (group[1] or 0) + amount
+    assert got == {key: tuple(values) for key, values in expected.items()}
+
+
+def test_list_prices_of_a_hot_item(spark):
+    rng = random.Random(37)
+    prices = [(7 if rng.random() < 0.8 else rng.choice([8, 9, None]), _ts(rng.randrange(50), rng.randrange(9)), rng.randrange(1, 9))
+              for _ in range(400)]
+    lines = [(i, 7 if i % 3 else rng.choice([8, 9, 10, None]), _ts(rng.randrange(-2, 60), rng.randrange(9)) if i % 19 else None)
+             for i in range(500)]
+    lines += [(1000, 7, _ts(20))] * 100
+    price_log = spark.createDataFrame(prices, "item_id int, datetime timestamp_ntz, price int")
+    order_log = spark.createDataFrame(lines, "id long, item_id int, date_time timestamp_ntz")
+    got = _in_segments(spark, 5, lambda: sorted(map(str, list_price_asof(order_log, price_log).collect())))
+    few = _in_segments(spark, 5, lambda: {r.id: r.list_price for r in list_price_asof(order_log, price_log.where("item_id != 7")).collect()})
+
+    def in_force(item, time):
+        before = [(t, price) for i, t, price in prices if i == item and None not in (i, time) and t <= time]
+        return max(before)[1] if before else None
+
+    expected = [(i, item, time, in_force(item, time)) for i, item, time in lines]
+    assert got == sorted(map(str, spark.createDataFrame(expected, "id long, item_id int, date_time timestamp_ntz, list_price int").collect()))
+    # Few prices per item are looked up by a join instead.
+    assert few == {i: None if item == 7 else price for i, item, _, price in expected}
