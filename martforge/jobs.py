@@ -423,6 +423,11 @@ def daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("mart", "f_daily_sales")
 
 
+def documented_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the star schema of five dimensions and three facts; its tables with their totals."""
+    return refresh.build_documented_mart(new_warehouse(spark, source_dir), _tables(spark, source_dir).price_log())
+
+
 def resumed_daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """A daily run stopped twice (mid-load, then between the refreshes) and started again each time."""
     wh = new_warehouse(spark, source_dir)

@@ -8,6 +8,8 @@ built on. For a key that never changes use :func:`date_keys`.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +50,15 @@ def d_calendar_observed(order_log: DataFrame) -> DataFrame:
     )
 
 
+def d_calendar_datekey(*times: DataFrame) -> DataFrame:
+    """Calendar of every day that occurs in any of the given one-column tables of times, with YYYYMMDD keys."""
+    days = reduce(DataFrame.union, [observed_days(log, log.columns[0], keep_null=False) for log in times]).distinct()
+    d = F.col("fact_date")
+    return days.select(dates.date_key(d).alias("date_id"), "fact_date", dates.day_num(d).alias("day_num"),
+                       dates.month_num(d).alias("month_num"), dates.month_name_long(d).alias("month_name"),
+                       dates.year_num(d).alias("year_num"))
+
+
 def calendar_from_bounds(bounds: DataFrame) -> DataFrame:
     """Gap-free calendar for each (lo, hi) row of ``bounds``, both ends included.
 

@@ -7,7 +7,7 @@ rows. Dimension ids are therefore not unique.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.operators.joins import lookup_join, materialize
@@ -54,6 +54,25 @@ def d_customer(order_log: DataFrame) -> DataFrame:
     return correlated_max(spellings, "customer_id", "_city", "city_id", ["customer_id", "first_name", "last_name"])
 
 
+def d_customer_by_month(order_log: DataFrame) -> DataFrame:
+    """The customer dimension as it stood after each month of dated orders, in one table.
+
+    A row holds for the months from ``since`` on, up to but not including ``until`` (NULL: to this day).
+    """
+    month = F.trunc(F.to_date("date_time"), "month")
+    spellings = order_log.groupBy("customer_id", "first_name", "last_name").agg(F.min(month).alias("_first"))
+    # One row per customer and month, so a window per customer stays short.
+    highest = (order_log.where(F.col("customer_id").isNotNull()).groupBy("customer_id", month.alias("_month"))
+               .agg(F.max("city_id").alias("city_id")))
+    so_far = Window.partitionBy("customer_id").orderBy("_month")
+    cities = (highest.withColumn("city_id", F.max("city_id").over(so_far))
+              .groupBy("customer_id", "city_id").agg(F.min("_month").alias("_from"))
+              .withColumn("until", F.lead("_from").over(Window.partitionBy("customer_id").orderBy("_from")))
+              .withColumnRenamed("customer_id", "_customer"))
+    return (spellings.join(cities, (F.col("customer_id") == F.col("_customer")) & (F.col("until").isNull() | (F.col("until") > F.col("_first"))), "left")
+            .select("customer_id", "first_name", "last_name", "city_id", F.greatest("_first", "_from").alias("since"), "until"))
+
+
 def d_item(order_log: DataFrame) -> DataFrame:
     """Distinct (item_id, item_name) pairs, NULLs kept."""
     return distinct_rows(order_log, ["item_id", "item_name"])

@@ -116,6 +116,12 @@ def f_activity(activity_log: DataFrame, calendar: DataFrame, clicks: bool = Fals
             .select("activity_id", "date_id", "click_number"))
 
 
+def f_activity_datekey(activity_log: DataFrame) -> DataFrame:
+    """Clicks per (action kind, day), also on days without orders, keyed by the stable YYYYMMDD date key."""
+    return (activity_by_day(activity_log, clicks=True)
+            .select("activity_id", dates.date_key("_day").alias("date_id"), "click_number"))
+
+
 def f_research(research: DataFrame) -> DataFrame:
     """Market quantity and amount per (YYYYMMDD day, category, city); unknown categories kept."""
     return (research.withColumn("date_id", dates.date_key(dates.day_of("date_id")))

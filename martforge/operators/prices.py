@@ -63,8 +63,11 @@ def list_price_asof(order_log: DataFrame, price_log: DataFrame, keep: list[str]
     return lines.join(F.broadcast(intervals), cond, "left").select(*keep, "list_price")
 
 
-def f_daily_sales_list_price(order_log: DataFrame, price_log: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Daily sales fact whose price is the exact mean list price of the group's priced lines."""
+def f_daily_sales_list_price(order_log: DataFrame, price_log: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """Daily sales fact whose price is the exact mean list price of the group's priced lines.
+
+    Days have their key in ``calendar``, or without one their YYYYMMDD key.
+    """
     from martforge.operators.facts import FACT_SALES_COLUMNS, key_by_calendar
 
     lines = list_price_asof(order_log.where(F.col("date_time").isNotNull()), price_log,
@@ -74,4 +77,6 @@ def f_daily_sales_list_price(order_log: DataFrame, price_log: DataFrame, calenda
              .agg(F.round(F.try_divide(F.sum("list_price"), F.count("list_price")), 2).cast(MONEY).alias("price"),
                   F.sum("quantity").alias("quantity"),
                   F.sum("payment_amount").cast(MONEY_SUM).alias("payment_amount")))
+    if calendar is None:
+        return daily.withColumn("date_id", dates.date_key("_day")).select(*FACT_SALES_COLUMNS)
     return key_by_calendar(daily, calendar).select(*FACT_SALES_COLUMNS)

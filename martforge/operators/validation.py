@@ -111,21 +111,20 @@ class ParsedReports:
                     breaks_rule(F.col(f"raw_{col}"), kind, dtypes[col]))
         flagged = lines.select(
             "report_id", "file_name", "line_no", bad_count.alias("_bad_count"),
-            *([F.col("raw_id")] if "id" in kinds else []),
+            *([to_integer(F.col("raw_id"), "bigint").alias("_id")] if "id" in kinds else []),
             *[reduce(lambda a, b: a | b, conds).alias(f"_{reason}") for reason, conds in checks.items()])
         reasons = [F.when(F.col("_bad_count"), F.lit("field_count"))]
         if "id" in kinds:
-            # An id shared by several well-formed lines of one file rejects all of them. The
+            # An id (7, 7.0 and 07 are the same) shared by several well-formed lines of one file rejects all of them. The
             # shared ids are found by an aggregate (partial counts before the shuffle), so
             # many lines without an id never meet in one task.
-            shared = (flagged.where(~F.col("_bad_count") & F.col("raw_id").isNotNull())
-                      .groupBy("report_id", "file_name", "raw_id").agg(F.count(F.lit(1)).alias("_n"))
-                      .where(F.col("_n") > 1).select("report_id", "file_name", "raw_id",
+            shared = (flagged.where(~F.col("_bad_count") & F.col("_id").isNotNull())
+                      .groupBy("report_id", "file_name", "_id").agg(F.count(F.lit(1)).alias("_n"))
+                      .where(F.col("_n") > 1).select("report_id", "file_name", "_id",
                                                      F.lit(True).alias("_shared")))
             # At most one row per shared id; adaptive execution picks the join from its runtime size.
-            flagged = flagged.join(shared, ["report_id", "file_name", "raw_id"], "left")
-            invalid_id = F.col("raw_id").isNull() | to_integer(F.col("raw_id"), "bigint").isNull()
-            reasons.append(F.when(~F.col("_bad_count") & (invalid_id | F.col("_shared").isNotNull()),
+            flagged = flagged.join(shared, ["report_id", "file_name", "_id"], "left")
+            reasons.append(F.when(~F.col("_bad_count") & (F.col("_id").isNull() | F.col("_shared").isNotNull()),
                                   F.lit("bad_id")))
         for reason in checks:
             reasons.append(F.when(~F.col("_bad_count") & F.col(f"_{reason}"), F.lit(reason)))
@@ -136,6 +135,24 @@ class ParsedReports:
         """Every data line that breaks a stage rule, once per broken rule."""
         return reduce(DataFrame.unionByName, [self.table_rejects(t) for t in COLUMN_KINDS])
 
+    def header_rejects(self) -> DataFrame:
+        """Files that can't be bound to their stage table by name, as rejects of line 0.
+
+        The header is missing, names a column that the table lacks, or names one twice. Only the first
+        column may go without a name; it is a row index.
+        """
+        files = [f"{table}.csv" for table in COLUMN_KINDS]
+        known = F.create_map(*(x for table, kinds in COLUMN_KINDS.items()
+                               for x in (F.lit(f"{table}.csv"), F.array(*map(F.lit, kinds)))))[F.col("file_name")]
+        named = F.when(F.get("header", F.lit(0)) == "", F.slice("header", 2, F.size("header"))).otherwise(F.col("header"))
+        headers = self.headers.where(F.col("file_name").isin(files)).select("report_id", "file_name", named.alias("named"), known.alias("known"))
+        reason = (F.when(F.size(F.array_except("named", "known")) > 0, "unknown_column")
+                  .when(F.size(F.array_distinct("named")) < F.size("named"), "repeated_column"))
+        wrong = headers.select("report_id", "file_name", reason.alias("reason")).where("reason is not null")
+        without = (self.lines.where(F.col("file_name").isin(files)).groupBy("report_id", "file_name").agg(F.min("line_no").alias("first"))
+                   .where("first > 0").select("report_id", "file_name", F.lit("missing_header").alias("reason")))
+        return wrong.union(without).select("report_id", "file_name", F.lit(0).alias("line_no"), "reason")
+
     def typed(self, table: str) -> DataFrame:
         """Data lines of ``{table}.csv`` converted to the stage types (invalid values NULL).
 

@@ -64,6 +64,7 @@ ORACLE_FILES = {
     "refresh_dimensions": ("martforge.plans.sql", "dimension_refresh.sql"),
     "refresh_facts": ("martforge.plans.sql", "fact_refresh.sql"),
     "catch_up_monthly_runs": ("martforge.plans.sql", "monthly_catch_up.sql"),
+    "build_documented_mart": ("martforge.plans.sql", "documented_mart.sql"),
     "item_name_variants": ("martforge.operators.sql", "items_with_name_variants.sql"),
     "insert_select": ("martforge.plans.sql", "appended_city_pairs.sql"),
     "setup_warehouse": ("martforge.plans.sql", "warehouse_setup.sql"),

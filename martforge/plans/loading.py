@@ -17,16 +17,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from martforge import schemas
-from martforge.functions.csvtext import csv_fields, split_fields
+from martforge.functions.csvtext import csv_fields
 from martforge.operators.joins import lookup_join, materialize
-from martforge.operators.validation import COLUMN_KINDS, ParsedReports, typed_value
+from martforge.operators.quality import stored_key_clashes
+from martforge.operators.validation import COLUMN_KINDS, ParsedReports, breaks_rule, typed_value
 from martforge.plans.ids import assign_serial_ids
 from martforge.plans.warehouse import LINE_COLUMN, Warehouse
+from martforge.sources.csv_files import report_folder_lines
 from martforge.sources.parquet import SourceTables
 from martforge.sources.report_files import extract_lines
 
@@ -85,20 +87,21 @@ def _append_with_ids(warehouse: Warehouse, table: str, rows: DataFrame, replace:
 
 
 def load_report(warehouse: Warehouse, report_lines: DataFrame, replace: bool = False,
-                skip_loaded: bool = False, after_append=None) -> DataFrame:
+                skip_loaded: bool = False, after_append=None, unique_lines: bool = False) -> DataFrame:
     """Load every delivered report; returns one row per report and stage table.
 
     ``replace`` makes reloading a report replace its earlier rows in all stage
     tables, also where the new report has no file, instead of doubling them. ``skip_loaded`` leaves reports the manifest lists as loaded
     alone (a resumed run). ``after_append(table)`` is called after each
-    table's append, which lets a caller stop a run part way.
+    table's append, which lets a caller stop a run part way. ``unique_lines``
+    says that no line is repeated, which saves a shuffle.
 
-    Lines that fail a check are stored with their reasons in
-    ``quarantine.report_lines``, and the manifest lists rejected reports too.
+    Lines that fail a check, and headers that don't fit the stage table, are stored with their
+    reasons in ``quarantine.report_lines``, and the manifest lists rejected reports too.
     """
-    parsed = ParsedReports(report_lines)
+    parsed = ParsedReports(report_lines, unique_lines)
     reports = materialize(parsed.lines.select("report_id").distinct())
-    warehouse.replace("quarantine", "report_lines", parsed.rejects())
+    warehouse.replace("quarantine", "report_lines", parsed.rejects().unionByName(parsed.header_rejects()))
     rejected = materialize(warehouse.read("quarantine", "report_lines").select("report_id").distinct())
     todo = lookup_join(reports, rejected, "report_id", "left_anti")
     if skip_loaded:
@@ -133,6 +136,11 @@ def load_report(warehouse: Warehouse, report_lines: DataFrame, replace: bool = F
     return status
 
 
+def load_csv_folder(warehouse: Warehouse, path: str, **options) -> DataFrame:
+    """Load every report found under a folder of CSV files; see :func:`load_report` for options and result."""
+    return load_report(warehouse, report_folder_lines(warehouse.spark, path), unique_lines=True, **options)
+
+
 def _empty_missing(warehouse: Warehouse, table: str, reports: DataFrame, written: DataFrame) -> None:
     """Remove rows that an earlier load of these reports left, where the new load has none (one id per report)."""
     stored = warehouse.stage_loads(table) & {row[0] for row in reports.collect()}
@@ -145,20 +153,30 @@ def _per_table(reports: DataFrame) -> DataFrame:
     return reports.select("report_id", F.explode(F.array(*[F.lit(n) for n in STAGE_NAMES])).alias("table_name"))
 
 
+def append_keeping_ids(warehouse: Warehouse, table: str, batch: DataFrame, load_id: str) -> DataFrame:
+    """Append a batch that keeps its own ids, unless any of them is NULL, repeated or stored already.
+
+    Returns the clashes (see :func:`martforge.operators.quality.stored_key_clashes`). If there is any, the
+    whole batch is refused and the table stays as it was.
+    """
+    clashes = materialize(stored_key_clashes(batch, warehouse.stage(table)))
+    if clashes.isEmpty():
+        warehouse.append_stage(table, batch, load_id)
+    return clashes
+
+
 def append_by_name(warehouse: Warehouse, report_lines: DataFrame, table: str) -> None:
     """Append every ``{table}.csv`` file's lines to the stage table, binding columns by header name.
 
-    A column the file lacks is NULL; the file's id is replaced by a new one, and a column without a
-    name is a row index that is left out. A
-    header naming a column the table lacks fails the load before anything is written.
+    A column the file lacks is NULL; the file's id is replaced by a new one, and a first column without
+    a name is a row index that is left out. A header that doesn't fit the table, or a line with an invalid
+    value or field count, fails the load before anything is written.
     """
     parsed = ParsedReports(report_lines.where(F.col("file_name") == f"{table}.csv"))
-    known = list(COLUMN_KINDS[table])
-    unknown = (parsed.headers
-               .select("report_id", F.explode("header").alias("column_name"))
-               .where((F.col("column_name") != "") & ~F.col("column_name").isin(known)).limit(1).collect())
-    if unknown:
-        raise LoadError(f"{table}.csv of report {unknown[0][0]} names unknown column {unknown[0][1]!r}")
+    # The file's own ids are dropped, so they may be anything.
+    wrong = parsed.header_rejects().unionByName(parsed.table_rejects(table).where("reason != 'bad_id'")).limit(1).collect()
+    if wrong:
+        raise LoadError(f"{table}.csv of report {wrong[0]['report_id']}, line {wrong[0]['line_no']}: {wrong[0]['reason']}")
     rows = parsed.typed(table).withColumnRenamed("line_no", LINE_COLUMN)
     _append_with_ids(warehouse, table, rows, replace=False)
 
@@ -167,18 +185,20 @@ def append_by_position(warehouse: Warehouse, report_lines: DataFrame, table: str
     """Append every ``{table}.csv`` file's lines by field position, ignoring header names.
 
     Field i goes to stage column i. A file whose header or any line has another
-    field count than the table's columns fails the load before anything is written.
+    field count than the table's columns, or that holds an invalid value, fails the
+    load before anything is written.
     """
     columns = [f.name for f in schemas.STAGE_TABLES[table].fields]
     lines = materialize(extract_lines(report_lines.where(F.col("file_name") == f"{table}.csv")))
-    sized = lines.select("report_id", "line_no", F.size(split_fields("line")).alias("n"),
-                         csv_fields("line").alias("fields"))
-    wrong = sized.where(F.col("n") != len(columns)).select("report_id", "line_no").limit(1).collect()
-    if wrong:
-        raise LoadError(f"{table}.csv of report {wrong[0][0]} has a line ({wrong[0][1]}) "
-                        f"without {len(columns)} fields")
+    sized = lines.select("report_id", "line_no", csv_fields("line").alias("fields"))
     kinds = COLUMN_KINDS[table]
     types = {f.name: f.dataType for f in schemas.STAGE_TABLES[table].fields}
+    broken = [breaks_rule(F.get(F.col("fields"), i), kinds[c], types[c]) for i, c in enumerate(columns)]
+    reason = (F.when(F.size("fields") != len(columns), f"not {len(columns)} fields")
+              .when((F.col("line_no") > 0) & reduce(Column.__or__, broken), "invalid value"))
+    wrong = sized.select("report_id", "line_no", reason.alias("reason")).where("reason is not null").limit(1).collect()
+    if wrong:
+        raise LoadError(f"{table}.csv of report {wrong[0]['report_id']}, line {wrong[0]['line_no']}: {wrong[0]['reason']}")
     rows = sized.where(F.col("line_no") > 0).select(
         "report_id", F.col("line_no").alias(LINE_COLUMN),
         *[typed_value(F.get(F.col("fields"), i), kinds[c], types[c]).cast(types[c]).alias(c)

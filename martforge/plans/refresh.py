@@ -9,12 +9,13 @@ calendar key is an ordinal that changes when earlier days appear.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions import dates
-from martforge.operators import calendar, dimensions, facts
+from martforge.operators import calendar, dimensions, facts, prices
 from martforge.operators.joins import materialize
 from martforge.plans.loading import load_report
 from martforge.plans.warehouse import Warehouse
@@ -22,6 +23,7 @@ from martforge.schemas import MONEY_SUM
 
 DIMENSIONS = ("d_calendar", "d_customer", "d_item")
 FACTS = ("f_activity", "f_daily_sales")
+DOCUMENTED_MART = ("d_calendar", "d_customer", "d_item", "d_city", "d_category", "f_activity", "f_daily_sales", "f_research")
 
 
 class RunInterrupted(RuntimeError):
@@ -62,6 +64,33 @@ def refresh_facts(warehouse: Warehouse) -> DataFrame:
     return _counts(warehouse, "mart", FACTS)
 
 
+def build_documented_mart(warehouse: Warehouse, price_log: DataFrame) -> DataFrame:
+    """Build the whole star schema with stable YYYYMMDD date keys and publish its eight tables together.
+
+    The calendar holds every day of the order, activity and research rows, so each dated fact row finds
+    its day. Returns each table's row count with the totals of its quantities and amounts, if it has any.
+    """
+    orders, activity, research = (warehouse.stage(name) for name in ("user_order_log", "user_activity_log", "customer_research"))
+    warehouse.publish({
+        ("mart", "d_calendar"): calendar.d_calendar_datekey(orders.select("date_time"), activity.select("date_time"), research.select("date_id")),
+        ("mart", "d_customer"): dimensions.d_customer(orders),
+        ("mart", "d_item"): dimensions.d_item_categorized(orders, price_log),
+        ("mart", "d_city"): dimensions.d_city(orders),
+        ("mart", "d_category"): dimensions.d_category(price_log),
+        ("mart", "f_activity"): facts.f_activity_datekey(activity),
+        ("mart", "f_daily_sales"): prices.f_daily_sales_list_price(orders, price_log),
+        ("mart", "f_research"): facts.f_research(research),
+    })
+    totals = []
+    for name, table in warehouse.read_together("mart", DOCUMENTED_MART).items():
+        quantity = next((c for c in ("quantity", "click_number") if c in table.columns), None)
+        amount = next((c for c in ("payment_amount", "amount") if c in table.columns), None)
+        totals.append(table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+                                F.sum(quantity or F.lit(None).cast("long")).alias("quantity"),
+                                F.sum(amount or F.lit(None).cast("decimal(38,2)")).cast("decimal(38,2)").alias("amount")))
+    return reduce(DataFrame.unionByName, totals)
+
+
 def report_to_mart(warehouse: Warehouse, report_lines: DataFrame,
                    on_step: Callable[[str], None] | None = None) -> DataFrame:
     """The daily run: load the delivered reports, then rebuild and publish the mart's five tables together.
@@ -102,12 +131,15 @@ def catch_up_monthly_runs(warehouse: Warehouse, first_month: str, last_month: st
     next month and replaces the mart of the previous run. Sales groups are
     (day, item, customer), so a group's values never depend on the cut-off:
     the daily aggregate is computed once, stored, and each run only selects
-    its days, renumbers the calendar and publishes. Returns one row per run.
+    its days, renumbers the calendar and publishes. Customers and items are likewise
+    prepared for all months before the runs. Returns one row per run.
     """
     spark = warehouse.spark
     log = warehouse.stage("user_order_log").where(F.col("date_time").isNotNull())
     daily = materialize(facts.daily_sales_by_day(log))
     day_list = materialize(calendar.observed_days(log, keep_null=False))
+    customers = materialize(dimensions.d_customer_by_month(log))
+    items = materialize(log.groupBy("item_id", "item_name").agg(F.min(dates.day_of("date_time")).alias("since")))
     months = spark.sql(f"SELECT explode(sequence(DATE'{first_month}', DATE'{last_month}', "
                        f"INTERVAL 1 MONTH)) AS m").collect()
     results = []
@@ -120,7 +152,12 @@ def catch_up_monthly_runs(warehouse: Warehouse, first_month: str, last_month: st
             dates.month_name_long("fact_date").alias("month_name"),
             dates.year_num("fact_date").alias("year_num"))
         sales = facts.key_by_calendar(daily.where(F.col("_day") < cutoff), cal).select(*facts.FACT_SALES_COLUMNS)
-        warehouse.publish({("mart", "d_calendar"): cal, ("mart", "f_daily_sales"): sales})
+        warehouse.publish({
+            ("mart", "d_calendar"): cal,
+            ("mart", "d_customer"): customers.where((F.col("since") <= month) & (F.col("until").isNull() | (F.col("until") > month))).drop("since", "until"),
+            ("mart", "d_item"): items.where(F.col("since") < cutoff).drop("since"),
+            ("mart", "f_daily_sales"): sales,
+        })
         built = warehouse.read("mart", "f_daily_sales").agg(
             F.count(F.lit(1)).alias("sales_rows"),
             F.sum("payment_amount").cast(MONEY_SUM).alias("payment_amount")).first()

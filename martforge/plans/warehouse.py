@@ -4,13 +4,15 @@ Layers (``stage``, ``prod``, ``mart``, ``quarantine``) are catalog databases
 whose data lives under one root folder. An optional prefix names an isolated
 environment (``dev_stage``, ``dev_mart``, ...).
 
-Every published table is a catalog view over an immutable physical version.
-Replacing a table writes a new version and only then repoints the view, so a
-reader sees the old rows or the new rows, never a partial table, and a write
-that fails leaves the previous rows readable. :meth:`Warehouse.publish` writes
-all versions of a refresh before it repoints any view. Old versions are kept;
-expiring them is left to the operator's retention policy. The design assumes
-one writer at a time.
+Every published table has immutable physical versions. Replacing tables writes
+their new versions first; then one record, appended to ``_publications`` as one
+file, switches all of them. :meth:`Warehouse.read` goes by that record, so a
+reader sees the old rows of all tables or the new rows of all, wherever a run
+stops. Catalog views of the same names serve SQL users; they follow one by one,
+and opening the warehouse brings any that a stopped run left behind up to date.
+Another process sees later publications when it opens the warehouse again. Old
+versions are kept; expiring them is left to the operator's retention policy.
+The design assumes one writer at a time.
 
 Stage tables are appended to instead: they are physical tables partitioned by
 ``_load``, the id of the load that wrote the rows, so one load's rows can be
@@ -30,7 +32,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +55,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        # (layer, name) -> physical table and columns; replaced as a whole, never changed in place.
+        self._published: dict[tuple[str, str], tuple[str, list[str]]] = {}
 
     # --- names ---------------------------------------------------------------
 
@@ -74,11 +78,13 @@ class Warehouse:
         log = self._notes(PUBLICATIONS)
         if log is not None:
             latest = log.groupBy("layer", "name").agg(F.max_by(F.struct("physical", "columns"), "published_at").alias("last"))
-            for row in latest.collect():  # one row per table
-                if not self.exists(row["layer"], row["name"]):
-                    self._attach(row["layer"], row["last"]["physical"])
-                    if row["name"] != row["last"]["physical"]:
-                        self._point_view(row["layer"], row["name"], row["last"]["physical"], row["last"]["columns"])
+            rows = latest.collect()  # one row per table
+            for row in rows:
+                self._attach(row["layer"], row["last"]["physical"])
+            self._published = {(row["layer"], row["name"]): tuple(row["last"]) for row in rows if row["name"] != row["last"]["physical"]}
+            for (layer, name), (physical, columns) in self._published.items():
+                if self._view_target(layer, name) != physical:
+                    self._point_view(layer, name, physical, columns)
         return self
 
     def location(self, layer: str, name: str) -> str:
@@ -86,7 +92,7 @@ class Warehouse:
 
     def _attach(self, layer: str, physical: str) -> None:
         """Enter a table that is stored under the root, but unknown to this process, into the catalog."""
-        if not self.exists(layer, physical):
+        if not self.spark.catalog.tableExists(f"{self.database(layer)}.{physical}"):
             self.spark.catalog.createTable(f"{self.database(layer)}.{physical}", self.location(layer, physical), "parquet")
             if any(c.isPartition for c in self.spark.catalog.listColumns(f"{self.database(layer)}.{physical}")):
                 self.spark.sql(f"ALTER TABLE {self.qualified(layer, physical)} RECOVER PARTITIONS")
@@ -115,13 +121,22 @@ class Warehouse:
             for (layer, name), (physical, columns) in tables.items()])
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")
+        return (layer, name) in self._published or self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")
 
     def read(self, layer: str, name: str, columns: list[str] | None = None) -> DataFrame:
         """Read a stored table, optionally only the listed columns."""
-        df = self.spark.table(self.qualified(layer, name))
+        df = self.read_together(layer, [name])[name]
         return df.select(*columns) if columns else df
 
+    def read_together(self, layer: str, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Read several tables as one publication left them, even if another thread publishes meanwhile."""
+        published = self._published
+        tables = {}
+        for name in names:
+            physical, columns = published.get((layer, name), (name, ["*"]))
+            tables[name] = self.spark.table(self.qualified(layer, physical)).select(*columns)
+        return tables
+
     def row_count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()
 
@@ -131,8 +146,12 @@ class Warehouse:
         return f"{name}__v{time.time_ns()}_{uuid.uuid4().hex[:6]}"
 
     def physical_of(self, layer: str, name: str) -> str | None:
-        """The physical table behind a published view, or None."""
-        if not self.exists(layer, name):
+        """The physical table behind a published table, or None."""
+        return self._published.get((layer, name), (None,))[0]
+
+    def _view_target(self, layer: str, name: str) -> str | None:
+        """The physical table that a catalog view shows, or None."""
+        if not self.spark.catalog.tableExists(f"{self.database(layer)}.{name}"):
             return None
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(layer, name)}").collect()
         props = {r[0]: r[1] for r in rows}
@@ -153,13 +172,15 @@ class Warehouse:
 
     def publish(self, tables: dict[tuple[str, str], DataFrame],
                 before_publishing: Callable[[], None] = lambda: None) -> dict[tuple[str, str], str]:
-        """Replace several tables together: write every new version, then repoint every view.
+        """Replace several tables together: write every new version, then switch all of them by one record.
 
-        If any write fails, no view has moved and all previous tables stay readable.
+        If the run fails or stops before that record is complete, all previous tables stay readable;
+        from then on, all new ones are.
         """
         written = {key: self._write_version(key[0], key[1], df) for key, df in tables.items()}
         before_publishing()
         self.note_publications(written)
+        self._published = {**self._published, **written}
         for (layer, name), (physical, columns) in written.items():
             self._point_view(layer, name, physical, columns)
         return {key: physical for key, (physical, _) in written.items()}

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.functions.csvtext import csv_fields, header_names, split_fields
+from martforge.functions.csvtext import csv_fields, header_names
 from martforge.operators.joins import lookup_join, materialize
 
 EXTRACT_NAMES = ["user_order_log.csv", "user_activity_log.csv", "customer_research.csv"]
@@ -47,8 +47,8 @@ def data_lines(lines: DataFrame, headers: DataFrame | None = None, materialized:
         headers = materialize(headers)
     body = (lines.where(F.col("line_no") > 0)
             .select(*FILE_KEY, "line_no",
-                    csv_fields("line").alias("fields"),
-                    F.size(split_fields("line")).alias("field_count")))
+                    csv_fields("line").alias("fields"))
+            .withColumn("field_count", F.size("fields")))
     return lookup_join(body, headers, FILE_KEY, "inner", small_rows=header_rows)
 
 

@@ -118,12 +118,12 @@ def rejects(rows) -> Counter:
                 reasons.add(REASON[kind])
         if "id" in kinds:
             raw = values.get("id")
-            ids[(report, name)][raw] += 1
+            ids[(report, name)][convert(raw, "id")] += 1
             if raw in (None, "") or convert(raw, "id") == "BAD":
                 reasons.add("bad_id")
         good.append((report, name, no, values.get("id"), reasons))
     for report, name, no, raw, reasons in good:
-        if raw not in (None, "") and ids[(report, name)][raw] > 1:
+        if raw not in (None, "") and convert(raw, "id") != "BAD" and ids[(report, name)][convert(raw, "id")] > 1:
             reasons.add("bad_id")
         for reason in reasons:
             out[(report, name, no, reason)] += 1

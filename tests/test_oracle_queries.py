@@ -62,6 +62,7 @@ JOBS = {
     "refresh_dimensions": jobs.dimension_refresh,
     "refresh_facts": jobs.fact_refresh,
     "catch_up_monthly_runs": jobs.monthly_catch_up,
+    "build_documented_mart": jobs.documented_mart,
     "item_name_variants": jobs.items_with_name_variants,
     "insert_select": jobs.appended_city_pairs,
     "setup_warehouse": jobs.warehouse_setup,

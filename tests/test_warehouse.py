@@ -278,3 +278,76 @@ def test_run_stopped_before_publishing_leaves_the_old_mart(spark, sf001):
     with pytest.raises(refresh.RunInterrupted):
         refresh.report_to_mart(wh, lines, on_step=stop)
     assert {name: wh.physical_of("mart", name) for name in names} == before
+
+
+def test_a_publication_stopped_anywhere_leaves_one_consistent_mart(spark, monkeypatch):
+    """All eight tables are old or all are new after a stop before, between and after their steps, also once reopened."""
+    root, prefix = tempfile.mkdtemp(prefix="wh-test-"), f"t{uuid.uuid4().hex[:8]}_"
+    wh = loading.setup_warehouse(Warehouse(spark, root, prefix))
+    names = refresh.DOCUMENTED_MART
+
+    def version(n: int):
+        return {("mart", name): spark.createDataFrame([(n,)], "v int") for name in names}
+
+    def seen(warehouse: Warehouse) -> set[int]:
+        return {table.first().v for table in warehouse.read_together("mart", names).values()}
+
+    def reopened() -> Warehouse:
+        return Warehouse(spark, root, prefix).create_layers()
+
+    wh.publish(version(0))
+    steps = [("_write_version", 8), ("note_publications", 1), ("_point_view", 1), ("_point_view", 5)]
+    for n, (step, stop_at) in enumerate(steps, 1):
+        calls, original = [], getattr(Warehouse, step)
+
+        def stopping(self, *args, calls=calls, original=original, stop_at=stop_at):
+            calls.append(args)
+            if len(calls) == stop_at:
+                raise RuntimeError("stopped")
+            return original(self, *args)
+
+        before = seen(wh)
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+            patch.setattr(Warehouse, step, stopping)
+            wh.publish(version(n))
+        assert seen(wh) == ({n} if step == "_point_view" else before)
+        wh = reopened()
+        assert seen(wh) == ({n} if step == "_point_view" else before)
+        # The catalog's views have caught up.
+        assert {spark.table(wh.qualified("mart", name)).first().v for name in names} == seen(wh)
+
+
+def test_building_the_documented_mart_twice_changes_nothing(spark, sf001):
+    wh = _warehouse(spark, sf001)
+    prices = SourceTables(spark, sf001).price_log()
+    first = _rows(refresh.build_documented_mart(wh, prices))
+    tables = {name: _rows(table) for name, table in wh.read_together("mart", refresh.DOCUMENTED_MART).items()}
+    assert _rows(refresh.build_documented_mart(wh, prices)) == first
+    assert {name: _rows(table) for name, table in wh.read_together("mart", refresh.DOCUMENTED_MART).items()} == tables
+    days = {row[0] for row in tables["d_calendar"]}
+    for fact in ("f_activity", "f_daily_sales", "f_research"):
+        assert {row.date_id for row in wh.read("mart", fact).select("date_id").distinct().collect()} - {None} <= days
+
+
+def test_a_batch_with_stored_ids_is_refused_whole(spark):
+    wh = _warehouse(spark)
+    columns = "id long, quantity long"
+    wh.append_stage("user_order_log", spark.createDataFrame([(i, 1) for i in range(0, 3000, 2)] + [(4, 1)], columns), "first")
+    batch = [(i, 2) for i in range(1, 3001, 2)]
+    for wrong, clashes in (([4, 2998], {(4, True, 1), (2998, True, 1)}), ([7, None], {(7, False, 2), (None, False, 1)}), ([8, 8], {(8, True, 2)})):
+        refused = loading.append_keeping_ids(wh, "user_order_log", spark.createDataFrame(batch + [(i, 2) for i in wrong], columns), "second")
+        assert {tuple(r) for r in refused.collect()} == clashes
+        assert wh.stage("user_order_log").count() == 1501
+    assert loading.append_keeping_ids(wh, "user_order_log", spark.createDataFrame(batch, columns), "second").isEmpty()
+    assert wh.stage("user_order_log").where("quantity = 2").agg(F.min("id"), F.max("id"), F.count("id")).first() == (1, 2999, 1500)
+    assert loading.append_keeping_ids(wh, "user_order_log", spark.createDataFrame([], columns), "third").isEmpty()
+
+
+def test_monthly_catch_up_ends_with_the_dimensions_of_the_last_month(spark, sf001):
+    wh = _warehouse(spark, sf001)
+    log = wh.stage("user_order_log").where("date_time is not null")
+    for month, after in (("2020-03-01", "2020-04-01"), ("2021-05-01", "2021-06-01")):
+        refresh.catch_up_monthly_runs(wh, month, month)
+        seen = log.where(F.col("date_time") < after)
+        assert _rows(wh.read("mart", "d_customer")) == _rows(dimensions.d_customer(seen))
+        assert _rows(wh.read("mart", "d_item")) == _rows(dimensions.d_item(seen))
