@@ -9,13 +9,14 @@ under the shared checkpoint folder, so repeated runs never see each other.
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge import schemas
 from martforge.operators import (
-    analytics, approx, calendar, dimensions, facts, prices, quality, validation,
+    analytics, approx, calendar, dimensions, facts, forecast, prices, quality, validation,
 )
 from martforge.operators.joins import materialize
 from martforge.plans import loading, refresh, replicate
@@ -255,6 +256,30 @@ def monthly_revenue_by_last_action(spark: SparkSession, source_dir: str) -> Data
     return analytics.revenue_by_last_action(t.order_log(), t.activity_log())
 
 
+def daily_sales_with_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return analytics.sales_with_names(t.order_log(), t.price_log())
+
+
+def items_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.also_bought(_tables(spark, source_dir).order_log())
+
+
+def customer_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_rfm(_tables(spark, source_dir).order_log())
+
+
+def sales_around_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return analytics.item_sales_around_price_changes(t.order_log(), t.price_log())
+
+
+def december_category_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast for December 2021, the month in which the logs end."""
+    t = _tables(spark, source_dir)
+    return forecast.forecast_category_demand(t.order_log(), t.price_log(), date(2021, 12, 1), 31)
+
+
 def daily_distinct_customers_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_daily_distinct_customers(_tables(spark, source_dir).activity_log())
 

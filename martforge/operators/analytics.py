@@ -7,14 +7,16 @@ hot customer or item never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import dates
 from martforge.operators.calendar import d_calendar_observed
-from martforge.operators.dimensions import latest_category
+from martforge.operators.dimensions import group_max, latest_category, most_frequent
+from martforge.operators.facts import daily_sales_by_day
 from martforge.operators.joins import lookup_join, materialize
-from martforge.operators.ordered import latest_before, next_in_order, previous_in_order
+from martforge.operators.ordered import latest_before, next_in_order, previous_in_order, totals_before
+from martforge.operators.prices import price_changes
 from martforge.schemas import MONEY_SUM
 
 
@@ -166,3 +168,109 @@ def revenue_by_last_action(order_log: DataFrame, activity_log: DataFrame) -> Dat
     credited = latest_before(orders, actions, "customer_id", "date_time", "action_id", "activity_id")
     return (credited.groupBy(dates.year_num("date_time").alias("year_num"), dates.month_num("date_time").alias("month_num"), "activity_id")
             .agg(F.sum("lines").alias("lines"), F.sum("payment_amount").cast(MONEY_SUM).alias("payment_amount")))
+
+
+def sales_with_names(order_log: DataFrame, price_log: DataFrame) -> DataFrame:
+    """The daily sales fact with the day and one name for each item, category, customer and city.
+
+    The dimensions may hold several spellings of a name, which would multiply rows in a join; here every id
+    has its most frequent one. The fact meets two lookup tables with unique keys, items and customers.
+    """
+    categories = most_frequent(price_log, "category_id", ["category_name"])
+    items = (most_frequent(order_log, "item_id", ["item_name"]).join(latest_category(price_log), "item_id", "full")
+             .join(categories, "category_id", "left").withColumnRenamed("item_id", "_item"))
+    known = order_log.where(F.col("customer_id").isNotNull())
+    customers = (group_max(known, "customer_id", "city_id", "city_id")
+                 .join(most_frequent(order_log, "customer_id", ["first_name", "last_name"]), "customer_id", "left")
+                 .join(most_frequent(order_log, "city_id", ["city_name"]), "city_id", "left").withColumnRenamed("customer_id", "_customer"))
+    named = lookup_join(daily_sales_by_day(order_log), materialize(items), F.col("item_id") == F.col("_item"), "left")
+    named = lookup_join(named, materialize(customers), F.col("customer_id") == F.col("_customer"), "left")
+    return named.select(F.col("_day").alias("fact_date"), "item_id", "item_name", "category_id", "category_name", "customer_id",
+                        "first_name", "last_name", "city_id", "city_name", "price", "quantity", "payment_amount")
+
+
+# A larger basket is cut into parts of this many items, and each two parts are counted apart.
+BASKET_PART = 500
+
+
+def also_bought(order_log: DataFrame, top: int = 10) -> DataFrame:
+    """For each item, the ``top`` other items that share most customers with it (ties: smaller item id).
+
+    A customer's distinct items are paired within a basket. Someone who ordered nearly everything would
+    make most of all pairs, so large baskets are cut up and their parts dealt over all tasks. Pairs are counted
+    where they arise; only their counts are shuffled.
+    """
+    bought = order_log.select("customer_id", "item_id").dropna().distinct()
+    baskets = (bought.groupBy("customer_id").agg(F.array_sort(F.collect_list("item_id")).alias("items"))
+               .withColumn("parts", F.ceil(F.size("items") / BASKET_PART).cast("int")).where(F.size("items") > 1))
+
+    def part(n: str) -> Column:
+        return F.slice("items", F.col(n) * BASKET_PART + 1, F.lit(BASKET_PART))
+
+    large = (baskets.where("parts > 1").withColumn("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .withColumn("b", F.explode(F.sequence("a", F.col("parts") - 1)))
+             .select("customer_id", "a", "b", part("a").alias("items"), part("b").alias("others")).repartition("customer_id", "a", "b"))
+    sides = baskets.where("parts = 1").select("items", F.col("items").alias("others")).union(large.select("items", "others"))
+    pairs = (sides.select(F.explode("items").alias("item_id"), "others").select("item_id", F.explode("others").alias("other_item_id"))
+             .where("item_id < other_item_id").groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("customers")))
+    both = pairs.select("customers", F.explode(F.array(F.struct("item_id", "other_item_id"),
+                                                       F.struct(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id")))).alias("pair"))
+    order = Window.partitionBy("item_id").orderBy(F.desc("customers"), "other_item_id")
+    return (both.select("pair.*", "customers").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .select("item_id", "rank", "other_item_id", "customers"))
+
+
+def fifths(df: DataFrame, value: str) -> Column:
+    """Score from 1 to 5 by the share of rows of ``df`` with a strictly smaller ``value``.
+
+    Equal values are counted together and the counts added up in order. That gives the four smallest values
+    that reach each next score, so the rows themselves are neither sorted nor joined.
+    """
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+    ranked = totals_before(counts, [value], ["n"])
+    rows = df.count()
+    cuts = ranked.agg(*[F.min(F.when(5 * F.col("before_n") >= step * rows, F.col(value))) for step in range(1, 5)]).first()
+    return sum((F.when(F.col(value) >= F.lit(cut), 1).otherwise(0) for cut in cuts if cut is not None), F.lit(1)).cast("int")
+
+
+def customer_rfm(order_log: DataFrame) -> DataFrame:
+    """Every customer's latest order day, number of order days and payments, each with a score from 1 to 5."""
+    dated = order_log.where(F.col("customer_id").isNotNull() & F.col("date_time").isNotNull())
+    # One row per customer and day first: a customer with a third of all rows is spread until then.
+    days = dated.groupBy("customer_id", dates.day_of("date_time").alias("day")).agg(F.sum("payment_amount").alias("paid"))
+    customers = materialize(days.groupBy("customer_id").agg(
+        F.max("day").alias("last_day"), F.count(F.lit(1)).alias("order_days"),
+        F.coalesce(F.sum("paid"), F.lit(0)).cast(MONEY_SUM).alias("payment_amount")))
+    return customers.withColumns({"r_score": fifths(customers, "last_day"), "f_score": fifths(customers, "order_days"),
+                                  "m_score": fifths(customers, "payment_amount")})
+
+
+def item_sales_around_price_changes(order_log: DataFrame, price_log: DataFrame, days: int = 7) -> DataFrame:
+    """Quantity and revenue of an item in the ``days`` before and after each change of its list price.
+
+    Spans of close changes overlap. Sales are therefore added up once, in order of item and time, and the
+    running totals are read at the borders of each span.
+    """
+    changes = (previous_in_order(price_changes(price_log), "item_id", ["datetime"], "price", "old_price")
+               .where(F.col("price") != F.col("old_price"))
+               .select("item_id", F.col("datetime").alias("changed_at"), "old_price", F.col("price").alias("new_price")))
+    span = F.expr(f"INTERVAL {24 * days} HOURS")
+    borders = changes.select("*", F.explode(F.array(*[
+        F.struct(F.lit(side).alias("side"), time.alias("date_time"))
+        for side, time in ((-1, F.col("changed_at") - span), (0, F.col("changed_at")), (1, F.col("changed_at") + span))])).alias("at"))
+    sales = (order_log.dropna(subset=["item_id", "date_time"]).groupBy("item_id", "date_time")
+             .agg(F.sum("quantity").alias("quantity"), F.sum("payment_amount").alias("payment_amount")))
+    # Borders come before the sales of the same moment; those of several changes may fall together.
+    stacked = borders.select("item_id", "at.date_time", "at.side", "changed_at", "old_price", "new_price").unionByName(
+        sales.withColumns({"side": F.lit(2), "changed_at": F.col("date_time")}), allowMissingColumns=True)
+    stacked = stacked.withColumn("is_sale", F.col("side") == 2)
+    totals = totals_before(stacked, ["item_id", "date_time", "is_sale", "changed_at", "side"], ["quantity", "payment_amount"])
+
+    def between(value: str, first: int, last: int) -> Column:
+        def at(side: int) -> Column:
+            return F.max(F.when(F.col("side") == side, F.col(f"before_{value}")))
+        return at(last) - at(first)
+
+    return (totals.where("not is_sale").groupBy("item_id", "changed_at", "old_price", "new_price").agg(
+        between("quantity", -1, 0).cast("bigint").alias("quantity_before"), between("payment_amount", -1, 0).cast(MONEY_SUM).alias("payment_before"),
+        between("quantity", 0, 1).cast("bigint").alias("quantity_after"), between("payment_amount", 0, 1).cast(MONEY_SUM).alias("payment_after")))

@@ -41,6 +41,17 @@ def correlated_max(df: DataFrame, key: str, value: str, out: str, keep: list[str
     return joined.select(*keep, out)
 
 
+def most_frequent(df: DataFrame, key: str, names: list[str]) -> DataFrame:
+    """One row per ``key`` with its most frequent combination of ``names``; ties go to the smallest by code point.
+
+    Rows that lack the key or any of the names don't count. Combinations are counted first, so a key with
+    a third of all rows is spread until it has one row per combination.
+    """
+    counts = df.dropna(subset=[key, *names]).groupBy(key, *names).agg(F.count(F.lit(1)).alias("_n"))
+    best = counts.groupBy(key).agg(F.min(F.struct((-F.col("_n")).alias("_rank"), *names)).alias("_best"))
+    return best.select(key, *[F.col(f"_best.{name}").alias(name) for name in names])
+
+
 def d_customer(order_log: DataFrame) -> DataFrame:
     """Distinct (customer_id, first_name, last_name) with the customer's highest city id.
 

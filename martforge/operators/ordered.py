@@ -73,6 +73,27 @@ def max_before(df: DataFrame, order: str, value: str, out: str, buckets: int | N
     return joined.withColumn(out, F.greatest("_inside", "_before")).drop("_seg", "_pseg", "_inside", "_before")
 
 
+def totals_before(df: DataFrame, order: list[str], values: list[str], buckets: int | None = None) -> DataFrame:
+    """Add ``before_<value>`` for each of ``values``: its total over all rows that come earlier in ``order``.
+
+    ``order`` must be unique and non-NULL. The difference of two rows' totals is the sum of what lies
+    between them, so one scan answers sums over any number of overlapping spans.
+    """
+    filled = df.withColumns({f"_{v}": F.coalesce(F.col(v), F.lit(0)) for v in values})
+    ranged = _in_segments(filled, order, buckets)
+    earlier = Window.orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    segments = ranged.groupBy("_seg").agg(*[F.sum(f"_{v}").alias(f"_all_{v}") for v in values])
+    segments = materialize(segments.select(F.col("_seg").alias("_bseg"), *[F.sum(f"_all_{v}").over(earlier).alias(f"_all_{v}") for v in values]))
+    within = Window.partitionBy("_seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = ranged.withColumns({f"_{v}": F.sum(f"_{v}").over(within) for v in values})
+
+    def total(v: str) -> Column:
+        return F.coalesce(f"_{v}", F.lit(0)) + F.coalesce(f"_all_{v}", F.lit(0))
+
+    return (lookup_join(inside, segments, F.col("_seg") == F.col("_bseg"), "inner")
+            .select(*df.columns, *[total(v).alias(f"before_{v}") for v in values]))
+
+
 def previous_in_order(df: DataFrame, key: str, order: list[str], value: str, out: str,
                       buckets: int | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the preceding row of the same ``key`` in ``order`` order.

@@ -71,6 +71,9 @@ ORACLE_FILES = {
     "d_calendar_range": ("martforge.operators.sql", "order_span_calendar.sql"),
     "customer_city_moves": ("martforge.operators.sql", "customer_city_moves.sql"),
     "repeat_buyers_by_month": ("martforge.operators.sql", "repeat_buyers_by_month.sql"),
+    "also_bought": ("martforge.operators.sql", "also_bought.sql"),
+    "customer_rfm": ("martforge.operators.sql", "customer_rfm.sql"),
+    "item_sales_around_price_changes": ("martforge.operators.sql", "item_sales_around_price_changes.sql"),
     "revenue_by_last_action": ("martforge.operators.sql", "revenue_by_last_action.sql"),
 }
 

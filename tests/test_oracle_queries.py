@@ -69,6 +69,9 @@ JOBS = {
     "d_calendar_range": jobs.order_span_calendar,
     "customer_city_moves": jobs.customers_moving_between_cities,
     "repeat_buyers_by_month": jobs.monthly_repeat_buyers,
+    "also_bought": jobs.items_bought_together,
+    "customer_rfm": jobs.customer_scores,
+    "item_sales_around_price_changes": jobs.sales_around_price_changes,
     "revenue_by_last_action": jobs.monthly_revenue_by_last_action,
 }
 
