@@ -280,6 +280,16 @@ def december_category_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.forecast_category_demand(t.order_log(), t.price_log(), date(2021, 12, 1), 31)
 
 
+def ids_without_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return quality.dangling_ids(t.order_log(), t.activity_log(), t.customer_research(), t.price_log())
+
+
+def customer_site_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return analytics.site_visits(t.activity_log(), t.order_log())
+
+
 def daily_distinct_customers_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_daily_distinct_customers(_tables(spark, source_dir).activity_log())
 

@@ -274,3 +274,28 @@ def item_sales_around_price_changes(order_log: DataFrame, price_log: DataFrame,
     return (totals.where("not is_sale").groupBy("item_id", "changed_at", "old_price", "new_price").agg(
         between("quantity", -1, 0).cast("bigint").alias("quantity_before"), between("payment_amount", -1, 0).cast(MONEY_SUM).alias("payment_before"),
         between("quantity", 0, 1).cast("bigint").alias("quantity_after"), between("payment_amount", 0, 1).cast(MONEY_SUM).alias("payment_after")))
+
+
+def site_visits(activity_log: DataFrame, order_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each customer's actions and orders joined into visits that end after a pause of more than ``gap_minutes``.
+
+    Both logs are reduced to one row per customer and moment. A visit is known by its first moment: the last
+    one before which the customer paused, carried along the ordered segments, so neither a busy customer nor a
+    very long visit has to be held together.
+    """
+    def moments(log: DataFrame, **values: Column) -> DataFrame:
+        return log.dropna(subset=["customer_id", "date_time"]).groupBy("customer_id", "date_time").agg(*[v.alias(k) for k, v in values.items()])
+
+    actions = moments(activity_log, actions=F.count(F.lit(1)), clicks=F.sum("quantity"))
+    orders = moments(order_log, order_lines=F.count(F.lit(1)), payment_amount=F.sum("payment_amount"))
+    sums = ["actions", "clicks", "order_lines", "payment_amount"]
+    events = (actions.unionByName(orders, allowMissingColumns=True).groupBy("customer_id", "date_time")
+              .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums]))
+    # Carry each event's own time to the next one of the same customer.
+    spaced = materialize(previous_in_order(events.withColumn("moment", F.col("date_time")), "customer_id", ["date_time"], "moment", "last"))
+    begins = spaced.where(F.col("last").isNull() | (F.col("date_time") > F.col("last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")))
+    visits = latest_before(spaced.select("customer_id", "date_time", *sums), begins.select("customer_id", "date_time", F.col("date_time").alias("begun")),
+                           "customer_id", "date_time", "begun", "started_at")
+    return (visits.groupBy("customer_id", "started_at")
+            .agg(F.max("date_time").alias("ended_at"), F.sum("actions").alias("actions"), F.sum("clicks").alias("clicks"),
+                 F.sum("order_lines").alias("order_lines"), F.sum("payment_amount").cast(MONEY_SUM).alias("payment_amount")))

@@ -74,6 +74,8 @@ ORACLE_FILES = {
     "also_bought": ("martforge.operators.sql", "also_bought.sql"),
     "customer_rfm": ("martforge.operators.sql", "customer_rfm.sql"),
     "item_sales_around_price_changes": ("martforge.operators.sql", "item_sales_around_price_changes.sql"),
+    "dangling_ids": ("martforge.operators.sql", "dangling_ids.sql"),
+    "site_visits": ("martforge.operators.sql", "site_visits.sql"),
     "revenue_by_last_action": ("martforge.operators.sql", "revenue_by_last_action.sql"),
 }
 

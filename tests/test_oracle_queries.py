@@ -72,6 +72,8 @@ JOBS = {
     "also_bought": jobs.items_bought_together,
     "customer_rfm": jobs.customer_scores,
     "item_sales_around_price_changes": jobs.sales_around_price_changes,
+    "dangling_ids": jobs.ids_without_dimension,
+    "site_visits": jobs.customer_site_visits,
     "revenue_by_last_action": jobs.monthly_revenue_by_last_action,
 }
 
