@@ -25,6 +25,8 @@ from martforge.operators.joins import lookup_join, materialize
 
 #: Most words in a window, and toxic texts that a window of several words needs to count as telling.
 WINDOW, LEAST_TEXTS = 3, 10
+#: Labelled texts of each class whose windows are counted; beyond that, a random sample.
+TRAINING_TEXTS = 10_000
 #: Windows, most telling first, that each class gives to the training.
 TRAINING_WORDS = 1_500
 LANDMARKS = 200
@@ -33,9 +35,13 @@ CALIBRATION_TEXTS = 20_000
 
 _DECAY, _SPAN = 0.6, 6
 _STEPS = [(i, j) for i in range(1, _SPAN - 1) for j in range(i + 1, _SPAN)]
-_CHUNK = 48
+# Letters a to z have a symbol each. Characters beyond ASCII share 13 by their later bytes; the first byte
+# tells little more than the script and counts as a gap, like a digit or a sign.
+_SYMBOLS = 40
 _LETTER = np.zeros(256, np.int64)
 _LETTER[0x61:0x7B] = np.arange(1, 27)
+_LETTER[0x80:0xC0] = 27 + np.arange(64) % 13
+_NOT_LETTERS = r"[^a-z\x{80}-\x{10FFFF}]"
 
 
 def _triples(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -49,7 +55,7 @@ def _triples(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
         n = max(0, len(letters) - j)
         a, b, c = letters[:n], letters[i:n + i], letters[j:n + j]
         good = np.flatnonzero((a > 0) & (b > 0) & (c > 0) & (owner[:n] == owner[j:n + j]))
-        found.append((owner[good], (a[good] * 27 + b[good]) * 27 + c[good], np.full(len(good), _DECAY ** (j - 2))))
+        found.append((owner[good], (a[good] * _SYMBOLS + b[good]) * _SYMBOLS + c[good], np.full(len(good), _DECAY ** (j - 2))))
     rows, codes, weights = (np.concatenate(x) for x in zip(*found, strict=True))
     norms = np.sqrt(np.bincount(rows, weights=weights ** 2, minlength=len(words)))
     return rows, codes, weights, np.maximum(norms, 1e-9)
@@ -58,7 +64,7 @@ def _triples(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 def _features(words: list[str]) -> np.ndarray:
     """Each word's triples as a dense, normed row."""
     rows, codes, weights, norms = _triples(pa.array(words, pa.large_string()))
-    out = np.zeros((len(words), 27 ** 3), np.float32)
+    out = np.zeros((len(words), _SYMBOLS ** 3), np.float32)
     np.add.at(out, (rows, codes), weights)
     return out / norms[:, None]
 
@@ -87,7 +93,7 @@ class ToxicityModel:
             reach = word[j:] - word[:-j]  # words from the triple's first letter to its last
             good = np.flatnonzero((a > 0) & (b > 0) & (c > 0) & (reach < WINDOW))
             place = word[good] * WINDOW + reach[good]
-            codes = (a[good] * 27 + b[good]) * 27 + c[good]
+            codes = (a[good] * _SYMBOLS + b[good]) * _SYMBOLS + c[good]
             sums += _DECAY ** (j - 2) * np.bincount(place, weights=self.triples[codes], minlength=len(sums))
             norms += _DECAY ** (2 * j - 4) * np.bincount(place, minlength=len(norms))
         sums, norms = (np.cumsum(x.reshape(n, WINDOW), axis=1) for x in (sums, norms))
@@ -180,8 +186,8 @@ def _scored_words(words: DataFrame, model: ToxicityModel) -> DataFrame:
 def train(labelled: DataFrame) -> ToxicityModel:
     """Learn from rows (``text``, ``toxic``); 0 and 1 are labels, rows with null in either column are left out.
 
-    Window counts cover all rows. The machine sees a few times ``TRAINING_WORDS`` windows at most and the
-    curve at most ``CALIBRATION_TEXTS`` texts. Without texts of both classes the model gives every text
+    Windows are counted in about ``TRAINING_TEXTS`` texts of each class at most. The machine sees a few times
+    ``TRAINING_WORDS`` windows at most and the curve at most ``CALIBRATION_TEXTS`` texts. Without texts of both classes the model gives every text
     the share of toxic rows.
     """
     labelled = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("long").alias("doc_id"))
@@ -189,7 +195,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
     def words_of(piece: pa.RecordBatch) -> pa.RecordBatch:
         split = pc.ascii_split_whitespace(pc.ascii_lower(piece.column("text").cast(pa.large_string())))
         words, rows = split.flatten(), pc.list_parent_indices(split)
-        clean = pc.utf8_trim(pc.replace_substring_regex(words, r"^[^a-z]+|[^a-z]+$", ""), " ")
+        clean = pc.utf8_trim(pc.replace_substring_regex(words, f"^{_NOT_LETTERS}+|{_NOT_LETTERS}+$", ""), " ")
         several, at = [clean], [rows]
         for size in range(2, min(WINDOW, len(clean)) + 1):
             n = len(clean) - size + 1
@@ -207,12 +213,18 @@ def train(labelled: DataFrame) -> ToxicityModel:
     totals = {row["doc_id"]: row["count"] for row in labelled.groupBy("doc_id").count().collect()}
     n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
     share = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
-    flat = ToxicityModel(np.zeros(27 ** 3), -1.0, np.array([0.0, 0.0, np.log(share / (1 - share))]))
+    flat = ToxicityModel(np.zeros(_SYMBOLS ** 3), -1.0, np.array([0.0, 0.0, np.log(share / (1 - share))]))
     if not n_toxic or not n_clean:
         return flat
-    counts = materialize(map_texts(labelled, ["text", "doc_id"], words_of, "word string, toxic long, clean long")
+    # Copies of a text may be most of a class, so each row is drawn on its own.
+    drawn = F.rand(7) < F.when(F.col("doc_id") == 1, TRAINING_TEXTS / n_toxic).otherwise(TRAINING_TEXTS / n_clean)
+    sample, everything = labelled, n_toxic + n_clean
+    if max(n_toxic, n_clean) > TRAINING_TEXTS:
+        sample = materialize(labelled.where(drawn))
+        n_toxic, n_clean = sample.agg(F.count_if(F.col("doc_id") == 1), F.count_if(F.col("doc_id") == 0)).first()
+    counts = materialize(map_texts(sample, ["text", "doc_id"], words_of, "word string, toxic long, clean long")
                          .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-                         .where(F.length("word").between(3, _CHUNK) & (F.col("toxic") + F.col("clean") > 1)))
+                         .where((F.length("word") >= 3) & (F.col("toxic") + F.col("clean") > 1)))
     # How much more often a word stands in toxic texts than in clean ones, in standard errors.
     rate, base = F.col("toxic") / n_toxic, F.col("clean") / n_clean
     both = (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
@@ -240,7 +252,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
                 .orderBy(F.desc("score"), "word").limit(TRAINING_WORDS).collect())
     model = _word_machine(telling_words, weights, [*other_words, *(row["word"] for row in mistaken)])
 
-    sample = labelled.orderBy(F.xxhash64("text")).limit(CALIBRATION_TEXTS) if n_toxic + n_clean > CALIBRATION_TEXTS else labelled
+    sample = labelled.orderBy(F.xxhash64("text")).limit(CALIBRATION_TEXTS) if everything > CALIBRATION_TEXTS else labelled
     signals = _signals(sample, model).collect()
     curve = _logistic(np.array([[row["highest"], row["many"]] for row in signals]), np.array([row["doc_id"] for row in signals], float))
     return ToxicityModel(model.triples, model.offset, curve)

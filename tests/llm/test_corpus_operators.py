@@ -236,3 +236,14 @@ def test_toxicity_sees_insults_across_blanks(spark):
     frame = spark.createDataFrame([(i, text, "s", "c", 1) for i, text in enumerate(tests)], SCHEMA)
     scores = {row["doc_id"]: row["score"] for row in toxicity.score(frame, model).collect()}
     assert min(scores[i] for i in range(3)) > 0.5 > max(scores[i] for i in range(3, 6)), scores
+
+
+def test_toxicity_reads_other_scripts_and_long_words(spark, monkeypatch):
+    # Made-up sentences with made-up labels; more of them than are used for training.
+    monkeypatch.setattr(toxicity, "TRAINING_TEXTS", 150)
+    insults, harmless = ["тупорыка", "grob" * 15], ["скамейка", "hall" * 15]
+    rows = [(f"{sentence(20)} {(insults if i % 4 < 2 else harmless)[i % 2]} {sentence(10)}", int(i % 4 < 2)) for i in range(800)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    frame = spark.createDataFrame(list(enumerate(["ты тупорыка", "you " + "grob" * 15, "одна скамейка", "a " + "hall" * 15])), "doc_id long, text string")
+    scores = {row["doc_id"]: row["score"] for row in toxicity.score(frame, model).collect()}
+    assert min(scores[0], scores[1]) > 0.5 > max(scores[2], scores[3]), scores
