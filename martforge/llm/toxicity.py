@@ -187,7 +187,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
     """Learn from rows (``text``, ``toxic``); 0 and 1 are labels, rows with null in either column are left out.
 
     Windows are counted in about ``TRAINING_TEXTS`` texts of each class at most. The machine sees a few times
-    ``TRAINING_WORDS`` windows at most and the curve at most ``CALIBRATION_TEXTS`` texts. Without texts of both classes the model gives every text
+    ``TRAINING_WORDS`` windows at most and the curve about ``CALIBRATION_TEXTS`` texts at most. Without texts of both classes the model gives every text
     the share of toxic rows.
     """
     labelled = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("long").alias("doc_id"))
@@ -252,7 +252,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
                 .orderBy(F.desc("score"), "word").limit(TRAINING_WORDS).collect())
     model = _word_machine(telling_words, weights, [*other_words, *(row["word"] for row in mistaken)])
 
-    sample = labelled.orderBy(F.xxhash64("text")).limit(CALIBRATION_TEXTS) if everything > CALIBRATION_TEXTS else labelled
+    sample = labelled.where(F.rand(11) < CALIBRATION_TEXTS / everything) if everything > CALIBRATION_TEXTS else labelled
     signals = _signals(sample, model).collect()
     curve = _logistic(np.array([[row["highest"], row["many"]] for row in signals]), np.array([row["doc_id"] for row in signals], float))
     return ToxicityModel(model.triples, model.offset, curve)
