@@ -7,6 +7,10 @@ the exact mean over every line seen. The store is partitioned by ``date_id``;
 an upsert rewrites only the day partitions it touches (dynamic partition
 overwrite) and leaves every other day as stored. Ordinal calendar keys would
 shift on every earlier day and force a full rebuild; the stable key does not.
+
+A merge is written beside the store first and noted there; only then does it
+replace the days. A merge that stopped half-way is finished by whoever opens
+the store next, and lines that were merged under a name are not added twice.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from martforge.operators.joins import materialize
 from martforge.plans.warehouse import Warehouse
 from martforge.schemas import MONEY_SUM
 
+MERGES = "_merges_done"
 KEYS = ["date_id", "item_id", "customer_id"]
 STATE = ["_ratio_sum", "_ratio_n", "quantity", "payment_amount"]
 FACT_COLUMNS = ["date_id", "item_id", "customer_id", "price", "quantity", "payment_amount"]
@@ -55,8 +60,10 @@ class DailySalesStore:
         self.warehouse = warehouse
         self.name = name
         self.state_table = warehouse.qualified("mart", f"{name}_state")
-        if self.exists() and not warehouse.exists("mart", name):
-            self._create_view()  # the state was stored by an earlier process
+        if self.exists():
+            if not warehouse.exists("mart", name):
+                self._create_view()  # the state was stored by an earlier process
+            self._finish_merge()
 
     def exists(self) -> bool:
         return self.warehouse.exists("mart", f"{self.name}_state")
@@ -88,15 +95,36 @@ class DailySalesStore:
         self.warehouse.spark.catalog.refreshTable(self.state_table)
         return self.warehouse.read("mart", self.name)
 
-    def upsert(self, updates: DataFrame, accumulate: bool) -> None:
+    def _merges(self) -> DataFrame | None:
+        notes = self.warehouse.notes(MERGES)
+        return None if notes is None else notes.where(F.col("store") == self.name)
+
+    def _note_merge(self, path: str, increment: str | None, done: bool) -> None:
+        self.warehouse.note(MERGES, [F.struct(
+            F.lit(self.name).alias("store"), F.lit(path).alias("path"),
+            F.lit(increment).cast("string").alias("increment"), F.lit(done).alias("done"))])
+
+    def _finish_merge(self) -> None:
+        """Let a merge that is complete beside the store, but perhaps not in it, replace its days (again)."""
+        notes = self._merges()
+        if notes is not None:
+            for row in notes.groupBy("path", "increment").agg(F.max("done").alias("done")).where("not done").collect():  # one at most
+                self._replace_days(row["path"])
+                self._note_merge(row["path"], row["increment"], True)
+
+    def upsert(self, updates: DataFrame, accumulate: bool, increment: str | None = None) -> None:
         """Merge per-group state into the store.
 
         With ``accumulate`` the update is new lines' state and is added to the
         stored state; otherwise it is the complete state of each group it
         names (as a streaming aggregation emits) and replaces it. Groups the
         update does not name are left as stored; only touched days are rewritten.
+        An ``increment`` that was merged under the same name before is skipped.
         """
-        spark = self.warehouse.spark
+        self._finish_merge()
+        notes = self._merges()
+        if increment is not None and notes is not None and not notes.where(F.col("increment") == increment).isEmpty():
+            return
         updates = materialize(updates.select(*KEYS, *STATE))
         # One row per touched day: bounded by the number of calendar days.
         days = [r[0] for r in updates.select("date_id").distinct().collect()]
@@ -115,12 +143,17 @@ class DailySalesStore:
         else:
             values = {c: F.when(F.col("u.date_id").isNotNull(), F.col(f"u.{c}")).otherwise(F.col(f"s.{c}"))
                       for c in STATE}
-        merged = materialize(joined.select(*[pick[k].alias(k) for k in KEYS],
-                                           *[values[c].alias(c) for c in STATE]))
+        path = f"{self.warehouse.root}/_merges/{uuid.uuid4().hex}"
+        joined.select(*[pick[k].alias(k) for k in KEYS], *[values[c].alias(c) for c in STATE]).write.parquet(path)
+        self._note_merge(path, increment, False)
+        self._replace_days(path)
+        self._note_merge(path, increment, True)
+
+    def _replace_days(self, path: str) -> None:
+        """Replace the days that occur in a stored merge by its rows."""
+        spark = self.warehouse.spark
         view = f"_martforge_upsert_{uuid.uuid4().hex}"
-        merged.select(*KEYS[1:], *STATE, "date_id").createOrReplaceTempView(view)
-        # The view lives in the session of ``updates`` (a micro-batch has its own).
-        spark = merged.sparkSession
+        spark.read.parquet(path).select(*KEYS[1:], *STATE, "date_id").createOrReplaceTempView(view)
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         try:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -131,7 +164,10 @@ class DailySalesStore:
             spark.catalog.dropTempView(view)
 
 
-def merge_daily_sales_increment(store: DailySalesStore, new_lines: DataFrame) -> DataFrame:
-    """Upsert newly arrived order lines into the stored fact; returns the fact after the merge."""
-    store.upsert(daily_sales_state(new_lines), accumulate=True)
+def merge_daily_sales_increment(store: DailySalesStore, new_lines: DataFrame, increment: str | None = None) -> DataFrame:
+    """Upsert newly arrived order lines into the stored fact; returns the fact after the merge.
+
+    With a name for the ``increment``, merging it again (after a failure, say) doesn't count its lines twice.
+    """
+    store.upsert(daily_sales_state(new_lines), accumulate=True, increment=increment)
     return store.fact()

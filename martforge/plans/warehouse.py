@@ -75,7 +75,7 @@ class Warehouse:
         """Create all layers; tables that an earlier process published under the same root appear again."""
         for layer in LAYERS:
             self.create_layer(layer)
-        log = self._notes(PUBLICATIONS)
+        log = self.notes(PUBLICATIONS)
         if log is not None:
             latest = log.groupBy("layer", "name").agg(F.max_by(F.struct("physical", "columns"), "published_at").alias("last"))
             rows = latest.collect()  # one row per table
@@ -103,11 +103,11 @@ class Warehouse:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
 
-    def _notes(self, name: str) -> DataFrame | None:
+    def notes(self, name: str) -> DataFrame | None:
         path = f"{self.root}/{name}"
         return self.spark.read.parquet(path) if self._is_stored(f"{path}/_SUCCESS") else None
 
-    def _note(self, name: str, rows: list[Column]) -> None:
+    def note(self, name: str, rows: list[Column]) -> None:
         """Append rows (structs of literals) as one file, so all of them are seen or none."""
         (self.spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
          .write.mode("append").parquet(f"{self.root}/{name}"))
@@ -115,7 +115,7 @@ class Warehouse:
     def note_publications(self, tables: dict[tuple[str, str], tuple[str, list[str]]]) -> None:
         """Record which physical table and columns stand behind each (layer, name) from now on."""
         now = time.time_ns()
-        self._note(PUBLICATIONS, [F.struct(
+        self.note(PUBLICATIONS, [F.struct(
             F.lit(now).alias("published_at"), F.lit(layer).alias("layer"), F.lit(name).alias("name"),
             F.lit(physical).alias("physical"), F.array(*map(F.lit, columns)).alias("columns"))
             for (layer, name), (physical, columns) in tables.items()])
@@ -320,12 +320,12 @@ class Warehouse:
         if ID_COLUMN in df.columns:
             highest = df.agg(F.max(ID_COLUMN)).first()[0]
             if highest is not None:
-                self._note(HIGHEST_IDS, [F.struct(F.lit(name).alias("table_name"),
+                self.note(HIGHEST_IDS, [F.struct(F.lit(name).alias("table_name"),
                                                   F.lit(highest).cast("long").alias("highest"))])
 
     def max_stored_id(self, name: str) -> int:
         """Highest id ever written to a stage table (0 if none); new ids start above it."""
-        notes = self._notes(HIGHEST_IDS)
+        notes = self.notes(HIGHEST_IDS)
         if notes is None:
             return 0
         return notes.where(F.col("table_name") == name).agg(F.max("highest")).first()[0] or 0

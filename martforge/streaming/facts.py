@@ -1,8 +1,7 @@
 """Facts maintained from the logs read as streams.
 
 No watermark is set: a row arriving late for an earlier day still updates
-that day, and nothing is dropped for lateness. The state holds one entry per
-fact group, which is the size of the fact itself.
+that day, and nothing is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -13,12 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from martforge.functions import dates
-from martforge.functions.money import price_ratio
 from martforge.operators.facts import stored_calendar
 from martforge.operators.joins import lookup_join
 from martforge.plans.merge import DailySalesStore, daily_sales_state
 from martforge.plans.warehouse import Warehouse
-from martforge.schemas import MONEY_SUM
 
 
 def read_log_stream(spark: SparkSession, folder: str, schema: StructType,
@@ -55,20 +52,13 @@ def activity_fact_stream(warehouse: Warehouse, activity_stream: DataFrame, calen
 def daily_sales_stream(store: DailySalesStore, order_stream: DataFrame, checkpoint: str) -> StreamingQuery:
     """Keep the stable-key daily sales store current from a stream of order lines.
 
-    The streaming aggregation holds each group's complete state; update mode
-    emits the groups a micro-batch changed and they replace their stored rows.
+    The store holds additive state, so the stream needs none: each micro-batch is reduced to its groups and
+    merged under its own name, which makes a batch that is delivered again after a failure harmless.
     """
-    state = (order_stream.where(F.col("date_time").isNotNull())
-             .withColumn("_ratio", price_ratio("payment_amount", "quantity"))
-             .groupBy(dates.date_key(dates.day_of("date_time")).alias("date_id"), "item_id", "customer_id")
-             .agg(F.sum("_ratio").alias("_ratio_sum"), F.count("_ratio").alias("_ratio_n"),
-                  F.sum("quantity").alias("quantity"),
-                  F.sum("payment_amount").cast(MONEY_SUM).alias("payment_amount")))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         if not store.exists():
-            store.create(daily_sales_state(batch.sparkSession.createDataFrame([], order_stream.schema)))
-        store.upsert(batch, accumulate=False)
+            store.create(daily_sales_state(batch.limit(0)))
+        store.upsert(daily_sales_state(batch), accumulate=True, increment=f"{checkpoint}#{batch_id}")
 
-    return (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(upsert).trigger(availableNow=True).start())
+    return (order_stream.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(merge).trigger(availableNow=True).start())

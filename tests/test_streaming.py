@@ -6,11 +6,12 @@ import tempfile
 import uuid
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from martforge import schemas
 from martforge.operators import calendar, facts
-from martforge.plans.merge import DailySalesStore
+from martforge.plans.merge import DailySalesStore, daily_sales_state, merge_daily_sales_increment
 from martforge.plans.warehouse import Warehouse
 from martforge.sources.parquet import SourceTables
 from martforge.streaming.facts import activity_fact_stream, daily_sales_stream, read_log_stream
@@ -51,3 +52,20 @@ def test_daily_sales_stream_matches_batch_fact_across_restarts(spark, sf001):
         stream = read_log_stream(spark, source, schemas.USER_ORDER_LOG, max_files_per_trigger=1)
         daily_sales_stream(store, stream, ckpt).awaitTermination()
     assert _rows(store.fact()) == _rows(facts.f_daily_sales_datekey(t.order_log()))
+
+
+def test_a_merge_that_stops_half_way_counts_its_lines_once(spark, sf001, monkeypatch):
+    log = SourceTables(spark, sf001).order_log()
+    old, new = log.where("id % 3 > 0"), log.where("id % 3 = 0")
+    expected = _rows(facts.f_daily_sales_datekey(log))
+    for step in ("_note_merge", "_replace_days"):
+        store = DailySalesStore(_warehouse(spark))
+        store.create(daily_sales_state(old))
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+            def stop(*args):
+                raise RuntimeError("stopped")
+            patch.setattr(DailySalesStore, step, stop)
+            merge_daily_sales_increment(store, new, "monday")
+        for _ in range(2):
+            assert _rows(merge_daily_sales_increment(store, new, "monday")) == expected
+        assert _rows(DailySalesStore(store.warehouse).fact()) == expected
