@@ -8,10 +8,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators.joins import lookup_join, materialize
+from martforge.session import fresh_folder
 
 #: Bytes of text that a Python task works on at once; a longer text is a piece of its own.
 PIECE_BYTES = 4 << 20
@@ -33,14 +34,34 @@ def pieces(batch: pa.RecordBatch, column: str = "text", limit: int = PIECE_BYTES
         yield batch.take(pa.array(range(start, batch.num_rows), pa.int64()))
 
 
-def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                schema: str) -> DataFrame:
-    """``df.mapInArrow``, with workers told where the driver found this package, in case it isn't installed."""
-    environment, root = df.sparkSession.sparkContext.environment, str(Path(__file__).resolve().parents[2])
+def share_package(spark: SparkSession) -> None:
+    """Tell Python workers where the driver found this package, in case it isn't installed."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = environment.get("PYTHONPATH", "").split(os.pathsep)
     if root not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*filter(None, paths), root])
 
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` is called so."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new folder and read again: compressed, and later steps read only the columns they need."""
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: str) -> DataFrame:
+    """``df.mapInArrow`` for functions of this package."""
+    share_package(df.sparkSession)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
         pa.default_memory_pool().release_unused()  # a worker stays for the next task

@@ -65,15 +65,15 @@ def _power(way: str, length: int) -> np.ndarray:
     return _powers[way]
 
 
-def word_hashes(texts: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the number of words of each text.
+def word_places(texts: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, where each text begins and the last ends, and each word's first and last byte.
 
-    A word is a longest run of the bytes in ``inside``; A-Z equal a-z. A null text has no words.
+    A word is a longest run of the bytes in ``inside``. A null text has no words.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    if len(texts) == 0 or offsets[-1] == offsets[0]:
-        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    if offsets[-1] == offsets[0]:
+        return np.zeros(0, np.uint8), offsets - offsets[0], np.zeros(0, np.int64), np.zeros(0, np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
     is_word = inside[data]
@@ -85,7 +85,11 @@ def word_hashes(texts: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, np.nda
     borders = borders[(borders > 0) & (borders < len(data))]
     begins[borders] = is_word[borders]
     ends[borders - 1] = is_word[borders - 1]
-    first, last = np.flatnonzero(begins), np.flatnonzero(ends)
+    return data, offsets, np.flatnonzero(begins), np.flatnonzero(ends)
+
+
+def hash_places(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of the words between the given bytes; A-Z equal a-z."""
     hashes = np.empty(len(first), np.uint64)
     at = 0
     while at < len(first):
@@ -96,8 +100,20 @@ def word_hashes(texts: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, np.nda
         start = first[at:until] - low
         hashes[at:until] = (sums[last[at:until] - low + 1] - sums[start]) * _power("down", high - low)[start]
         at = until
-    counts = np.diff(np.searchsorted(first, offsets))
-    return mix(hashes), counts
+    return mix(hashes)
+
+
+def word_hashes(texts: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the number of words of each text."""
+    data, offsets, first, last = word_places(texts, inside)
+    return hash_places(data, first, last), np.diff(np.searchsorted(first, offsets))
+
+
+def run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the runs ``values[start:end]``, of any length and number, also overlapping."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power("up", len(values))[:len(values)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * _power("down", len(values) + 1)[start] + (end - start).astype(np.uint64))
 
 
 def shingle_sets(texts: pa.Array, inside: np.ndarray, width: int) -> Iterator[np.ndarray]:

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -247,3 +248,45 @@ def test_toxicity_reads_other_scripts_and_long_words(spark, monkeypatch):
     frame = spark.createDataFrame(list(enumerate(["ты тупорыка", "you " + "grob" * 15, "одна скамейка", "a " + "hall" * 15])), "doc_id long, text string")
     scores = {row["doc_id"]: row["score"] for row in toxicity.score(frame, model).collect()}
     assert min(scores[0], scores[1]) > 0.5 > max(scores[2], scores[3]), scores
+
+
+def test_a_passage_is_dropped_only_if_one_document_holds_it(spark):
+    a, b, c = (f"{sentence(16)}." for _ in range(3))
+    texts = [f"{a} {b}", f"{b} {c}", f"{a} {sentence(4)}. {b} {sentence(4)}. {c}", f"{sentence(5)}. {a} {b}"]
+    assert without_recurring(spark, texts) == [*texts[:3], texts[3].split(". ")[0] + "."]
+    short = [f"{sentence(11)}." for _ in range(3)]
+    chained = [" ".join(short[:2]), " ".join(short[1:]), " ".join(short)]
+    assert without_recurring(spark, chained) == chained
+
+
+def test_repeated_ids_and_clashing_names_are_harmless_to_line_dedup(spark):
+    paragraph = sentence(40)
+    rows = [(1, paragraph, 7, 8), (1, paragraph, 7, 8), (1, f"{paragraph}\nmore of it", 7, 8), (None, paragraph, 7, 8), (2, f"own\n{paragraph}", 7, 8), (2, f"own\n{paragraph}", 7, 8)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, copy int, _id int")
+    got = line_templates.drop_recurring_lines(frame)
+    assert got.columns == ["doc_id", "text", "copy", "_id", "dropped_lines"]
+    assert sorted((row["doc_id"] or 0, row["text"], row["copy"]) for row in got.collect()) == sorted(
+        [(1, paragraph, 7), (1, paragraph, 7), (1, f"{paragraph}\nmore of it", 7), (0, paragraph, 7), (2, "own", 7), (2, "own", 7)])
+
+
+def test_sentences_are_numbered_alike_when_parsed_and_when_dropped():
+    signs = ["a", "b7", ".", "!", "?", '"', ")", "]", " ", "  ", "\n", "\t", "\r", "é", "'"]
+    texts = ["".join(RANDOM.choice(signs) for _ in range(RANDOM.randrange(60))) for _ in range(400)] + ["", None]
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "copy", "text"])
+    units = line_templates._parse(batch).to_pylist()
+    for i, text in enumerate(texts):
+        mine = [u for u in units if u["doc_id"] == i]
+        n = sum(u["n_sentences"] == 1 for u in mine)
+        assert sorted(u["at"] for u in mine if u["n_sentences"] == 1) == list(range(n))
+        for at in range(n):
+            kept = line_templates.without_sentences(text, set(range(n)) - {at})[0]
+            assert [len(kept.split())] == [u["n_words"] for u in mine if u["at"] == at and u["n_sentences"] == 1]
+
+
+def test_a_crowded_leaf_is_searched_by_blocks():
+    leaf = line_templates._Leaf(20)
+    lines = np.random.default_rng(3).integers(2, 60_000, (4000, 20)).astype(np.uint16)
+    assert [leaf.join(i, line.tobytes()) for i, line in enumerate(lines)] == list(range(4000))
+    assert max(map(len, leaf.blocks.values())) <= 2
+    lines[:, [1, 5, 9, 13, 17]] = 0
+    assert [leaf.join(-1, line.tobytes()) for line in lines] == list(range(4000))
