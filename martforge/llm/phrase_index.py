@@ -121,9 +121,10 @@ def _search(index: DataFrame, words: DataFrame, width: int, slack: int, schema:
             length = min(width, len(phrase))
             hits = [phrase_places(postings, phrase[i:i + length], slack) for i in range(len(phrase) - length + 1)]
             hits = np.unique(np.concatenate(hits))
-            inside = np.searchsorted(starts, hits, side="right") - 1
+            # With slack, a phrase at a document's beginning may start before its first word.
+            inside = np.searchsorted(starts, hits + slack, side="right") - 1
             for doc in np.unique(inside):
-                begins = hits[inside == doc] - starts[doc]
+                begins = np.maximum(hits[inside == doc] - starts[doc], 0)
                 cut = np.flatnonzero(np.diff(begins) > length) + 1
                 spans = [{"first": int(x[0]), "end": int(x[-1]) + length} for x in np.split(begins, cut)]
                 rows.append({"doc_id": ids[doc], "item_id": item, "spans": spans})

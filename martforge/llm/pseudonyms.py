@@ -1,9 +1,10 @@
 """Personal numbers, dates and addresses replaced by pseudonyms of the same format.
 
 Each value is permuted by a keyed Feistel network within its own format: digits stay digits, letters stay
-letters, signs stay in place, a card number keeps a right check digit, an IP address stays an address and
-a date stays a day of the calendar. The same value has the same pseudonym in every document, so records
-remain linked, and different values of a format never fall together. SQL functions do all the work.
+letters, signs stay in place, a card number keeps a right check digit, a social security number stays one
+that can be issued, an IP address stays an address and a date stays a day of the calendar. The same value has
+the same pseudonym in every document, also where its digits are grouped by other signs, so records remain
+linked, and different values of a format never fall together. SQL functions do all the work.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martforge.llm.tables import free_name
+
 ROUNDS = 6
 #: Dates are permuted within 200 times 365 days from here on, up to 2099-11-13.
 FIRST_DAY, YEARS, DAYS = "1900-01-01", 200, 365
@@ -72,6 +75,30 @@ def permuted_text(value: Column, key: str) -> Column:
     return _then(state, lambda s: F.concat(s["a"], s["b"]))
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _regrouped(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced by ``digits``, and the signs between them where they were."""
+    signs = F.filter(F.split(value, ""), lambda c: c != "")
+    return F.array_join(F.transform(signs, lambda c, i: F.when(
+        c.rlike("[0-9]"), F.substr(digits, F.char_length(_digits(F.substr(value, F.lit(1), i + 1))), F.lit(1))).otherwise(c)), "")
+
+
+def _social_number(digits: Column, key: str) -> Column:
+    """Permutation of the numbers that can be issued: areas 001 to 899 but 666, groups from 01, serials from 0001 on."""
+    area, group, serial = (F.substr(digits, F.lit(at), F.lit(n)).cast("long") for at, n in ((1, 3), (4, 2), (6, 4)))
+    place = ((area - F.when(area > 666, 2).otherwise(1)) * 99 + group - 1) * 9999 + serial - 1
+
+    def number(n: Column) -> Column:
+        front = F.floor(n / 9999)
+        area = F.floor(front / 99) + 1
+        return F.format_string("%03d%02d%04d", F.when(area >= 666, area + 1).otherwise(area), front % 99 + 1, n % 9999 + 1)
+
+    return _then(permuted_number(place, 9999, 898 * 99, f"{key}:social"), number)
+
+
 def _check_digit(digits: Column) -> Column:
     """Digit that completes a card number, given the digits before it."""
     signs = F.reverse(F.filter(F.split(digits, ""), lambda c: c != ""))
@@ -87,35 +114,38 @@ def pseudonym(value: Column, key: str) -> Column:
     address = permuted_number(reduce(lambda s, i: s * 256 + bytes_[i], range(1, 4), bytes_[0]), 1 << 16, 1 << 16, f"{key}:ip")
     day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
     moved_day = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), permuted_number(day, DAYS, YEARS, f"{key}:date").cast("int")), "yyyy-MM-dd")
-    digits = F.regexp_replace(value, "[^0-9]", "")
-    front = F.substr(value, F.lit(1), F.char_length(value) - 1)
-    valid_card = _check_digit(F.substr(digits, F.lit(1), F.char_length(digits) - 1)) == F.right(digits, F.lit(1))
-    card = _then(permuted_text(front, f"{key}:card"), lambda x: F.concat(x, _check_digit(F.regexp_replace(x, "[^0-9]", ""))))
+    digits = _digits(value)
+    front = F.substr(digits, F.lit(1), F.char_length(digits) - 1)
+    valid_card = _check_digit(front) == F.right(digits, F.lit(1))
+    card = _then(permuted_text(front, f"{key}:card"), lambda x: F.concat(x, _check_digit(x)))
+    # The country code stays, so that a number without one has the same pseudonym.
     country = F.regexp_extract(value, r"^\+[0-9]{1,3}", 0)
-    phone = F.concat(country, permuted_text(F.substr(value, F.char_length(country) + 1, F.char_length(value)), f"{key}:number"))
+    local_number = F.substr(value, F.char_length(country) + 1, F.char_length(value))
+    phone = F.concat(country, _then(permuted_text(_digits(local_number), f"{key}:number"), lambda x: _regrouped(local_number, x)))
     return (F.when(value.contains("@"), F.concat(permuted_text(local, f"{key}:mail"), F.lit("@"), domain))
             .when(value.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"), _then(address, lambda n: F.concat_ws(
                 ".", *((F.shiftright(n, bits) % 256).cast("string") for bits in (24, 16, 8, 0)))))
             .when(value.rlike(f"^{DATE}$"), F.when(day.between(0, YEARS * DAYS - 1), moved_day).otherwise(value))
-            .when(value.rlike(f"^{CARD}$"), F.when(valid_card, card).otherwise(value))
+            .when(value.rlike(f"^{CARD}$"), F.when(valid_card, _then(card, lambda x: _regrouped(value, x))).otherwise(value))
+            .when(value.rlike(f"^{SOCIAL_NUMBER}$"), _then(_social_number(digits, key), lambda x: _regrouped(value, x)))
             .otherwise(phone))
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """The documents with personal values in ``text`` replaced, and ``n_replaced``, the number of changed values.
 
-    All rows and columns are kept; null and empty texts stay as they are. Found are e-mail addresses (the
+    All rows and columns are kept, but a column ``n_replaced`` is replaced; null and empty texts stay as they are. Found are e-mail addresses (the
     part before the @ is permuted), IP addresses, ISO dates, phone and social security numbers, and card
     numbers with a right check digit. Keep ``key`` secret: whoever has it can undo the permutation.
     """
-    text = F.col("text")
+    text, found_here = F.col("text"), free_name(docs, "pairs")
     found = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
     pairs = F.transform(found, lambda value: F.struct(value.alias("old"), pseudonym(value, key).alias("new")))
     # A text is the parts between the values with the new values in between.
-    replaced = F.array_join(F.flatten(F.zip_with(F.split(text, PERSONAL, -1), "_pairs", lambda between, pair: F.array(
+    replaced = F.array_join(F.flatten(F.zip_with(F.split(text, PERSONAL, -1), found_here, lambda between, pair: F.array(
         between, F.coalesce(pair["new"], F.lit(""))))), "")
-    any_found = text.rlike(PERSONAL)
-    changed = F.size(F.filter("_pairs", lambda pair: pair["old"] != pair["new"]))
-    return (docs.withColumn("_pairs", F.when(any_found, pairs))
-            .withColumn("n_replaced", F.when(F.col("_pairs").isNotNull(), changed).otherwise(0))
-            .withColumn("text", F.when(F.col("_pairs").isNotNull(), replaced).otherwise(text)).drop("_pairs"))
+    changed = F.size(F.filter(found_here, lambda pair: pair["old"] != pair["new"]))
+    any_found = F.col(found_here).isNotNull()
+    return (docs.withColumn(found_here, F.when(text.rlike(PERSONAL), pairs))
+            .withColumn("n_replaced", F.when(any_found, changed).otherwise(0))
+            .withColumn("text", F.when(any_found, replaced).otherwise(text)).drop(found_here))

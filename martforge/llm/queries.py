@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,8 +82,11 @@ def documents_without_recurring_lines(spark: SparkSession, source_dir: str) -> D
 
 
 def pseudonymous_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document with its personal values replaced by pseudonyms of the same format."""
-    key = spark.conf.get("martforge.pseudonym.key", "martforge")
+    """Every document with its personal values replaced by pseudonyms of the same format.
+
+    The key is the setting ``martforge.pseudonym.key``; without it, a random one is used once and forgotten.
+    """
+    key = spark.conf.get("martforge.pseudonym.key", None) or secrets.token_hex(32)
     return pseudonyms.pseudonymize(_table(spark, source_dir, "documents"), key)
 
 

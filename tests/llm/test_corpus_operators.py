@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martforge.llm import (
     jaccard_join, line_templates, merkle, packing, phrase_index, pseudonyms, secret_scan, token_counts, token_files, toxicity,
 )
+from martforge.llm.text_matches import matches
 from martforge.llm.token_ids import default_tokenizer
 
 SCHEMA = "doc_id long, text string, source string, group_id string, length int"
@@ -290,3 +291,39 @@ def test_a_crowded_leaf_is_searched_by_blocks():
     assert max(map(len, leaf.blocks.values())) <= 2
     lines[:, [1, 5, 9, 13, 17]] = 0
     assert [leaf.join(-1, line.tobytes()) for line in lines] == list(range(4000))
+
+
+def test_one_number_in_several_notations_has_one_pseudonym(spark):
+    # Made-up personal data.
+    texts = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "+1 (555) 555-0100", "(555) 555-0100", "555-555-0100"]
+    frame = spark.createDataFrame([(i, text, "kept") for i, text in enumerate(texts)], "doc_id long, text string, pairs string")
+    got = pseudonyms.pseudonymize(frame, "key").orderBy("doc_id").collect()
+    assert all(row["pairs"] == "kept" and row["n_replaced"] == 1 for row in got)
+    new = [row["text"] for row in got]
+    assert [re.sub("[0-9]", "9", x) for x in new] == [re.sub("[0-9]", "9", x) for x in texts]
+    digits = [re.sub("[^0-9]", "", x) for x in new]
+    assert len(set(digits[:3])) == 1 and len({x[-10:] for x in digits[3:]}) == 1 and digits[0] != texts[0]
+
+
+def test_social_numbers_stay_valid_and_apart(spark):
+    # Made-up numbers.
+    numbers = {f"{RANDOM.choice([1, 665, 667, 899, RANDOM.randrange(1, 666)]):03d}-{RANDOM.randrange(1, 100):02d}-{RANDOM.randrange(1, 10_000):04d}" for _ in range(3000)}
+    frame = spark.createDataFrame([(x,) for x in numbers], "value string")
+    new = {row["new"] for row in frame.select(pseudonyms.pseudonym(F.col("value"), "key").alias("new")).collect()}
+    assert len(new) == len(numbers) and all(re.fullmatch(pseudonyms.SOCIAL_NUMBER, x) for x in new)
+
+
+def test_many_matches_in_one_text_keep_their_places(spark):
+    text = "é " + "".join(f"{'x' * RANDOM.randrange(4)}{RANDOM.randrange(10 ** RANDOM.randrange(1, 5))} " for _ in range(3000))
+    frame = spark.createDataFrame([(text,), (text[:1],), (None,)], "text string")
+    got = [row["m"] for row in frame.select(matches(F.col("text"), "x([0-9]+)", 1).alias("m")).collect()]
+    assert [tuple(m) for m in got[0]] == [(m.start(), m.end(), m[1]) for m in re.finditer("x([0-9]+)", text)]
+    assert got[1:] == [[], []]
+
+
+def test_near_phrases_belong_to_the_document_that_holds_them(spark):
+    docs = spark.createDataFrame([(0, "a a c c"), (1, "b a c")], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(5, "a b c")], "item_id long, text string")
+    index = phrase_index.build_index(docs)
+    assert phrase_index.find_phrases(index, items).count() == 0
+    assert [(row["doc_id"], row["spans"][0]["first"]) for row in phrase_index.find_phrases(index, items, slack=2).collect()] == [(1, 0)]
