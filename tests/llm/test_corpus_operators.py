@@ -327,3 +327,22 @@ def test_near_phrases_belong_to_the_document_that_holds_them(spark):
     index = phrase_index.build_index(docs)
     assert phrase_index.find_phrases(index, items).count() == 0
     assert [(row["doc_id"], row["spans"][0]["first"]) for row in phrase_index.find_phrases(index, items, slack=2).collect()] == [(1, 0)]
+
+
+def test_fingerprints_name_deleted_and_moved_paragraphs(spark):
+    lines = [sentence(12) for _ in range(40)]
+    deleted, moved = [*lines[:5], *lines[6:]], [*lines[:3], *lines[4:20], lines[3], *lines[20:]]
+    rows = spark.createDataFrame([("\n".join(lines), "\n".join(x)) for x in (lines, deleted, moved)], "a string, b string")
+    trees = rows.select(merkle.fingerprint(F.col("a")).alias("a"), merkle.fingerprint(F.col("b")).alias("b"))
+    a, b = F.col("a"), F.col("b")
+    got = trees.select(merkle.edited_paragraphs(a, b), merkle.edited_paragraphs(b, a), merkle.moved_paragraphs(a, b)).collect()
+    assert [tuple(row) for row in got] == [([], [], []), ([], [5], []), ([], [], [19])]
+
+
+def test_an_inserted_word_leaves_texts_alike(spark):
+    text = sentence(300)
+    rows = [(text, f"new {text}"), (text, text.replace(" ", "  ", 1)), (text, sentence(300)), ("", " "), ("a\n" * 40, "a\n" * 41), ("дом " * 9, None)]
+    trees = spark.createDataFrame(rows, "a string, b string").select(*(merkle.fingerprint(F.col(x)).alias(x) for x in "ab"))
+    got = trees.select(merkle.likeness(F.col("a"), F.col("b")).alias("near"), (F.col("a") == F.col("b")).alias("same"), F.length("a").alias("n")).collect()
+    assert got[0]["near"] > 0.95 and got[1]["near"] == 1 and got[2]["near"] < 0.2 and got[5]["near"] == 0
+    assert not any(row["same"] for row in got) and got[0]["n"] < 0.5 * len(text) + 120
