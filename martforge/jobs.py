@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import uuid
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge import schemas
 from martforge.operators import (
-    analytics, approx, calendar, dimensions, facts, forecast, prices, quality, validation,
+    analytics, approx, buyers, calendar, dimensions, facts, forecast, prices, profile, quality, validation,
 )
 from martforge.operators.joins import materialize
-from martforge.plans import loading, refresh, replicate
+from martforge.plans import loading, merge, refresh, replicate
 from martforge.plans.ids import assign_serial_ids
 from martforge.plans.warehouse import Warehouse
 from martforge.session import fresh_folder
@@ -280,6 +281,17 @@ def december_category_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.forecast_category_demand(t.order_log(), t.price_log(), date(2021, 12, 1), 31)
 
 
+def december_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of each customer to order in December 2021, the month in which the logs end."""
+    t = _tables(spark, source_dir)
+    return buyers.predict_next_month_buyers(t.order_log(), t.activity_log(), date(2021, 12, 1))
+
+
+def stage_column_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return reduce(DataFrame.unionByName, [profile.profile_columns(t.stage(name), name) for name in loading.STAGE_NAMES])
+
+
 def ids_without_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return quality.dangling_ids(t.order_log(), t.activity_log(), t.customer_research(), t.price_log())
@@ -431,6 +443,16 @@ def loaded_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     return loading.load_report(wh, _tables(spark, source_dir).report_lines())
 
 
+def sales_changed_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the delivered reports; the rows of the stored daily sales fact that this added or changed."""
+    wh = new_warehouse(spark, source_dir)
+    store = merge.DailySalesStore(wh)
+    store.create(merge.daily_sales_state(wh.stage("user_order_log")))
+    last_id = wh.max_stored_id("user_order_log")
+    materialize(loading.load_report(wh, _tables(spark, source_dir).report_lines()))
+    return merge.publish_sales_changes(store, wh.stage("user_order_log").where(F.col("id") > last_id))
+
+
 def reloaded_reports_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every report twice in replace mode; the second load replaces the first."""
     wh = new_warehouse(spark, source_dir)

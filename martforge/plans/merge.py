@@ -16,20 +16,22 @@ the store next, and lines that were merged under a name are not added twice.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions import dates
 from martforge.functions.money import price_from_state, price_ratio
-from martforge.operators.joins import materialize
+from martforge.operators.joins import lookup_join, materialize
 from martforge.plans.warehouse import Warehouse
 from martforge.schemas import MONEY_SUM
 
 MERGES = "_merges_done"
 KEYS = ["date_id", "item_id", "customer_id"]
 STATE = ["_ratio_sum", "_ratio_n", "quantity", "payment_amount"]
-FACT_COLUMNS = ["date_id", "item_id", "customer_id", "price", "quantity", "payment_amount"]
+VALUES = ["price", "quantity", "payment_amount"]
+FACT_COLUMNS = [*KEYS, *VALUES]
 
 
 def daily_sales_state(order_lines: DataFrame) -> DataFrame:
@@ -171,3 +173,30 @@ def merge_daily_sales_increment(store: DailySalesStore, new_lines: DataFrame, in
     """
     store.upsert(daily_sales_state(new_lines), accumulate=True, increment=increment)
     return store.fact()
+
+
+def publish_sales_changes(store: DailySalesStore, new_lines: DataFrame, name: str = "f_daily_sales_changes",
+                          increment: str | None = None) -> DataFrame:
+    """Merge new order lines into the stored fact and publish which of its rows this added or changed.
+
+    Only the groups that the new lines name are compared, so the cost follows the increment and not the fact.
+    A row is ``inserted``, or ``updated`` with its earlier values beside the new ones; a row whose values
+    stay the same isn't listed. Merging an ``increment`` of the same name again lists nothing.
+    """
+    state = materialize(daily_sales_state(new_lines))
+    touched = materialize(state.select(*[F.col(k).alias(f"_{k}") for k in KEYS]))
+    same_group = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in KEYS])
+
+    def rows_of_touched_groups() -> DataFrame:
+        return lookup_join(store.fact(), touched, same_group, "left_semi")
+
+    # Stored before the merge replaces the days that it is read from.
+    before = materialize(rows_of_touched_groups().select(
+        *[F.col(k).alias(f"_{k}") for k in KEYS], *[F.col(v).alias(f"old_{v}") for v in VALUES], F.lit(True).alias("_known")))
+    store.upsert(state, accumulate=True, increment=increment)
+    is_same = reduce(Column.__and__, [F.col(v).eqNullSafe(F.col(f"old_{v}")) for v in VALUES])
+    changes = (rows_of_touched_groups().join(before, same_group, "left").where(F.col("_known").isNull() | ~is_same)
+               .select(*KEYS, F.when(F.col("_known"), "updated").otherwise("inserted").alias("change"),
+                       *VALUES, *[f"old_{v}" for v in VALUES]))
+    store.warehouse.replace("mart", name, changes)
+    return store.warehouse.read("mart", name)
