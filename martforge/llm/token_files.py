@@ -2,7 +2,8 @@
 
 One pass counts the ids of the whole corpus; the counts give a length-limited code, so common ids take
 few bits. The files are Parquet, one row per block of documents, in ascending document order. A block
-holds the bits, the bit offset of every ``CHECKPOINT``-th id, and its documents' ids and lengths. Blocks
+holds the bits, the bit offset of every ``CHECKPOINT``-th id, its documents' ids and lengths, and how many
+ids its part of the corpus holds before it; parts follow each other in document order. Blocks
 are decoded on their own, and within a block all stretches between checkpoints at the same time.
 """
 
@@ -14,6 +15,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from martforge.session import fresh_folder
 
 LONGEST_CODE = 16
 CHECKPOINT = 2048
-_BLOCK = "first_doc long, n_ids long, bits binary, offsets array<long>, doc_ids array<long>, lengths array<long>"
+_BLOCK = "part long, start long, n_ids long, bits binary, offsets array<long>, doc_ids array<long>, lengths array<long>"
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -137,16 +139,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     book = spark.sparkContext.broadcast((lengths, codes))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             for piece in pieces(batch, "ids"):
                 blobs = [np.frombuffer(x.as_buffer(), np.uint16) for x in piece.column("ids")]
-                ids, doc_ids = np.concatenate(blobs), piece.column("doc_id").to_pylist()
+                ids = np.concatenate(blobs)
                 bits, offsets = pack(ids, *book.value)
                 yield pa.RecordBatch.from_pylist([{
-                    "first_doc": doc_ids[0], "n_ids": len(ids), "bits": bits, "offsets": offsets.tolist(),
-                    "doc_ids": doc_ids, "lengths": [len(x) for x in blobs]}], schema)
+                    "part": part, "start": start, "n_ids": len(ids), "bits": bits, "offsets": offsets.tolist(),
+                    "doc_ids": piece.column("doc_id").to_pylist(), "lengths": [len(x) for x in blobs]}], schema)
+                start += len(ids)
 
-    schema = pa.schema([("first_doc", pa.int64()), ("n_ids", pa.int64()), ("bits", pa.binary()),
+    schema = pa.schema([("part", pa.int64()), ("start", pa.int64()), ("n_ids", pa.int64()), ("bits", pa.binary()),
                         *((x, pa.list_(pa.int64())) for x in ("offsets", "doc_ids", "lengths"))])
     ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     map_batches(ordered, write, _BLOCK).write.option("compression", "uncompressed").parquet(f"{path}/ids")
@@ -161,8 +165,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         lengths[row["id"]] = row["n_bits"]
     book = spark.sparkContext.broadcast(lengths)
     blocks = spark.read.parquet(f"{path}/ids")
-    # One row per block, so the running total is small; it gives each block its first id's number.
-    sizes = np.array(sorted((row["first_doc"], row["n_ids"]) for row in blocks.select("first_doc", "n_ids").collect())).reshape(-1, 2)
+    # One row per task that wrote the files, not per block.
+    sizes = np.array(sorted(map(tuple, blocks.groupBy("part").agg(F.sum("n_ids")).collect())), np.int64).reshape(-1, 2)
     before = spark.sparkContext.broadcast(dict(zip(sizes[:, 0].tolist(), (np.cumsum(sizes[:, 1]) - sizes[:, 1]).tolist(), strict=True)))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,10 +176,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ids = unpack(block["bits"], np.array(block["offsets"], np.int64), block["n_ids"], book.value)
                 counts = np.array(block["lengths"], np.int64)
                 ends = np.cumsum(counts)
+                start = before.value[block["part"]] + block["start"]
                 blobs = pa.Array.from_buffers(pa.binary(), len(counts), [
                     None, pa.array(np.append(0, ends) * 4, pa.int32()).buffers()[1], pa.py_buffer(ids)])
-                yield pa.record_batch([pa.array(block["doc_ids"], pa.int64()), pa.array(ends - counts + before.value[block["first_doc"]]),
-                                       blobs], ["doc_id", "start", "ids"])
+                yield pa.record_batch([pa.array(block["doc_ids"], pa.int64()), pa.array(ends - counts + start), blobs], ["doc_id", "start", "ids"])
 
     return map_batches(blocks, decode, "doc_id long, start long, ids binary")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from martforge.llm import (
     jaccard_join, line_templates, merkle, packing, phrase_index, pseudonyms, secret_scan, token_counts, token_files, toxicity,
 )
+from martforge.llm.tables import pieces
 from martforge.llm.text_matches import matches
 from martforge.llm.token_ids import default_tokenizer
 
@@ -81,6 +83,20 @@ def test_contamination_counts_words_in_benchmark_windows(spark, docs):
         assert got[i]["contaminated"] == (bool(hit) and 20 * len(hit) >= len(words))
 
 
+def test_inserted_and_swapped_words_are_near_but_no_contamination(spark):
+    words = [f"q{i}" for i in range(15)]
+    swapped, longer = [*words[:5], words[6], words[5], *words[7:]], [*words[:7], "new", *words[7:]]
+    texts = [" ".join(x) for x in (words, swapped, longer, words[::-1], ["before"] * 50 + swapped + words)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(7, texts[0])], "item_id long, text string")
+    got = {row["doc_id"]: row for row in phrase_index.contamination(docs, items, slack=2).collect()}
+    assert [got[i]["near_item_ids"] for i in range(5)] == [["7"], ["7"], ["7"], [], ["7"]]
+    assert [got[i]["n_hit"] for i in range(5)] == [15, 0, 0, 0, 15]
+    assert [got[i]["item_ids"] for i in range(5)] == [["7"], [], [], [], ["7"]]
+    strict = {row["doc_id"]: row for row in phrase_index.contamination(docs, items).collect()}
+    assert all(strict[i][:6] == got[i][:6] and strict[i]["near_item_ids"] == got[i]["item_ids"] for i in range(5))
+
+
 def test_phrases_are_found_with_slack():
     postings = {1: np.array([3, 20]), 2: np.array([5, 21]), 3: np.array([7, 22])}
     assert phrase_index.phrase_places(postings, [1, 2, 3]).tolist() == [20]
@@ -101,6 +117,23 @@ def test_token_files_round_trip(spark, docs, nothing, tmp_path):
         assert len(got) == len(texts)
 
 
+def test_token_places_count_over_parts_and_repeated_ids(spark, tmp_path, monkeypatch):
+    pytest.importorskip("tokenizers")
+    monkeypatch.setattr(token_files, "pieces", partial(pieces, limit=100))
+    rows = [(i // 40, sentence(1 + i % 7)) for i in range(400)]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # or so small a table becomes one part
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string").repartition(7), str(tmp_path / "ids"))
+    finally:
+        spark.conf.set(setting, before)
+    assert spark.read.parquet(str(tmp_path / "ids" / "ids")).select("part").distinct().count() > 1
+    got = sorted((row["start"], row["doc_id"], len(row["ids"]) // 4) for row in token_files.read_token_files(spark, str(tmp_path / "ids")).collect())
+    assert [doc for _, doc, _ in got] == [doc for doc, _ in rows]
+    assert [start for start, _, _ in got] == [0, *np.cumsum([n for _, _, n in got])[:-1].tolist()]
+
+
 def test_code_lengths_are_a_full_limited_code():
     lengths = token_files.code_lengths(np.array([0, *(2 ** i for i in range(40))]))
     assert lengths[0] == 0 and lengths.max() == 16
