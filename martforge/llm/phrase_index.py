@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.tables import map_batches, map_texts, pieces
@@ -78,11 +78,12 @@ def phrase_places(postings: dict[int, np.ndarray], phrase: list[int], slack: int
 
 
 def find_phrases(index: DataFrame, items: DataFrame, width: int = 13, slack: int = 0) -> DataFrame:
-    """Occurrences of the items' windows: (``doc_id``, ``item_id``, ``spans``), one row per pair that has any.
+    """Occurrences of the items' windows: (``doc_id``, ``item_id``, ``spans``, ``exact``), one row per pair that has any.
 
     A window is ``width`` consecutive words of an item's text; a shorter item, but not an empty one,
     is one window. ``spans`` lists the merged word ranges (first, end) that the windows cover. With
-    ``slack`` each word may also stand that many words off its place. Items are searched in blocks
+    ``slack`` each word may also stand that many words off its place; ``exact`` lists the ranges of the windows
+    that stand there word for word. Items are searched in blocks
     of a bounded number of words, so their number is free.
     """
     if width + slack > GAP:
@@ -97,7 +98,7 @@ def find_phrases(index: DataFrame, items: DataFrame, width: int = 13, slack: int
                         .where(F.size("words") > 0))
     total = words.agg(F.sum(F.size("words"))).first()[0] or 0
     blocks = -(-total // BLOCK_WORDS)
-    schema = "doc_id long, item_id long, spans array<struct<first:long,end:long>>"
+    schema = "doc_id long, item_id long, spans array<struct<first:long,end:long>>, exact array<struct<first:long,end:long>>"
     found = index.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         part = words.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block)
@@ -105,6 +106,14 @@ def find_phrases(index: DataFrame, items: DataFrame, width: int = 13, slack: int
     return found
 
 
+def _merged(begins: np.ndarray, length: int) -> list[dict[str, int]]:
+    """Ranges covered by windows of one length that begin at these ascending places."""
+    if not len(begins):
+        return []
+    cut = np.flatnonzero(np.diff(begins) > length) + 1
+    return [{"first": int(x[0]), "end": int(x[-1]) + length} for x in np.split(begins, cut)]
+
+
 def _search(index: DataFrame, words: DataFrame, width: int, slack: int, schema: str) -> DataFrame:
     queries = [(row["item_id"], row["words"]) for row in words.collect()]
     terms = materialize(words.select(F.explode("words").alias("term")).distinct())
@@ -119,45 +128,53 @@ def _search(index: DataFrame, words: DataFrame, width: int, slack: int, schema:
         rows = []
         for item, phrase in queries:
             length = min(width, len(phrase))
-            hits = [phrase_places(postings, phrase[i:i + length], slack) for i in range(len(phrase) - length + 1)]
-            hits = np.unique(np.concatenate(hits))
+            windows = [phrase[i:i + length] for i in range(len(phrase) - length + 1)]
+            near = [phrase_places(postings, window, slack) for window in windows]
+            # Whatever stands word for word is among the near ones.
+            exact = [phrase_places(postings, window) if slack and len(places) else places for window, places in zip(windows, near, strict=True)]
+            found = [np.unique(np.concatenate(places)) for places in (near, exact)]
             # With slack, a phrase at a document's beginning may start before its first word.
-            inside = np.searchsorted(starts, hits + slack, side="right") - 1
-            for doc in np.unique(inside):
-                begins = np.maximum(hits[inside == doc] - starts[doc], 0)
-                cut = np.flatnonzero(np.diff(begins) > length) + 1
-                spans = [{"first": int(x[0]), "end": int(x[-1]) + length} for x in np.split(begins, cut)]
-                rows.append({"doc_id": ids[doc], "item_id": item, "spans": spans})
+            inside = [np.searchsorted(starts, places + slack, side="right") - 1 for places in found]
+            for doc in np.unique(inside[0]):
+                spans, word_for_word = (_merged(np.maximum(places[at == doc] - starts[doc], 0), length)
+                                        for places, at in zip(found, inside, strict=True))
+                rows.append({"doc_id": ids[doc], "item_id": item, "spans": spans, "exact": word_for_word})
         return pa.Table.from_pylist(rows, result)
 
     span = pa.struct([("first", pa.int64()), ("end", pa.int64())])
-    result = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("spans", pa.list_(span))])
+    result = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("spans", pa.list_(span)), ("exact", pa.list_(span))])
     needed = lookup_join(index.where("term is not null"), terms, "term").select("segment", "term", "places", "doc_id", "start")
     docs = index.where("term is null").select("segment", "term", "places", "doc_id", "start")
     return needed.union(docs).groupBy("segment").applyInArrow(search, schema)
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, slack: int = 0) -> DataFrame:
     """How much of each document stands in a benchmark.
 
     One row per document: ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurring window),
-    ``item_ids`` (distinct items with occurring windows, sorted as text), ``spans`` and
-    ``contaminated``: at least a twentieth of the words are hit. Words are runs of letters and digits,
+    ``item_ids`` (distinct items with occurring windows, sorted as text), ``spans``,
+    ``contaminated``: at least a twentieth of the words are hit, and ``near_item_ids``: items with a window whose
+    words stand in the document, each at most ``slack`` words off its place. Those alone contaminate nothing. Words are runs of letters and digits,
     regardless of the case of A-Z. Null and wordless texts are never contaminated; an item without an
     id counts for the hits alone. Rows without ``doc_id`` are left out, further columns are ignored.
     """
     index = build_index(docs.where("doc_id is not null"))
-    found = find_phrases(index, benchmark, width)
+    found = find_phrases(index, benchmark, width, slack)
     merged = F.aggregate(
-        F.array_sort(F.flatten(F.collect_list("spans"))),
+        F.array_sort(F.flatten(F.collect_list("exact"))),
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
         lambda s, x: F.struct((s["n"] + F.greatest(F.lit(0), x["end"] - F.greatest(s["end"], x["first"]))).alias("n"),
                               F.greatest(s["end"], x["end"]).alias("end")))
+
+    def sorted_ids(item: Column | str) -> Column:
+        return F.array_sort(F.transform(F.collect_set(item), lambda x: x.cast("string")))
+
     hits = found.groupBy("doc_id").agg(
-        merged["n"].alias("n_hit"), F.flatten(F.collect_list("spans")).alias("spans"),
-        F.array_sort(F.transform(F.collect_set("item_id"), lambda x: x.cast("string"))).alias("item_ids"))
-    n_hit = F.coalesce("n_hit", F.lit(0))
+        merged["n"].alias("n_hit"), F.flatten(F.collect_list("exact")).alias("spans"),
+        sorted_ids(F.when(F.size("exact") > 0, F.col("item_id"))).alias("item_ids"), sorted_ids("item_id").alias("near_item_ids"))
+    n_hit, none = F.coalesce("n_hit", F.lit(0)), F.array().cast("array<string>")
     return (index.where("term is null").select("doc_id", "n_words").join(hits, "doc_id", "left")
             .select("doc_id", "n_words", n_hit.alias("n_hit"),
-                    F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"), "spans",
-                    ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated")))
+                    F.coalesce("item_ids", none).alias("item_ids"), F.when(n_hit > 0, F.col("spans")).alias("spans"),
+                    ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"),
+                    F.coalesce("near_item_ids", none).alias("near_item_ids")))

@@ -19,10 +19,10 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per document, the words and items of the benchmark that it contains."""
-    found = phrase_index.contamination(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    """Per document, the words and items of the benchmark that it contains, and the items whose words stand close to their places."""
+    found = phrase_index.contamination(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), slack=2)
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated", "near_item_ids")
 
 
 def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
