@@ -4,13 +4,15 @@ Deliveries arrive as folders of report lines (``report_id``, ``file_name``,
 ``line_no``, ``line``). After a delivery folder is complete, the sender adds
 one arrival notice (``report_id``, ``path``) to the arrivals folder; the
 stream reads the notices, so a half-written delivery is never picked up.
-Each micro-batch loads its arrived reports exactly as a batch load does; a
+Each micro-batch loads all reports that arrived by then together, exactly as a batch load does; a
 report the manifest lists as loaded is skipped, also after a restart, and a
 batch that is retried after a failure replaces its own partial rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
@@ -23,9 +25,9 @@ ARRIVAL_SCHEMA = StructType([StructField("report_id", StringType(), False),
                              StructField("path", StringType(), False)])
 
 
-def announce_delivery(spark: SparkSession, arrivals_dir: str, report_id: str, path: str) -> None:
-    """Record that the delivery at ``path`` is complete (one small JSON file)."""
-    (spark.createDataFrame([(report_id, path)], ARRIVAL_SCHEMA).coalesce(1)
+def announce_deliveries(spark: SparkSession, arrivals_dir: str, deliveries: Sequence[tuple[str, str]]) -> None:
+    """Record that these deliveries (report id and path) are complete, as one small JSON file."""
+    (spark.createDataFrame(deliveries, ARRIVAL_SCHEMA).coalesce(1)
      .write.mode("append").json(arrivals_dir))
 
 
