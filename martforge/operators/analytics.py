@@ -7,6 +7,11 @@ hot customer or item never lands in one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -189,35 +194,67 @@ def sales_with_names(order_log: DataFrame, price_log: DataFrame) -> DataFrame:
                         "first_name", "last_name", "city_id", "city_name", "price", "quantity", "payment_amount")
 
 
-# A larger basket is cut into parts of this many items, and each two parts are counted apart.
+# A larger basket is cut into parts of this many items, and each two parts are paired apart.
 BASKET_PART = 500
+# About how many pairs of items one task counts, which bounds its memory.
+TASK_PAIRS = 5_000_000
+
+
+def _count_numbers(numbers: np.ndarray, counts: np.ndarray, more: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct numbers in order with their counts, after more occurrences."""
+    found, times = np.unique(np.concatenate(more), return_counts=True)
+    if not len(numbers):
+        return found, times
+    found, times = np.concatenate([numbers, found]), np.concatenate([counts, times])
+    order = np.argsort(found, kind="stable")
+    found, times = found[order], times[order]
+    starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+    return found[starts], np.add.reduceat(times, starts)
 
 
 def also_bought(order_log: DataFrame, top: int = 10) -> DataFrame:
     """For each item, the ``top`` other items that share most customers with it (ties: smaller item id).
 
-    A customer's distinct items are paired within a basket. Someone who ordered nearly everything would
-    make most of all pairs, so large baskets are cut up and their parts dealt over all tasks. Pairs are counted
-    where they arise; only their counts are shuffled.
+    Each item meets the baskets that it lies in, and the other items in them are counted there. So pairs are
+    neither shuffled nor sorted as rows. Someone who ordered nearly everything would make most of all pairs, so
+    large baskets are cut up and their parts dealt over all tasks.
     """
     bought = order_log.select("customer_id", "item_id").dropna().distinct()
-    baskets = (bought.groupBy("customer_id").agg(F.array_sort(F.collect_list("item_id")).alias("items"))
-               .withColumn("parts", F.ceil(F.size("items") / BASKET_PART).cast("int")).where(F.size("items") > 1))
+    baskets = materialize(bought.groupBy("customer_id").agg(F.collect_list("item_id").alias("items")).where(F.size("items") > 1)
+                          .withColumn("parts", F.ceil(F.size("items") / BASKET_PART).cast("int")))
+    pairs = baskets.agg(F.sum(F.size("items").cast("long") * F.size("items"))).first()[0] or 0
 
     def part(n: str) -> Column:
         return F.slice("items", F.col(n) * BASKET_PART + 1, F.lit(BASKET_PART))
 
-    large = (baskets.where("parts > 1").withColumn("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .withColumn("b", F.explode(F.sequence("a", F.col("parts") - 1)))
+    numbers = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    large = (baskets.where("parts > 1").withColumn("a", numbers).withColumn("b", numbers)
              .select("customer_id", "a", "b", part("a").alias("items"), part("b").alias("others")).repartition("customer_id", "a", "b"))
     sides = baskets.where("parts = 1").select("items", F.col("items").alias("others")).union(large.select("items", "others"))
-    pairs = (sides.select(F.explode("items").alias("item_id"), "others").select("item_id", F.explode("others").alias("other_item_id"))
-             .where("item_id < other_item_id").groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("customers")))
-    both = pairs.select("customers", F.explode(F.array(F.struct("item_id", "other_item_id"),
-                                                       F.struct(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id")))).alias("pair"))
-    order = Window.partitionBy("item_id").orderBy(F.desc("customers"), "other_item_id")
-    return (both.select("pair.*", "customers").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-            .select("item_id", "rank", "other_item_id", "customers"))
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A pair is one number: the item in its upper half, the other item in its lower half.
+        pairs, customers, more, waiting = np.zeros(0, np.int64), np.zeros(0, np.int64), [np.zeros(0, np.int64)], 0
+        for batch in batches:
+            item = np.repeat(batch.column("item_id").to_numpy(), pc.list_value_length(batch.column("others")).to_numpy()).astype(np.int64)
+            other = batch.column("others").flatten().to_numpy().astype(np.int64)
+            more.append(((item << 32) + other + 2 ** 31)[item != other])
+            waiting += len(other)
+            if waiting > TASK_PAIRS:
+                pairs, customers = _count_numbers(pairs, customers, more)
+                more, waiting = [np.zeros(0, np.int64)], 0
+        pairs, customers = _count_numbers(pairs, customers, more)
+        order = np.lexsort((-customers, pairs >> 32))  # stable, so that ties stay in order of the other item
+        item = pairs[order] >> 32
+        starts = np.flatnonzero(np.append(True, item[1:] != item[:-1])) if len(item) else np.zeros(0, np.int64)
+        rank = np.arange(len(item)) - np.repeat(starts, np.diff(np.append(starts, len(item)))) + 1
+        best = rank <= top
+        yield pa.record_batch([pa.array(item[best], pa.int32()), pa.array(rank[best], pa.int32()),
+                               pa.array((pairs[order[best]] & (2 ** 32 - 1)) - 2 ** 31, pa.int32()), pa.array(customers[order[best]], pa.int64())],
+                              ["item_id", "rank", "other_item_id", "customers"])
+
+    return (sides.select(F.explode("items").alias("item_id"), "others").repartition(pairs // TASK_PAIRS + 1, "item_id")
+            .mapInArrow(closest, "item_id int, rank int, other_item_id int, customers long"))
 
 
 def fifths(df: DataFrame, value: str) -> Column:

@@ -58,6 +58,17 @@ def test_items_bought_together_with_a_customer_of_everything(spark, monkeypatch)
     assert analytics.also_bought(log.limit(0)).isEmpty()
 
 
+def test_items_bought_together_counted_by_many_tasks_in_steps(spark, monkeypatch):
+    rng = random.Random(44)
+    rows = [(rng.randrange(50), rng.randrange(-20, 20)) for _ in range(600)]
+    log = spark.createDataFrame(rows, "customer_id long, item_id int")
+    whole = {tuple(r) for r in analytics.also_bought(log).collect()}
+    monkeypatch.setattr(analytics, "TASK_PAIRS", 100)
+    counted = analytics.also_bought(log)
+    assert {tuple(r) for r in counted.collect()} == whole
+    assert counted.rdd.getNumPartitions() > 10
+
+
 def test_scores_of_customers_with_equal_values(spark):
     rng = random.Random(47)
     rows = [(0 if rng.random() < 0.4 else rng.randrange(1, 90), datetime(2021, 1, 1) + timedelta(rng.randrange(6)), rng.choice([None, 1, 1, 50]))
