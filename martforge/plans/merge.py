@@ -11,6 +11,10 @@ shift on every earlier day and force a full rebuild; the stable key does not.
 A merge is written beside the store first and noted there; only then does it
 replace the days. A merge that stopped half-way is finished by whoever opens
 the store next, and lines that were merged under a name are not added twice.
+
+Many increments that each touch most days, as a stream brings, would rewrite the whole store each time. Added
+by :meth:`DailySalesStore.add`, they wait beside the store, and the fact adds them up when it is read. Once they
+are larger than the store by a factor, all are merged at once, so that what is written grows with the lines only.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from martforge.functions import dates
@@ -28,6 +32,9 @@ from martforge.plans.warehouse import Warehouse
 from martforge.schemas import MONEY_SUM
 
 MERGES = "_merges_done"
+WAITING = "_merges_waiting"
+#: Added state waits beside the store until it has this many times the rows of the store.
+WAITING_SHARE = 2
 KEYS = ["date_id", "item_id", "customer_id"]
 STATE = ["_ratio_sum", "_ratio_n", "quantity", "payment_amount"]
 VALUES = ["price", "quantity", "payment_amount"]
@@ -50,6 +57,11 @@ def fact_from_state(state: DataFrame) -> DataFrame:
                         "quantity", "payment_amount")
 
 
+def _total(column: str) -> str:
+    """SQL sum of a state column over rows of one group, in the column's own type."""
+    return f"CAST(sum({column}) AS {MONEY_SUM.simpleString()})" if column == "payment_amount" else f"sum({column})"
+
+
 def _add(a: str, b: str) -> F.Column:
     """Sum of two nullable totals: NULL only when both are NULL."""
     return F.when(F.col(a).isNull(), F.col(b)).when(F.col(b).isNull(), F.col(a)).otherwise(F.col(a) + F.col(b))
@@ -63,8 +75,7 @@ class DailySalesStore:
         self.name = name
         self.state_table = warehouse.qualified("mart", f"{name}_state")
         if self.exists():
-            if not warehouse.exists("mart", name):
-                self._create_view()  # the state was stored by an earlier process
+            self._create_view()  # an earlier process may have stored the state, or stopped before its view was up to date
             self._finish_merge()
 
     def exists(self) -> bool:
@@ -82,11 +93,17 @@ class DailySalesStore:
 
     def _create_view(self) -> None:
         cols = ", ".join(FACT_COLUMNS)
+        state = self.state_table
+        if waiting := self._waiting():
+            columns, folders = ", ".join([*KEYS, *STATE]), ",".join(row["folder"] for row in waiting)
+            totals = ", ".join(f"{_total(c)} AS {c}" for c in STATE)
+            state = (f"(SELECT {', '.join(KEYS)}, {totals} FROM (SELECT {columns} FROM {state} UNION ALL "
+                     f"SELECT {columns} FROM parquet.`{self._merge_path(f'{{{folders}}}')}`) GROUP BY {', '.join(KEYS)})")
         self.warehouse.spark.sql(
             f"CREATE OR REPLACE VIEW {self.warehouse.qualified('mart', self.name)} AS "
             f"SELECT {cols} FROM (SELECT date_id, item_id, customer_id, "
             f"CAST(round(round(try_divide(_ratio_sum, _ratio_n), 18), 2) AS DECIMAL(14,2)) AS price, "
-            f"quantity, payment_amount FROM {self.state_table})")
+            f"quantity, payment_amount FROM {state})")
 
     def state(self) -> DataFrame:
         # Partitions may have been rewritten from another session (a micro-batch).
@@ -101,18 +118,64 @@ class DailySalesStore:
         notes = self.warehouse.notes(MERGES)
         return None if notes is None else notes.where(F.col("store") == self.name)
 
-    def _note_merge(self, path: str, increment: str | None, done: bool) -> None:
+    def _merge_path(self, folder: str) -> str:
+        return f"{self.warehouse.root}/_merges/{folder}"
+
+    def _waiting(self) -> list[Row]:
+        """Added increments that are not merged yet: name, folder and number of rows."""
+        notes, merges = self.warehouse.notes(WAITING), self._merges()
+        if notes is None:
+            return []
+        notes = notes.where(F.col("store") == self.name)
+        return (notes if merges is None else notes.join(merges, "increment", "left_anti")).collect()
+
+    def _note_merge(self, path: str, increments: list[str | None], done: bool) -> None:
         self.warehouse.note(MERGES, [F.struct(
             F.lit(self.name).alias("store"), F.lit(path).alias("path"),
-            F.lit(increment).cast("string").alias("increment"), F.lit(done).alias("done"))])
+            F.lit(increment).cast("string").alias("increment"), F.lit(done).alias("done")) for increment in increments])
 
     def _finish_merge(self) -> None:
         """Let a merge that is complete beside the store, but perhaps not in it, replace its days (again)."""
         notes = self._merges()
         if notes is not None:
-            for row in notes.groupBy("path", "increment").agg(F.max("done").alias("done")).where("not done").collect():  # one at most
+            for row in notes.groupBy("path").agg(F.max("done").alias("done")).where("not done").collect():  # one at most
                 self._replace_days(row["path"])
-                self._note_merge(row["path"], row["increment"], True)
+                self._note_merge(row["path"], [None], True)
+
+    def add(self, state: DataFrame, increment: str) -> None:
+        """Add new lines' state to the fact; an ``increment`` that was added under the same name before is skipped."""
+        self._finish_merge()
+        notes = self._merges()
+        waiting = self._waiting()
+        if any(row["increment"] == increment for row in waiting) or (
+                notes is not None and not notes.where(F.col("increment") == increment).isEmpty()):
+            return
+        folder = uuid.uuid4().hex
+        state.select(*KEYS, *STATE).write.parquet(self._merge_path(folder))
+        rows = self.warehouse.spark.read.parquet(self._merge_path(folder)).count()
+        self.warehouse.note(WAITING, [F.struct(F.lit(self.name).alias("store"), F.lit(folder).alias("folder"),
+                                               F.lit(increment).alias("increment"), F.lit(rows).cast("long").alias("rows"))])
+        if rows + sum(row["rows"] for row in waiting) >= WAITING_SHARE * self.state().count():
+            self._merge_waiting()
+        else:
+            self._create_view()
+
+    def _merge_waiting(self) -> None:
+        """Merge all waiting increments into the days that they touch."""
+        waiting = self._waiting()
+        if not waiting:
+            return
+        added = self.warehouse.spark.read.parquet(*[self._merge_path(row["folder"]) for row in waiting])
+        # One row per touched day: bounded by the number of calendar days.
+        days = [r[0] for r in added.select("date_id").distinct().collect()]
+        path = self._merge_path(uuid.uuid4().hex)
+        (self.state().where(F.col("date_id").isin(days)).unionByName(added).groupBy(*KEYS)
+         .agg(*[F.expr(_total(c)).alias(c) for c in STATE]).write.parquet(path))
+        self._note_merge(path, [row["increment"] for row in waiting], False)
+        # Until the days are replaced, readers see the store without these increments, never twice with them.
+        self._create_view()
+        self._replace_days(path)
+        self._note_merge(path, [None], True)
 
     def upsert(self, updates: DataFrame, accumulate: bool, increment: str | None = None) -> None:
         """Merge per-group state into the store.
@@ -124,6 +187,7 @@ class DailySalesStore:
         An ``increment`` that was merged under the same name before is skipped.
         """
         self._finish_merge()
+        self._merge_waiting()
         notes = self._merges()
         if increment is not None and notes is not None and not notes.where(F.col("increment") == increment).isEmpty():
             return
@@ -145,11 +209,11 @@ class DailySalesStore:
         else:
             values = {c: F.when(F.col("u.date_id").isNotNull(), F.col(f"u.{c}")).otherwise(F.col(f"s.{c}"))
                       for c in STATE}
-        path = f"{self.warehouse.root}/_merges/{uuid.uuid4().hex}"
+        path = self._merge_path(uuid.uuid4().hex)
         joined.select(*[pick[k].alias(k) for k in KEYS], *[values[c].alias(c) for c in STATE]).write.parquet(path)
-        self._note_merge(path, increment, False)
+        self._note_merge(path, [increment], False)
         self._replace_days(path)
-        self._note_merge(path, increment, True)
+        self._note_merge(path, [increment], True)
 
     def _replace_days(self, path: str) -> None:
         """Replace the days that occur in a stored merge by its rows."""

@@ -53,12 +53,12 @@ def daily_sales_stream(store: DailySalesStore, order_stream: DataFrame, checkpoi
     """Keep the stable-key daily sales store current from a stream of order lines.
 
     The store holds additive state, so the stream needs none: each micro-batch is reduced to its groups and
-    merged under its own name, which makes a batch that is delivered again after a failure harmless.
+    added under its own name, which makes a batch that is delivered again after a failure harmless.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         if not store.exists():
             store.create(daily_sales_state(batch.limit(0)))
-        store.upsert(daily_sales_state(batch), accumulate=True, increment=f"{checkpoint}#{batch_id}")
+        store.add(daily_sales_state(batch), increment=f"{checkpoint}#{batch_id}")
 
     return (order_stream.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(merge).trigger(availableNow=True).start())
+            .foreachBatch(add).trigger(availableNow=True).start())

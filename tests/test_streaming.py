@@ -69,3 +69,20 @@ def test_a_merge_that_stops_half_way_counts_its_lines_once(spark, sf001, monkeyp
         for _ in range(2):
             assert _rows(merge_daily_sales_increment(store, new, "monday")) == expected
         assert _rows(DailySalesStore(store.warehouse).fact()) == expected
+
+
+def test_many_small_additions_rewrite_the_store_a_few_times(spark, sf001, monkeypatch):
+    log = SourceTables(spark, sf001).order_log().where("date_time >= '2021-03-01' and date_time < '2021-03-11'")
+    store = DailySalesStore(_warehouse(spark))
+    store.create(daily_sales_state(log.limit(0)))
+    merges, replace_days = [], DailySalesStore._replace_days
+    monkeypatch.setattr(DailySalesStore, "_replace_days", lambda self, path: merges.append(path) or replace_days(self, path))
+    for n in (*range(7), 6, 0):  # the last two come again
+        store.add(daily_sales_state(log.where(f"id % 7 = {n}")), f"part {n}")
+    expected = _rows(facts.f_daily_sales_datekey(log))
+    assert len(merges) == 2
+    assert _rows(store.fact()) == expected
+    assert _rows(DailySalesStore(store.warehouse).fact()) == expected
+    # A merge of one increment takes in those that wait.
+    assert _rows(merge_daily_sales_increment(store, log.limit(0), "none")) == expected
+    assert len(merges) == 3
