@@ -200,18 +200,6 @@ BASKET_PART = 500
 TASK_PAIRS = 5_000_000
 
 
-def _count_numbers(numbers: np.ndarray, counts: np.ndarray, more: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct numbers in order with their counts, after more occurrences."""
-    found, times = np.unique(np.concatenate(more), return_counts=True)
-    if not len(numbers):
-        return found, times
-    found, times = np.concatenate([numbers, found]), np.concatenate([counts, times])
-    order = np.argsort(found, kind="stable")
-    found, times = found[order], times[order]
-    starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
-    return found[starts], np.add.reduceat(times, starts)
-
-
 def also_bought(order_log: DataFrame, top: int = 10) -> DataFrame:
     """For each item, the ``top`` other items that share most customers with it (ties: smaller item id).
 
@@ -232,6 +220,17 @@ def also_bought(order_log: DataFrame, top: int = 10) -> DataFrame:
              .select("customer_id", "a", "b", part("a").alias("items"), part("b").alias("others")).repartition("customer_id", "a", "b"))
     sides = baskets.where("parts = 1").select("items", F.col("items").alias("others")).union(large.select("items", "others"))
 
+    def count_numbers(numbers: np.ndarray, counts: np.ndarray, more: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct numbers in order with their counts, after more occurrences."""
+        found, times = np.unique(np.concatenate(more), return_counts=True)
+        if not len(numbers):
+            return found, times
+        found, times = np.concatenate([numbers, found]), np.concatenate([counts, times])
+        order = np.argsort(found, kind="stable")
+        found, times = found[order], times[order]
+        starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        return found[starts], np.add.reduceat(times, starts)
+
     def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A pair is one number: the item in its upper half, the other item in its lower half.
         pairs, customers, more, waiting = np.zeros(0, np.int64), np.zeros(0, np.int64), [np.zeros(0, np.int64)], 0
@@ -241,9 +240,9 @@ def also_bought(order_log: DataFrame, top: int = 10) -> DataFrame:
             more.append(((item << 32) + other + 2 ** 31)[item != other])
             waiting += len(other)
             if waiting > TASK_PAIRS:
-                pairs, customers = _count_numbers(pairs, customers, more)
+                pairs, customers = count_numbers(pairs, customers, more)
                 more, waiting = [np.zeros(0, np.int64)], 0
-        pairs, customers = _count_numbers(pairs, customers, more)
+        pairs, customers = count_numbers(pairs, customers, more)
         order = np.lexsort((-customers, pairs >> 32))  # stable, so that ties stay in order of the other item
         item = pairs[order] >> 32
         starts = np.flatnonzero(np.append(True, item[1:] != item[:-1])) if len(item) else np.zeros(0, np.int64)
