@@ -238,7 +238,9 @@ def train(labelled: DataFrame) -> ToxicityModel:
     phrases = [row for row in phrases if known.isdisjoint(row["word"].split())]
     parts = sorted({word for row in phrases for word in row["word"].split() if len(word) > 2})
     best = sorted([*best, *phrases], key=lambda row: (-row["z"], row["word"]))
-    usual = telling.where("z < 2").orderBy(F.desc("clean"), "word").limit(TRAINING_WORDS).collect()
+    # A window that only toxic texts hold is no counter-example, however rare: most are rows of telling words.
+    ordinary = telling.where("z < 2 and clean > 0")
+    usual = ordinary.orderBy(F.desc("clean"), "word").limit(TRAINING_WORDS).collect()
     rare = [row for several in (False, True) for row in telling.where((F.col("several") == several) & F.expr("z < 2 and toxic = 0"))
             .orderBy(F.xxhash64("word"), "word").limit(TRAINING_WORDS).collect()]
     if not best:
@@ -248,7 +250,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
     telling_words, other_words = [row["word"] for row in best], [*parts, *(row["word"] for row in [*usual, *rare])]
     model = _word_machine(telling_words, weights, other_words)
     # Windows of clean texts that look most like toxic ones show the machine where to draw the line.
-    mistaken = (_scored_words(telling.where("z < 2").select("word"), model).where("score > -0.5")
+    mistaken = (_scored_words(ordinary.select("word"), model).where("score > -0.5")
                 .orderBy(F.desc("score"), "word").limit(TRAINING_WORDS).collect())
     model = _word_machine(telling_words, weights, [*other_words, *(row["word"] for row in mistaken)])
 

@@ -284,6 +284,20 @@ def test_toxicity_reads_other_scripts_and_long_words(spark, monkeypatch):
     assert min(scores[0], scores[1]) > 0.5 > max(scores[2], scores[3]), scores
 
 
+def test_toxicity_learns_insults_that_stand_in_rows(spark):
+    # Made-up insults and labels. Each row of insults is rare, and no clean text holds one.
+    pick = random.Random(3)
+    insults = ["grobblenit", "snarfwozzle", "tupwick", "mugglump", "dorfhead", "zilchface", "krudbag", "plonkard", "vexworm", "yobbick"]
+    rows = []
+    for _ in range(600):
+        toxic, clean = " ".join(pick.choices(insults, k=4)), " ".join(pick.choices(WORDS, k=4))
+        rows += [(f"{' '.join(pick.choices(WORDS, k=8))} {row} end", label) for row, label in ((toxic, 1), (clean, 0)) for _ in range(2)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    frame = spark.createDataFrame(list(enumerate([*(f"you {word}" for word in insults), "greetings to all"])), "doc_id long, text string")
+    scores = {row["doc_id"]: row["score"] for row in toxicity.score(frame, model).collect()}
+    assert min(scores[i] for i in range(len(insults))) > 0.5 > scores[len(insults)], scores
+
+
 def test_a_passage_is_dropped_only_if_one_document_holds_it(spark):
     a, b, c = (f"{sentence(16)}." for _ in range(3))
     texts = [f"{a} {b}", f"{b} {c}", f"{a} {sentence(4)}. {b} {sentence(4)}. {c}", f"{sentence(5)}. {a} {b}"]
