@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.tables import free_name, map_batches, map_texts, share_package, stored
+from martforge.llm.tables import free_name, map_batches, map_texts, pieces, share_package, stored
 from martforge.llm.words import NOT_SPACE, byte_class, hash_places, mix, run_hashes, word_places
 from martforge.operators.joins import lookup_join, materialize
 
@@ -286,10 +286,14 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, least_words:
     """
     @F.arrow_udf("text string, dropped_lines int")
     def cleaned(texts: pa.Array, lost: pa.Array) -> pa.Array:
-        rows = [(None, 0) if places is None else without_sentences(text, set(places))
-                for text, places in zip(texts.to_pylist(), lost.to_pylist(), strict=True)]
-        return pa.StructArray.from_arrays([pa.array([text for text, _ in rows], pa.string()), pa.array([n for _, n in rows], pa.int32())],
-                                          ["text", "dropped_lines"])
+        # A piece at a time, as texts take several times their size while they are cut.
+        parts = [pa.StructArray.from_arrays([pa.array([], pa.string()), pa.array([], pa.int32())], ["text", "dropped_lines"])]
+        for piece in pieces(pa.record_batch([texts, lost], ["text", "lost"])):
+            rows = [(None, 0) if places is None else without_sentences(text, set(places))
+                    for text, places in zip(*(column.to_pylist() for column in piece.columns), strict=True)]
+            parts.append(pa.StructArray.from_arrays([pa.array([text for text, _ in rows], pa.string()), pa.array([n for _, n in rows], pa.int32())],
+                                                    ["text", "dropped_lines"]))
+        return pa.concat_arrays(parts)
 
     share_package(docs.sparkSession)
     copy, lost, result = (free_name(docs, name) for name in ("copy", "sentences", "cleaned"))

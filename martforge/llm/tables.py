@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from martforge.operators.joins import lookup_join, materialize
 from martforge.session import fresh_folder
 
-#: Bytes of text that a Python task works on at once; a longer text is a piece of its own.
-PIECE_BYTES = 4 << 20
+#: Bytes of text that a Python task works on at once; a longer text is a piece of its own. The arrays made for
+#: a piece take many times its size, and a worker keeps part of that memory for its next tasks.
+PIECE_BYTES = 1 << 20
+#: Bytes of rows that Spark hands to a Python task at once, unless the session sets its own limit. Spark's default
+#: of 64 MB is held several times over, by the executor and by the worker.
+BATCH_BYTES = 4 << 20
 
 
 def pieces(batch: pa.RecordBatch, column: str = "text", limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -35,7 +39,10 @@ def pieces(batch: pa.RecordBatch, column: str = "text", limit: int = PIECE_BYTES
 
 
 def share_package(spark: SparkSession) -> None:
-    """Tell Python workers where the driver found this package, in case it isn't installed."""
+    """Tell Python workers where the driver found this package, in case it isn't installed, and keep their batches small."""
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is None:
+        spark.conf.set(limit, str(BATCH_BYTES))
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = environment.get("PYTHONPATH", "").split(os.pathsep)
     if root not in paths:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martforge.llm import (
     jaccard_join, line_templates, merkle, packing, phrase_index, pseudonyms, secret_scan, token_counts, token_files, toxicity,
 )
-from martforge.llm.tables import pieces
+from martforge.llm.tables import map_batches, pieces
 from martforge.llm.text_matches import matches
 from martforge.llm.token_ids import default_tokenizer
 
@@ -298,6 +298,17 @@ def test_toxicity_learns_insults_that_stand_in_rows(spark):
     assert min(scores[i] for i in range(len(insults))) > 0.5 > scores[len(insults)], scores
 
 
+def test_python_tasks_get_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["rows", "bytes"])
+
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    found = map_batches(texts, sizes, "rows long, bytes long").collect()
+    assert sum(row["rows"] for row in found) == 40
+    assert max(row["bytes"] for row in found) < 6 << 20
+
+
 def test_a_passage_is_dropped_only_if_one_document_holds_it(spark):
     a, b, c = (f"{sentence(16)}." for _ in range(3))
     texts = [f"{a} {b}", f"{b} {c}", f"{a} {sentence(4)}. {b} {sentence(4)}. {c}", f"{sentence(5)}. {a} {b}"]
