@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.tables import free_name, map_batches, map_texts, pieces, share_package, stored
+from martforge.llm.tables import free_name, map_batches, map_texts, pieces, share_package, stored, stored_meanwhile
 from martforge.llm.words import NOT_SPACE, byte_class, hash_places, mix, run_hashes, word_places
 from martforge.operators.joins import lookup_join, materialize
 
@@ -251,7 +251,9 @@ def recurring_places(docs: DataFrame, least_documents: int = 3, least_words: int
     ``docs`` has ``doc_id``, ``text`` and ``copy``, a number that tells apart different texts of one id.
     ``least_documents`` holds for lines of fewer than ``LONG`` words; longer ones recur from two documents on.
     """
-    units = _with_templates(stored(_units(docs), "line-parse"))
+    # Larger than the texts themselves, and only needed until the units have their templates.
+    with stored_meanwhile(_units(docs), "line-parse") as parsed:
+        units = _with_templates(parsed)
     short = units.where(F.col("is_line") & F.col("n_words").between(least_words, LONG - 1))
     whole = units.where((F.col("n_sentences") > 1) & (F.col("n_words") >= LONG))
     passages = stored(_passages(units).union(whole.select("doc_id", "copy", "at", "n_sentences", F.col("template").alias("passage"))), "passages")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from martforge.llm import (
 from martforge.llm.tables import map_batches, pieces
 from martforge.llm.text_matches import matches
 from martforge.llm.token_ids import default_tokenizer
+from martforge.session import checkpoint_dir
 
 SCHEMA = "doc_id long, text string, source string, group_id string, length int"
 RANDOM = random.Random(5)
@@ -328,6 +330,16 @@ def test_repeated_ids_and_clashing_names_are_harmless_to_line_dedup(spark):
         [(1, paragraph, 7), (1, paragraph, 7), (1, f"{paragraph}\nmore of it", 7), (0, paragraph, 7), (2, "own", 7), (2, "own", 7)])
 
 
+def test_line_dedup_leaves_no_parsed_sentences_behind(spark):
+    def kept_folders() -> set[str]:
+        return {path.name for path in Path(checkpoint_dir(spark).removeprefix("file:")).glob("martforge-line-*")}
+
+    before, paragraph = kept_folders(), sentence(40)
+    assert without_recurring(spark, [paragraph, f"own\n{paragraph}"]) == [paragraph, "own"]
+    left = kept_folders() - before
+    assert left and not [name for name in left if name.startswith("martforge-line-parse")]
+
+
 def test_sentences_are_numbered_alike_when_parsed_and_when_dropped():
     signs = ["a", "b7", ".", "!", "?", '"', ")", "]", " ", "  ", "\n", "\t", "\r", "é", "'"]
     texts = ["".join(RANDOM.choice(signs) for _ in range(RANDOM.randrange(60))) for _ in range(400)] + ["", None]
