@@ -17,6 +17,7 @@ from martforge.functions.csvtext import (
     is_uuid_text, to_integer, to_money, to_timestamp,
 )
 from martforge.operators.joins import lookup_join, materialize
+from martforge.session import small_methods
 from martforge.sources.report_files import data_lines, extract_lines, field_of, file_headers
 
 # Kind of every stage column, per stage table, in stage column order.
@@ -68,16 +69,21 @@ def typed_value(raw: Column, kind: str, dtype) -> Column:
 
 def breaks_rule(raw: Column, kind: str, dtype) -> Column:
     """True when a non-empty field breaks its column's rule."""
+    return breaks_rule_as(raw, typed_value(raw, kind, dtype), kind)
+
+
+def breaks_rule_as(raw: Column, typed: Column, kind: str) -> Column:
+    """As :func:`breaks_rule`, for a field whose typed value is known."""
     if kind == "text":
         return F.coalesce(F.length(raw) > schemas.MAX_TEXT_LENGTH, F.lit(False))
-    return raw.isNotNull() & typed_value(raw, kind, dtype).isNull()
+    return raw.isNotNull() & typed.isNull()
 
 
 class ParsedReports:
     """Delivered lines parsed once: each line taken once, each file's header materialised once.
 
     The rejects, typed rows and conformed rows of every stage table are all
-    derived from the same deduplicated lines.
+    derived from the same deduplicated lines, whose fields are converted once.
     """
 
     def __init__(self, report_lines: DataFrame, unique: bool = False):
@@ -85,6 +91,7 @@ class ParsedReports:
         self.lines = materialize(lines)
         self.headers = materialize(file_headers(self.lines))
         self.header_rows = self.headers.count()
+        self._checked: dict[str, DataFrame] = {}
 
     def table_lines(self, table: str) -> DataFrame:
         """Data lines of every ``{table}.csv`` file with each stage column's raw text bound by name.
@@ -99,20 +106,35 @@ class ParsedReports:
         return parsed.select("report_id", "file_name", "line_no", "header", "field_count",
                              *[field_of(c).alias(f"raw_{c}") for c in COLUMN_KINDS[table]])
 
+    def checked(self, table: str) -> DataFrame:
+        """The table's data lines with typed values and the outcome of every check, computed once.
+
+        Columns: report_id, file_name, line_no, the stage columns (invalid values NULL), ``_bad_count``
+        and a boolean ``_<reason>`` per kind of broken rule.
+        """
+        if table not in self._checked:
+            kinds = COLUMN_KINDS[table]
+            dtypes = {f.name: f.dataType for f in schemas.STAGE_TABLES[table].fields}
+            lines = self.table_lines(table).select(
+                "report_id", "file_name", "line_no", (F.col("field_count") != F.size("header")).alias("_bad_count"),
+                *[F.col(f"raw_{c}") for c in kinds],
+                *[typed_value(F.col(f"raw_{c}"), kind, dtypes[c]).cast(dtypes[c]).alias(c) for c, kind in kinds.items()])
+            checks: dict[str, list[Column]] = {}
+            for col, kind in kinds.items():
+                if kind != "id":
+                    checks.setdefault(KIND_REASON[kind], []).append(breaks_rule_as(F.col(f"raw_{col}"), F.col(col), kind))
+            lines = lines.select("report_id", "file_name", "line_no", "_bad_count", *kinds,
+                                 *[reduce(Column.__or__, broken).alias(f"_{reason}") for reason, broken in checks.items()])
+            with small_methods(lines.sparkSession):
+                self._checked[table] = materialize(lines)
+        return self._checked[table]
+
     def table_rejects(self, table: str) -> DataFrame:
         kinds = COLUMN_KINDS[table]
-        dtypes = {f.name: f.dataType for f in schemas.STAGE_TABLES[table].fields}
-        lines = self.table_lines(table)
-        bad_count = F.col("field_count") != F.size("header")
-        checks: dict[str, list[Column]] = {}
-        for col, kind in kinds.items():
-            if kind != "id":
-                checks.setdefault(KIND_REASON[kind], []).append(
-                    breaks_rule(F.col(f"raw_{col}"), kind, dtypes[col]))
-        flagged = lines.select(
-            "report_id", "file_name", "line_no", bad_count.alias("_bad_count"),
-            *([to_integer(F.col("raw_id"), "bigint").alias("_id")] if "id" in kinds else []),
-            *[reduce(lambda a, b: a | b, conds).alias(f"_{reason}") for reason, conds in checks.items()])
+        checks = [reason for reason in REASONS if reason in {KIND_REASON.get(kind) for kind in kinds.values()}]
+        flagged = self.checked(table).select("report_id", "file_name", "line_no", "_bad_count",
+                                             *([F.col("id").alias("_id")] if "id" in kinds else []),
+                                             *[f"_{reason}" for reason in checks])
         reasons = [F.when(F.col("_bad_count"), F.lit("field_count"))]
         if "id" in kinds:
             # An id (7, 7.0 and 07 are the same) shared by several well-formed lines of one file rejects all of them. The
@@ -159,10 +181,7 @@ class ParsedReports:
         Columns: report_id, line_no and the stage columns other than ``id``
         (the file's own id is dropped; the table assigns new ones).
         """
-        kinds = COLUMN_KINDS[table]
-        cols = [typed_value(F.col(f"raw_{f.name}"), kinds[f.name], f.dataType).cast(f.dataType).alias(f.name)
-                for f in schemas.STAGE_TABLES[table].fields if f.name != "id"]
-        return self.table_lines(table).select("report_id", "line_no", *cols)
+        return self.checked(table).select("report_id", "line_no", *[c for c in COLUMN_KINDS[table] if c != "id"])
 
     def conformed(self, table: str) -> DataFrame:
         """Typed lines that pass every rule (lines with any reject drop)."""

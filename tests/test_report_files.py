@@ -75,3 +75,18 @@ def test_split_handles_quotes_and_empty_fields(spark):
 
     got = [r[0] for r in df.select(csv_fields("line")).collect()]
     assert got == [["a", "b, c", 'say "hi"', None, None], [None, "x"], ["plain"]]
+
+
+def test_fields_are_converted_once_for_rejects_and_typed_rows(spark):
+    # Made-up lines, one of them with a wrong quantity.
+    lines = ["id,date_time,quantity", "1,2021-05-01 09:00:00,2", '2,"2021-05-01 10:00:00",', "3,2021-05-01 11:00:00,two"]
+    parsed = validation.ParsedReports(spark.createDataFrame([("r", "user_order_log.csv", i, line) for i, line in enumerate(lines)],
+                                                            "report_id string, file_name string, line_no int, line string"))
+    before = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    rejects, typed = parsed.table_rejects("user_order_log"), parsed.typed("user_order_log")
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == before
+    assert [tuple(r) for r in rejects.collect()] == [("r", "user_order_log.csv", 3, "bad_integer")]
+    assert {(r["line_no"], r["quantity"], str(r["date_time"])) for r in typed.collect()} == {
+        (1, 2, "2021-05-01 09:00:00"), (2, None, "2021-05-01 10:00:00"), (3, None, "2021-05-01 11:00:00")}
+    for rows in (rejects, typed):
+        assert "RLIKE" not in rows._jdf.queryExecution().optimizedPlan().toString()

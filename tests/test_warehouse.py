@@ -351,3 +351,11 @@ def test_monthly_catch_up_ends_with_the_dimensions_of_the_last_month(spark, sf00
         seen = log.where(F.col("date_time") < after)
         assert _rows(wh.read("mart", "d_customer")) == _rows(dimensions.d_customer(seen))
         assert _rows(wh.read("mart", "d_item")) == _rows(dimensions.d_item(seen))
+
+
+def test_the_manifest_of_many_small_reports_is_written_by_several_tasks(spark):
+    wh = _warehouse(spark)
+    lines = [(f"r{i}", "customer_research.csv", n, line) for i in range(12) for n, line in enumerate(["category_id,geo_id", f"{i},1"])]
+    loading.load_report(wh, spark.createDataFrame(lines, "report_id string, file_name string, line_no int, line string"))
+    files = [r[0].rsplit("/", 1)[1] for r in wh.stage(loading.MANIFEST).select(F.input_file_name()).distinct().collect()]
+    assert len(files) == 12 and len({name.split("-")[1] for name in files}) > 1
